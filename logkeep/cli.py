@@ -1,0 +1,368 @@
+"""The command line: ``python -m logkeep <command> --help``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from logkeep import schemas
+from logkeep.functions.times import yesterday
+from logkeep.operators.backups import backup_verify
+from logkeep.operators.probes import latest_event
+from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, rules_only
+from logkeep.operators.rules import RuleBook
+from logkeep.operators.settings import Settings
+from logkeep.plans import alerts, archive, history, ingest, maintenance, purge
+from logkeep.queries.catalog import all_queries
+from logkeep.session import get_spark
+from logkeep.sources.backup import Backup, with_contents
+from logkeep.sources.exports import from_exporter_table
+from logkeep.sources.folders import LogFolders
+from logkeep.sources.parquet import event_log_scan, event_log_stream, read_stream, read_table
+from logkeep.sources.store import Store
+from logkeep.streaming import events, monitors, supervisor
+from logkeep.streaming.history import follow_changes
+from logkeep.streaming.ingest import ingest_lines
+from logkeep.streaming.maintenance import maintain_on_border
+from logkeep.streaming.runner import StreamRun
+
+OPTIONS = {
+    "store": {"help": "root folder of the stored tables"},
+    "input": {"help": "Parquet file or folder to read"},
+    "settings": {"help": "Parquet table of source settings"},
+    "rules": {"help": "Parquet table of purge rules"},
+    "log-folders": {"help": "folder that holds one log folder per source"},
+    "backup": {"help": "folder of the archives"},
+    "as-of": {"help": "run time in ISO format; UTC unless it names a zone", "type": datetime.fromisoformat},
+    "source": {"help": "name of the source"},
+    "name": {"help": "name of the query", "choices": all_queries(), "metavar": "NAME"},
+    "tables": {"help": "folder of <table>.parquet inputs, which may also be the root of a store"},
+    "checkpoint": {"help": "folder for the stream's progress and state"},
+    "every": {"help": "keep running and look for input this often, such as '1 minute'", "required": False},
+    "bytes-per-batch": {"help": "upper limit for a micro-batch's input", "type": int, "required": False},
+    "out": {"help": "new folder for the result as Parquet; without it the first rows are shown", "required": False},
+}
+SITE = ("store", "log-folders", "backup")
+POLICY = ("settings", "rules")
+STREAM = ("input", "checkpoint", "every", "bytes-per-batch")
+
+
+class Context:
+    """What a command works with, opened from the command line's arguments when first needed."""
+
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or get_spark()
+
+    @cached_property
+    def store(self) -> Store:
+        return Store(self.spark, self.args.store)
+
+    @cached_property
+    def backup(self) -> Backup:
+        return Backup(self.spark, self.args.backup)
+
+    @cached_property
+    def site(self) -> archive.Site:
+        return archive.Site(self.store, LogFolders(self.spark, self.args.log_folders), self.backup)
+
+    @cached_property
+    def settings(self) -> Settings:
+        return Settings(read_table(self.spark, self.args.settings, schemas.SOURCE_SETTINGS))
+
+    @cached_property
+    def rules(self) -> RuleBook:
+        return RuleBook(read_table(self.spark, self.args.rules, schemas.PURGE_RULES), self.store.event_log.schema)
+
+    @property
+    def policy(self) -> maintenance.Policy:
+        return maintenance.Policy(self.settings, self.rules)
+
+    @property
+    def log(self) -> DataFrame:
+        return self.store.event_log.read()
+
+    def table(self, schema: StructType) -> DataFrame:
+        return read_table(self.spark, self.args.input, schema)
+
+    def stream(self, schema: StructType) -> DataFrame:
+        return read_stream(self.spark, self.args.input, schema, self.args.bytes_per_batch)
+
+    @property
+    def event_stream(self) -> DataFrame:
+        return event_log_stream(self.spark, self.args.input, self.args.bytes_per_batch)
+
+    @property
+    def run(self) -> StreamRun:
+        return StreamRun(self.args.checkpoint, self.args.every)
+
+
+Command = Callable[[Context], DataFrame | StreamingQuery | None]
+COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def command(*options: str) -> Callable[[Command], Command]:
+    """Offer a function as the command of its name, with these ``OPTIONS``."""
+
+    def register(function: Command) -> Command:
+        COMMANDS[function] = options
+        return function
+
+    return register
+
+
+@command()
+def list_queries(_: Context) -> None:
+    """List the queries and what they are for."""
+    for name, function in all_queries().items():
+        print(f"{name:32}{inspect.getdoc(function)}")
+
+
+@command("name", "tables", "as-of", "out")
+def query(job: Context) -> DataFrame:
+    """Run a report, or rehearse a job on a private copy of the tables."""
+    function = all_queries()[job.args.name]
+    timing = {"as_of": job.args.as_of} if "as_of" in inspect.signature(function).parameters else {}
+    return function(job.spark, job.args.tables, **timing)
+
+
+@command("store", "input")
+def import_log(job: Context) -> None:
+    """Append a Parquet event log to the stored log."""
+    job.store.event_log.append(event_log_scan(job.spark, job.args.input))
+
+
+@command("store", "input", "source")
+def import_exporter_table(job: Context) -> None:
+    """Append one source's events from a Parquet table that has the exporter's column names."""
+    job.store.event_log.append(from_exporter_table(job.spark.read.parquet(job.args.input), job.args.source))
+
+
+@command("store", "input")
+def import_history(job: Context) -> None:
+    """Append a Parquet change history to the stored history."""
+    job.store.change_history.append(job.table(schemas.CHANGE_HISTORY))
+
+
+@command("store", "input", "out")
+def load_exports(job: Context) -> DataFrame:
+    """Append exporter lines to the log, and quarantine the bad ones."""
+    return ingest.load_exports(job.table(schemas.EXPORT_LINES), job.store)
+
+
+@command("store", "input", "out")
+def merge_exports(job: Context) -> DataFrame:
+    """Upsert exporter lines into the log; an event's latest version wins."""
+    return ingest.merge_exports(job.table(schemas.EXPORT_LINES), job.store)
+
+
+@command("store")
+def deduplicate(job: Context) -> None:
+    """Remove the copies of events from the log."""
+    purge.deduplicate(job.store.event_log)
+
+
+@command("store", "settings", "as-of", "out")
+def load_history(job: Context) -> DataFrame:
+    """Copy yesterday's changes into the history, once per source."""
+    return history.load_yesterday_from_table(job.store.event_log, job.store.change_history, job.settings, job.args.as_of)
+
+
+@command("store", "as-of", "out")
+def backfill_history(job: Context) -> DataFrame:
+    """Load every past day that the history missed."""
+    return history.backfill(job.log, job.store.change_history, job.args.as_of)
+
+
+@command("store", "out")
+def merge_late_changes(job: Context) -> DataFrame:
+    """Complete the history's loaded days with the changes that they lack."""
+    return history.merge_late_changes(job.log, job.store.change_history)
+
+
+@command("store", "out")
+def compact_history(job: Context) -> DataFrame:
+    """Rewrite the history in time order, without rows that were loaded twice."""
+    return history.compact(job.store.change_history)
+
+
+@command("store")
+def update_last_changes(job: Context) -> None:
+    """Bring the table of who last changed each object up to date."""
+    history.update_last_changes(job.store.change_history, job.store.last_changes)
+
+
+@command("store", "settings", "out")
+def apply_retention(job: Context) -> DataFrame:
+    """Delete the log rows of segments older than their source's depth."""
+    return purge.apply_purge(job.store, Purge(retention_cutoffs(ingest_border(job.log), job.settings)))
+
+
+@command("store", "rules", "as-of", "out")
+def apply_rules(job: Context) -> DataFrame:
+    """Delete yesterday's log rows that match a rule of their source."""
+    return purge.apply_purge(job.store, rules_only(job.rules, [yesterday(job.args.as_of)]))
+
+
+@command(*SITE, "out")
+def archive_segments(job: Context) -> DataFrame:
+    """Bundle the fully ingested segments into backup, keeping the archives that are sound."""
+    return archive.archive_closed(job.site, ingest_border(job.log))
+
+
+@command("backup", "out")
+def verify_backup(job: Context) -> DataFrame:
+    """Test every archive in the backup folder."""
+    return backup_verify(with_contents(job.backup.archives(), job.backup))
+
+
+@command(*SITE, "out")
+def restore(job: Context) -> DataFrame:
+    """Unpack the sound archives into new log folders."""
+    return archive.restore(job.backup.archives(), job.site.folders, job.store, job.backup)
+
+
+@command(*SITE, *POLICY, "as-of", "out")
+def maintain(job: Context) -> DataFrame:
+    """Archive, load the history and purge for every source whose border has moved."""
+    return maintenance.maintenance_cycle(job.site, job.policy, job.args.as_of)
+
+
+@command("store", *POLICY, "as-of", "out")
+def catch_up(job: Context) -> DataFrame:
+    """After downtime, load all missed days and purge all past days."""
+    return maintenance.catch_up(job.store, job.policy, job.args.as_of)
+
+
+@command(*SITE, *POLICY, "input", "as-of", "out")
+def roll_over(job: Context) -> DataFrame:
+    """Free the sources that the input probes show as stalled and whose folder is ahead of the log."""
+    return maintenance.stall_rollover(job.site, job.policy, job.table(schemas.PROBES), job.args.as_of)
+
+
+@command("store", "as-of", "out")
+def probe(job: Context) -> DataFrame:
+    """Probe every source of the stored log once, and record the answers."""
+    return job.store.probes.append(latest_event(job.log, job.args.as_of))
+
+
+@command("store", "input", "settings", "out")
+def raise_alerts(job: Context) -> DataFrame:
+    """Append the alerts that the input probes give rise to, each once."""
+    return alerts.raise_alerts(job.table(schemas.PROBES), job.settings, job.store.alerts)
+
+
+@command(*SITE, "out")
+def removable(job: Context) -> DataFrame:
+    """List the log files that are safely archived and can be removed."""
+    return archive.removable_files(job.site)
+
+
+@command("store")
+def leftovers(job: Context) -> None:
+    """Print the table folders that are no longer in use and can be removed."""
+    for table in job.store.tables().values():
+        for path in table.leftovers():
+            print(path)
+
+
+@command("store", *STREAM)
+def stream_exports(job: Context) -> StreamingQuery:
+    """Append exporter lines to the log as they arrive, each event once."""
+    return ingest_lines(job.stream(schemas.EXPORT_LINES), job.run, job.store)
+
+
+@command("store", "rules", *STREAM)
+def stream_filtered(job: Context) -> StreamingQuery:
+    """Append log rows to the stored log as they arrive, leaving out the noise."""
+    return events.filter_noise(job.event_stream, job.run, job.store, job.rules)
+
+
+@command("store", *STREAM)
+def stream_history(job: Context) -> StreamingQuery:
+    """Keep a change history current as log rows arrive."""
+    return follow_changes(job.event_stream, job.run, job.store)
+
+
+@command("store", *STREAM)
+def stream_freshness(job: Context) -> StreamingQuery:
+    """Keep each source's latest event and border current as log rows arrive."""
+    return events.track_freshness(job.event_stream, job.run, job.store)
+
+
+@command("store", *STREAM)
+def stream_volume(job: Context) -> StreamingQuery:
+    """Keep hourly counts current as log rows arrive."""
+    return events.count_hourly(job.event_stream, job.run, job.store)
+
+
+@command("store", "settings", *STREAM)
+def watch_stalls(job: Context) -> StreamingQuery:
+    """Decide for each arriving probe whether to wait, restart the exporter or alert."""
+    return monitors.watch_stalls(job.stream(schemas.PROBES), job.run, job.store, job.settings)
+
+
+@command("store", *STREAM)
+def watch_availability(job: Context) -> StreamingQuery:
+    """Note the start and end of each outage as probes arrive."""
+    return monitors.watch_availability(job.stream(schemas.PROBES), job.run, job.store)
+
+
+@command("store", *STREAM)
+def watch_borders(job: Context) -> StreamingQuery:
+    """Note each move of a border as probes arrive."""
+    return monitors.watch_borders(job.stream(schemas.PROBES), job.run, job.store)
+
+
+@command("store", "settings", *STREAM)
+def watch_alerts(job: Context) -> StreamingQuery:
+    """Raise alerts and track open problems as probes arrive."""
+    return monitors.watch_alerts(job.stream(schemas.PROBES), job.run, job.store, job.settings)
+
+
+@command(*SITE, *POLICY, *STREAM)
+def watch_and_maintain(job: Context) -> StreamingQuery:
+    """Maintain a source whenever the arriving probes show that its border has moved."""
+    return maintain_on_border(job.stream(schemas.PROBES), job.run, job.site, job.policy)
+
+
+@command(*SITE, *POLICY, *STREAM)
+def supervise(job: Context) -> StreamingQuery:
+    """Ingest exporter lines, probe, alert, maintain and roll stalled sources over, unattended."""
+    lines = job.stream(schemas.EXPORT_LINES)
+    timed = supervisor.with_heartbeat(lines) if job.args.every else lines
+    return supervisor.supervise(timed, job.run, job.site, job.policy)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="logkeep", description="Look after the audit logs of many sources.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, options in COMMANDS.items():
+        summary = inspect.getdoc(function)
+        subparser = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+        subparser.set_defaults(function=function)
+        for option in options:
+            subparser.add_argument(f"--{option}", **{"required": True, **OPTIONS[option]})
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logkeep").setLevel(logging.INFO)
+    result = args.function(Context(args))
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None and args.out:
+        result.write.parquet(args.out)
+    elif result is not None:
+        result.show()

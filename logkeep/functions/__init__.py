@@ -1 +1,4 @@
-"""Column expressions for times, file names and kinds of events."""
+"""Column expressions for times, file names and kinds of events.
+
+Their text arguments are column names or other SQL expressions.
+"""

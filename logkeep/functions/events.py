@@ -13,14 +13,14 @@ ROLLBACK = "Транзакция.Откат"
 
 def is_change() -> Column:
     """A data change that names the object it changed; these rows make up the history."""
-    return (F.col("event") == CHANGE) & (F.col("data_presentation") != "")
+    return F.expr(f"event = '{CHANGE}' AND data_presentation <> ''")
 
 
 def is_login() -> Column:
     """A login that carries an identity in ``data``."""
-    return (F.col("event") == LOGIN) & (F.col("data") != "")
+    return F.expr(f"event = '{LOGIN}' AND data <> ''")
 
 
 def is_audit_event() -> Column:
     """Any change or login, whether or not it is complete."""
-    return F.col("event").isin(CHANGE, LOGIN)
+    return F.expr(f"event IN ('{CHANGE}', '{LOGIN}')")

@@ -1,11 +1,11 @@
 """What the name of a log file or an archive says about it."""
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logkeep.functions.times import midnight, month_no, utc_from_digits
+from logkeep.functions.times import utc_day, utc_from_digits
 
 # The files of a log folder: time-named segments, their optional sidecars and one file that all of them need.
 SEGMENT_SUFFIX = ".lgp"
@@ -17,7 +17,7 @@ ARCHIVE_SUFFIX = ".zip"
 CUTOFF_TIME = "230000"
 
 # Reports date a file whose name holds no time far in the future, after every real segment.
-UNDATED = date(3999, 12, 31)
+UNDATED = datetime(3999, 12, 31, tzinfo=UTC)
 
 _DATED_NAME = r"\A[0-9]{12}[^.]*\.lg[px][^.]*\z"
 
@@ -27,29 +27,24 @@ def name_time(name: str = "file_name") -> Column:
 
     A valid name starts with a real yyyyMMddHHmm, and its only dot is followed by ``lgp`` or ``lgx``.
     """
-    text = F.col(name)
-    return F.when(text.rlike(_DATED_NAME), utc_from_digits(text, 1, 5, 7, 9, 11))
-
-
-def or_undated(time: Column) -> Column:
-    """``time``, or the far-future stand-in where it is null."""
-    return F.coalesce(time, midnight(UNDATED))
-
-
-def file_kind(name: str = "file_name") -> Column:
-    """One of ``shared``, ``segment``, ``sidecar`` and ``other``."""
-    text = F.col(name)
-    return (
-        F.when(text == SHARED_FILE, "shared")
-        .when(text.endswith(SEGMENT_SUFFIX), "segment")
-        .when(text.endswith(SIDECAR_SUFFIX), "sidecar")
-        .otherwise("other")
+    return F.when(F.rlike(name, F.lit(_DATED_NAME)), utc_from_digits(name, 1, 5, 7, 9, 11))
+
+
+def file_kind() -> Column:
+    """What a row's ``file_name`` names: ``shared``, ``segment``, ``sidecar`` or ``other``."""
+    return F.expr(
+        f"""CASE
+            WHEN file_name = '{SHARED_FILE}' THEN 'shared'
+            WHEN endswith(file_name, '{SEGMENT_SUFFIX}') THEN 'segment'
+            WHEN endswith(file_name, '{SIDECAR_SUFFIX}') THEN 'sidecar'
+            ELSE 'other'
+        END"""
     )
 
 
 def stem(name: str = "file_name") -> Column:
     """The name of a segment, sidecar or archive without its four-character suffix."""
-    return F.left(name, F.length(name) - len(SEGMENT_SUFFIX))
+    return F.expr(f"left({name}, length({name}) - 4)")
 
 
 def archive_name() -> Column:
@@ -59,14 +54,14 @@ def archive_name() -> Column:
 
 def archived_stem() -> Column:
     """The stem in a row's ``<source>_<stem>.zip``, or null if the archive is named otherwise."""
-    name, prefix = F.col("archive_name"), F.concat("source", F.lit("_"))
-    well_named = name.startswith(prefix) & name.endswith(ARCHIVE_SUFFIX)
-    return F.when(well_named, F.substr(stem("archive_name"), F.length(prefix) + 1))
+    well_named = f"startswith(archive_name, source || '_') AND endswith(archive_name, '{ARCHIVE_SUFFIX}')"
+    return F.when(F.expr(well_named), F.substr(stem("archive_name"), F.expr("length(source) + 2")))
 
 
-def retention_cutoff(border_day: Column, depth_days: Column) -> Column:
-    """The file name below which retention deletes; null without a border or a positive depth."""
+def retention_cutoff() -> Column:
+    """The file name below which retention deletes, from a row's ``border`` and positive ``depth_days``."""
     # A depth that reaches beyond the calendar stops at its first day.
-    day = F.date_sub(border_day, F.least(depth_days, F.datediff(border_day, F.expr("DATE '0001-01-01'"))))
-    digits = F.lpad((month_no(day) * 100 + F.dayofmonth(day)).cast("string"), 8, "0")
-    return F.when(depth_days > 0, F.concat(digits, F.lit(CUTOFF_TIME + SEGMENT_SUFFIX)))
+    border_day = utc_day("border")
+    day = F.date_sub(border_day, F.least("depth_days", F.datediff(border_day, F.expr("DATE '0001-01-01'"))))
+    name = F.concat(F.replace(day.cast("string"), F.lit("-")), F.lit(CUTOFF_TIME + SEGMENT_SUFFIX))
+    return F.when(F.expr("border IS NOT NULL AND depth_days > 0"), name)

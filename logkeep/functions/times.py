@@ -1,7 +1,7 @@
 """UTC calendar arithmetic that gives the same answer in any session time zone."""
 
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,80 +10,107 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
-_EPOCH = date(1970, 1, 1)
-
 
 def as_utc(moment: datetime) -> datetime:
     """Return ``moment`` in UTC; a time without a zone is taken to be in UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def yesterday(as_of: datetime) -> date:
+    """Return the last complete UTC day before ``as_of``."""
+    return as_utc(as_of).date() - timedelta(1)
+
+
+def with_neighbours(days: Collection[date], before: int = 0, after: int = 0) -> list[date]:
+    """Return ``days`` together with that many days ``before`` and ``after`` each."""
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
+
+
+def months_of(days: Collection[date]) -> set[int]:
+    """Return the months, as yyyyMM, that ``days`` fall in."""
+    return {day.year * 100 + day.month for day in days}
+
+
 def instant(moment: datetime) -> Column:
     """Timestamp literal for ``moment``."""
     return F.lit(as_utc(moment))
 
 
-def midnight(day: date, days_later: int = 0) -> Column:
-    """Constant for the first second of a UTC day; comparisons with it reach the Parquet scan."""
-    return F.timestamp_seconds(F.lit(((day - _EPOCH).days + days_later) * DAY))
-
-
-def period_no(time: Column | str, seconds: int) -> Column:
+def period_no(time: str, seconds: int) -> Column:
     """Number of the period of the given length that ``time`` falls in, counted from 1970."""
-    return F.floor(F.unix_seconds(time) / seconds)
+    return F.expr(_period_no(time, seconds))
 
 
-def period_start(time: Column | str, seconds: int) -> Column:
+def period_start(time: str, seconds: int) -> Column:
     """The latest multiple of ``seconds`` at or before ``time``."""
-    return F.timestamp_seconds(period_no(time, seconds) * seconds)
+    return F.expr(f"timestamp_seconds({_period_no(time, seconds)} * {seconds})")
 
 
-def utc_day(time: Column | str = "event_time") -> Column:
+def utc_day(time: str = "event_time") -> Column:
     """The UTC date of ``time``."""
-    return F.date_from_unix_date(period_no(time, DAY).cast("int"))
+    return F.expr(_utc_day(time))
 
 
-def month_no(day: Column | str) -> Column:
+def month_no(day: str) -> Column:
     """A date's month as the integer yyyyMM."""
-    return F.year(day) * 100 + F.month(day)
+    return F.expr(f"year({day}) * 100 + month({day})")
 
 
-def utc_month(time: Column | str = "event_time") -> Column:
+def utc_month(time: str = "event_time") -> Column:
     """The UTC month of ``time`` as the integer yyyyMM."""
-    return month_no(utc_day(time))
+    return month_no(_utc_day(time))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from ``start`` to ``end``; negative if ``end`` is earlier."""
-    return F.unix_seconds(end) - F.unix_seconds(start)
+    return F.expr(f"unix_seconds({end}) - unix_seconds({start})")
 
 
-def is_midnight(time: Column | str) -> Column:
-    """Whether ``time`` is exactly 00:00:00 UTC."""
-    return F.unix_seconds(time) % DAY == 0
+def load_day(run_time: str, offset_s: str) -> Column:
+    """The day that a run loads into the history: yesterday, by a clock that is shifted by the offset."""
+    return utc_day(f"timestamp_seconds(unix_seconds({run_time}) + {offset_s} - {DAY})")
 
 
-def on_days(days: Collection[date], time: str = "event_time") -> Column:
-    """Whether ``time`` falls on one of ``days``, with plain bounds that let the scan skip other data."""
-    if not days:
-        return F.lit(False)
-    bounds = (F.col(time) >= midnight(min(days))) & (F.col(time) < midnight(max(days), days_later=1))
-    return bounds & utc_day(time).isin(sorted(days))
+def is_midnight() -> Column:
+    """Whether ``event_time`` is exactly 00:00:00 UTC."""
+    return F.expr(f"unix_seconds(event_time) % {DAY} = 0")
 
 
-def load_day(run_time: Column | str, offset_s: Column) -> Column:
-    """The day that a run loads into the history: the day before the run's, on a clock shifted by the offset."""
-    return F.date_sub(utc_day(F.timestamp_seconds(F.unix_seconds(run_time) + offset_s)), 1)
+def until_day(last: date) -> Column:
+    """Whether ``event_time`` falls on ``last`` or earlier. Like the next two, this reaches the Parquet scan."""
+    return F.expr(f"event_time <= TIMESTAMP '{last} 23:59:59.999999Z'")
 
 
-def utc_from_digits(text: Column, *positions: int) -> Column:
+def between_days(first: date, last: date) -> Column:
+    """Whether ``event_time`` falls on a day from ``first`` to ``last``."""
+    return F.expr(f"event_time >= TIMESTAMP '{first} 00:00:00Z'") & until_day(last)
+
+
+def on_days(days: Collection[date]) -> Column:
+    """Whether ``event_time`` falls on one of ``days``."""
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return between_days(min(days), max(days)) & F.expr(f"{_utc_day('event_time')} IN ({listed})")
+
+
+def utc_from_digits(text: str, *positions: int) -> Column:
     """Read a UTC time from the digits of ``text``, or null if no such time exists.
 
     ``positions`` are the 1-based starts of the year (four digits) and of the month, day, hour, minute
     and, optionally, second (two digits each).
     """
-    year = F.substring(text, positions[0], 4).try_cast("int")
-    rest = [F.substring(text, position, 2).try_cast("int") for position in positions[1:]]
-    month, day, hour, minute, second = [*rest, F.lit(0)][:5]
-    moment = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when((year > 0) & (second < 60), moment)
+    year = f"try_cast(substr({text}, {positions[0]}, 4) AS INT)"
+    rest = [f"try_cast(substr({text}, {position}, 2) AS INT)" for position in positions[1:]]
+    month, day, hour, minute, second = [*rest, "0"][:5]
+    moment = f"try_make_timestamp({year}, {month}, {day}, {hour}, {minute}, {second}, 'UTC')"
+    return F.expr(f"IF({year} > 0 AND {second} < 60, {moment}, NULL)")
+
+
+def _period_no(time: str, seconds: int) -> str:
+    return f"floor(unix_seconds({time}) / {seconds})"
+
+
+def _utc_day(time: str) -> str:
+    return f"date_from_unix_date(CAST({_period_no(time, DAY)} AS INT))"

@@ -1,13 +1,13 @@
 """Score changes by how little they resemble what their user has done before."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkeep.functions.times import HOUR, midnight, on_days, period_no
+from logkeep.functions.times import HOUR, on_days, period_no, until_day
 from logkeep.operators.audit import CHANGE
-from logkeep.operators.history import auth_events, change_events, distinct_identities, identity_enrich, with_days_before
+from logkeep.operators.history import auth_events, change_events, distinct_identities, identity_enrich
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.ordered import preceding, with_even_slices
 from logkeep.session import materialize
@@ -52,9 +52,10 @@ def score_changes(rows: DataFrame, habits: DataFrame) -> DataFrame:
 
 def change_anomaly_scores(log: DataFrame, history: DataFrame, day: date) -> DataFrame:
     """Rank the log's changes of ``day`` by habits learned from the history before that day."""
-    identities = distinct_identities(auth_events(log.where(on_days(with_days_before([day])))))
+    day_before = day - timedelta(1)
+    identities = distinct_identities(auth_events(log.where(on_days([day_before, day]))))
     rows = identity_enrich(change_events(log.where(on_days([day]))), identities)
-    return score_changes(rows, learn_habits(history.where(F.col("event_time") < midnight(day))))
+    return score_changes(rows, learn_habits(history.where(until_day(day_before))))
 
 
 def _traits(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from logkeep.functions.times import DAY, period_no, seconds_between
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.ordered import SLICE, preceding
-from logkeep.operators.stalls import answer_runs, answers
+from logkeep.operators.probes import answered
+from logkeep.operators.stalls import answer_runs
 from logkeep.session import materialize
 
 # With probes a minute apart, the default policy raises its alert at this probe of a pause.
@@ -26,7 +27,7 @@ def pause_examples(probes: DataFrame) -> DataFrame:
     ``stalled`` says how it turned out, and is null for a pause that still lasts.
     """
     examples = (
-        answer_runs(answers(probes), head_size=F.lit(2))
+        answer_runs(answered(probes), head_size="2", min_length=2)
         .where("length >= 2")
         .select(
             "source",

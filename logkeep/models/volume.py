@@ -26,15 +26,14 @@ def log_volume_forecast(log: DataFrame, first: date, last: date) -> DataFrame:
     if days < WEEK:
         raise ValueError("Learning the weekly rhythm takes at least seven days.")
     series = daily_series(log, first, last + timedelta(WEEK)).withColumn("past", F.slice("counts", 1, days))
-    series = materialize(series.where(F.array_max("past") > 0))
+    series = materialize(series.where(F.array_max("past") > 0).withColumn("own_week", _typical_week()))
     factors = F.lit(_weekday_factors(series))
 
     # A weekday on which no source logs anything says nothing about a level, and drops out as null.
-    adjusted = F.transform("past", lambda count, index: F.try_divide(count, factors[index % WEEK]))
+    adjusted = F.transform("past", lambda count, day_no: F.try_divide(count, factors[day_no % WEEK]))
     day_no = F.col("day_no")
-    same_weekday = F.filter("past", lambda _, index: index % WEEK == day_no % WEEK)
     own_weight = days / (days + PRIOR_WEEKS * WEEK)
-    forecast = (1 - own_weight) * F.col("level") * factors[day_no % WEEK] + own_weight * _trimmed_mean(same_weekday)
+    common, own = F.col("level") * factors[day_no % WEEK], F.col("own_week")[day_no % WEEK]
     return (
         series.withColumn("level", _trimmed_mean(F.array_compact(adjusted)))
         .withColumn("day_no", F.explode(F.sequence(F.lit(days), F.lit(days + WEEK - 1))))
@@ -43,18 +42,23 @@ def log_volume_forecast(log: DataFrame, first: date, last: date) -> DataFrame:
             F.date_add(F.lit(first), day_no).alias("event_day"),
             F.get("counts", day_no).alias("actual_rows"),
             F.get("counts", day_no - WEEK).alias("baseline_rows"),
-            F.round(forecast, 3).alias("forecast_rows"),
+            F.round((1 - own_weight) * common + own_weight * own, 3).alias("forecast_rows"),
         )
     )
 
 
+def _typical_week() -> Column:
+    """A source's typical count on each weekday, starting with that of the first day."""
+    return F.transform(
+        F.lit(list(range(WEEK))),
+        lambda weekday: _trimmed_mean(F.filter("past", lambda _, day_no: day_no % WEEK == weekday)),
+    )
+
+
 def _weekday_factors(series: DataFrame) -> list[float]:
-    """Each weekday's share of the volume, from the first day of the series on. A flood counts as a busy day."""
-    busy_day = F.greatest(F.ceil(3 * _trimmed_mean(F.col("past"))), F.lit(1))
-    days = series.withColumn("busy_day", busy_day).select("busy_day", F.posexplode("past").alias("day_no", "count"))
-    weekdays = days.groupBy((F.col("day_no") % WEEK).alias("weekday"))
-    means = dict(weekdays.agg(F.sum(F.least("count", "busy_day")) / F.count("*")).collect())
-    return [means.get(weekday, 0.0) / (sum(sorted(means.values())) or 1.0) for weekday in range(WEEK)]
+    """The typical week of all sources together. Decimals add up to the same value in any order."""
+    totals = series.agg(*[F.sum(F.col("own_week")[day].cast("decimal(20, 3)")) for day in range(WEEK)]).first()
+    return [float(total) for total in totals] if any(totals) else [1.0] * WEEK
 
 
 def _trimmed_mean(values: Column) -> Column:

@@ -45,7 +45,7 @@ def transaction_outcomes(log: DataFrame, history: DataFrame) -> DataFrame:
     outcomes = rows.groupBy(*transaction).agg(
         outcome.alias("outcome"),
         F.min("event_time").alias("started_at"),
-        seconds_between(F.min("event_time"), F.max("event_time")).alias("duration_seconds"),
+        seconds_between("min(event_time)", "max(event_time)").alias("duration_seconds"),
     )
     changes = with_history_flag(rows.where(is_change()).select(*EVENT_KEY, "transaction_id").distinct(), history)
     counts = changes.groupBy(*transaction).agg(

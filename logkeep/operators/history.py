@@ -1,48 +1,28 @@
 """The rows of the change history: data changes, each with the login identities of its user."""
 
-from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.functions.events import is_change, is_login
-from logkeep.functions.times import as_utc, instant, load_day, midnight, on_days, utc_day
+from logkeep.functions.times import instant, load_day, on_days, until_day, utc_day, with_neighbours, yesterday
+from logkeep.operators.days import SOURCE_DAY, day_presence, with_day
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.settings import Settings
 from logkeep.schemas import CHANGE_HISTORY
 
-SOURCE_DAY = ["source", "event_day"]
 USER_DAY = ["source", "user_name", "event_day"]
 EVENT_KEY = ["source", "id", "event_time"]
 CHANGE_COLUMNS = [column for column in CHANGE_HISTORY.names if column != "user_ad"]
 
 
-def with_day(rows: DataFrame) -> DataFrame:
-    """Add ``event_day``, the UTC date of ``event_time``."""
-    return rows.withColumn("event_day", utc_day())
-
-
-def days_in(rows: DataFrame, column: str = "event_day") -> list[date]:
-    """Return the different dates in a column, to choose the partitions to read. The calendar bounds them."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
-
-
-def with_days_before(days: Collection[date], count: int = 1) -> list[date]:
-    """Return ``days`` and the ``count`` days before each."""
-    return sorted({day - timedelta(back) for day in days for back in range(min(count + 1, day.toordinal()))})
-
-
 def day_window(rows: DataFrame, settings: Settings, as_of: datetime, days: int = 1) -> DataFrame:
     """Keep the rows of the last ``days`` complete UTC days. A source's offset picks the days but moves no row."""
-    candidates = rows.where(on_days(with_days_before(settings.load_days(as_of), days - 1)))
-    age = F.datediff(load_day(instant(as_of), F.col("offset_s")), utc_day())
-    return settings.attach(candidates, "offset_s").where(age.between(0, days - 1)).select(*rows.columns)
-
-
-def day_presence(rows: DataFrame) -> DataFrame:
-    """The (``source``, ``event_day``) pairs for which a log or history has any row."""
-    return with_day(rows).select(*SOURCE_DAY).distinct()
+    candidates = rows.where(on_days(with_neighbours(settings.load_days(as_of), before=days - 1)))
+    timed = settings.attach(candidates, "offset_s").withColumn("run_time", instant(as_of))
+    age = F.datediff(load_day("run_time", "offset_s"), utc_day())
+    return timed.where(age.between(0, days - 1)).select(*rows.columns)
 
 
 def change_events(log: DataFrame) -> DataFrame:
@@ -52,7 +32,7 @@ def change_events(log: DataFrame) -> DataFrame:
 
 def auth_events(log: DataFrame) -> DataFrame:
     """The log's logins, with the identity as ``user_ad``."""
-    return log.where(is_login()).select("source", "id", "event_time", "user_name", F.col("data").alias("user_ad"))
+    return log.where(is_login()).selectExpr("source", "id", "event_time", "user_name", "data AS user_ad")
 
 
 def distinct_identities(logins: DataFrame) -> DataFrame:
@@ -81,7 +61,7 @@ def daily_rows(log: DataFrame, history: DataFrame, settings: Settings, as_of: da
     """What the nightly load adds: each source's changes of yesterday, unless that day is already loaded."""
     days = settings.load_days(as_of)
     changes = load_once_guard(day_window(change_events(log), settings, as_of), history.where(on_days(days)))
-    return _attributed(changes, log.where(on_days(with_days_before(days))))
+    return _attributed(changes, log.where(on_days(with_neighbours(days, before=1))))
 
 
 def rows_for_days(log: DataFrame, history: DataFrame, source_days: DataFrame) -> DataFrame:
@@ -92,7 +72,7 @@ def rows_for_days(log: DataFrame, history: DataFrame, source_days: DataFrame) ->
 
 def missed_rows(log: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """What loading every past day adds for which a source has no history at all."""
-    changes = change_events(log).where(F.col("event_time") < midnight(as_utc(as_of).date()))
+    changes = change_events(log).where(until_day(yesterday(as_of)))
     return _attributed(load_once_guard(changes, history), log)
 
 
@@ -104,7 +84,7 @@ def late_rows(log: DataFrame, history: DataFrame) -> DataFrame:
 
 def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct rows whose (``source``, ``id``, ``event_time``) the history does not have."""
-    return with_history_flag(rows.distinct(), history).where(~F.col("in_history")).select(*rows.columns)
+    return with_history_flag(rows.distinct(), history).where("NOT in_history").select(*rows.columns)
 
 
 def with_history_flag(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -118,7 +98,7 @@ def with_history_flag(events: DataFrame, history: DataFrame) -> DataFrame:
 
 def history_reconciliation(log: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """Compare the distinct changes of log and history for each source and past day that the log still has."""
-    past = log.where(F.col("event_time") < midnight(as_utc(as_of).date()))
+    past = log.where(until_day(yesterday(as_of)))
     logged_days = Lookup(day_presence(past), SOURCE_DAY)
     in_log = change_events(past).select(*EVENT_KEY, F.lit(True).alias("from_log"))
     in_history = logged_days.join(with_day(history), "semi").select(*EVENT_KEY, F.lit(False).alias("from_log"))

@@ -5,20 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkeep.functions.times import on_days
+from logkeep.functions.times import on_days, with_neighbours, yesterday
 from logkeep.operators.components import connected_components
-from logkeep.operators.history import (
-    SOURCE_DAY,
-    USER_DAY,
-    auth_events,
-    change_events,
-    distinct_identities,
-    with_day,
-    with_days_before,
-)
+from logkeep.operators.days import SOURCE_DAY, with_day
+from logkeep.operators.history import USER_DAY, auth_events, change_events, distinct_identities
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.ordered import SLICE, preceding, runs, same, with_even_slices
-from logkeep.operators.retention import yesterday
 from logkeep.session import materialize
 
 ACCOUNT = ["source", "user_name"]
@@ -33,7 +25,7 @@ def identity_map(log: DataFrame, as_of: datetime) -> DataFrame:
             F.count_distinct("id").alias("logins"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
-            F.bool_or(on_days(with_days_before([yesterday(as_of)]))).alias("recent"),
+            F.bool_or(on_days(with_neighbours([yesterday(as_of)], before=1))).alias("recent"),
         )
     )
 

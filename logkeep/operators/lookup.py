@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkeep.session import materialize
+from logkeep.session import materialize, materialize_and_measure
 
 # Session settings and their defaults.
 BROADCAST_BYTES = ("spark.logkeep.broadcastBytes", str(64 << 20))
 ROWS_PER_SALT = ("spark.logkeep.rowsPerSalt", "2000000")
 
+_SIZE = "coalesce(sum(octet_length(to_json(struct(`{}`)))), 0)"
 _SAMPLED_ROWS_PER_SALT = 100
 _MOST_SALTED_KEYS = 10_000
 
@@ -24,9 +25,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("source",)):
-        self.table = materialize(table)
+        self.table, size = materialize_and_measure(table, F.expr(_SIZE.format("`, `".join(table.columns))))
         self.keys = list(keys)
-        (size,) = self.table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
         self.is_empty = size == 0
         self._fits_broadcast = size <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))
 

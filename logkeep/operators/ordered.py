@@ -1,25 +1,28 @@
 """Ordered computations per key that never put all rows of a key into one task.
 
 A window partitioned by a key alone sorts that key's rows in a single task. Here the rows carry a column
-``SLICE`` that cuts each key's order into consecutive pieces of bounded size. The work is done per slice,
-and only one or two rows per slice meet to connect the slices. Keys must not be null.
+``SLICE`` that cuts each key's order into consecutive stretches of bounded size. The work is done per
+slice, and only one or two rows per slice meet to connect the slices. Keys must not be null.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkeep.session import materialize
 
 SLICE = "_slice"
+SLICE_ROWS = 16_384
 
 _COMBINE = {F.max: F.greatest, F.min: F.least, F.sum: lambda a, b: F.zeroifnull(a) + F.zeroifnull(b)}
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
-def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut slices of about equal size by sampling, for rows that no span of time or of ids can bound."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int = SLICE_ROWS) -> DataFrame:
+    """Sort rows and cut them into slices of at most ``size``, where no span of time or of ids can bound them."""
+    # Materializing pins the sampled ranges of the sort, so that every reader sees the same slices.
+    return materialize(rows.orderBy(*keys, *order).withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {size}")))
 
 
 def preceding(
@@ -30,8 +33,8 @@ def preceding(
     A key's first row gets 0 for a sum and null otherwise. The sum of ones numbers the rows, and the
     greatest struct that starts with the order columns is the previous row.
     """
-    earlier_slices = _before(Window.partitionBy(*keys).orderBy(SLICE))
-    earlier_rows = _before(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(*_EARLIER)
+    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(*_EARLIER)
     carried = (
         rows.groupBy(*keys, SLICE)
         .agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
@@ -42,91 +45,83 @@ def preceding(
     )
 
 
-def same(column: str) -> Callable[[Column, Column], Column]:
-    """The rule for runs of equal values in a column; null equals null."""
-    return lambda previous, row: previous[column].eqNullSafe(row[column])
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Keep each group's first ``count`` rows, numbered in ``place``.
+
+    Spark applies the limit in every task before the shuffle, so a large group never gathers in one.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count}")
+
+
+def same(column: str) -> str:
+    """The condition for runs of equal values in a column; null equals null."""
+    return f"before.{column} <=> first.{column}"
 
 
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    head_size: Column | None = None,
+    continues: str,
+    head_size: str | None = None,
+    min_length: int = 1,
 ) -> DataFrame:
-    """Reduce rows to one per longest run in which each row ``continues`` the one before it.
+    """Reduce rows to one per longest run. Rows that are equal in keys and order must be copies, and count once.
 
     Returns the keys, the run's ``length`` and four rows as structs: its ``first`` and ``last``, and the
-    ones ``before`` and ``after`` it, which are null at the ends. With ``head_size``, ``head`` lists the
-    first order column for that many of the run's first rows. The order must be unique within a key.
+    ones ``before`` and ``after`` it, which are null at the ends. ``continues`` is the SQL condition on
+    ``before`` and ``first`` under which no new run starts. With the SQL expression ``head_size``, ``head``
+    lists the first order column for that many of the run's first rows. Runs shorter than ``min_length``
+    are left out, except for a key's last.
     """
-    pieces = _runs_within_slices(rows, keys, order, continues)
-
     # Only a slice's first and last piece can belong to a longer run. Those of all slices meet in the lane
-    # null; the pieces in between are finished and stay in a lane per slice.
-    lane = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.col(SLICE))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece")
+    # null; the pieces in between are whole runs and stay in a lane per slice.
+    lane = f"PARTITION BY {', '.join(keys)}, _lane"
+    in_lane = f"OVER ({lane} ORDER BY {SLICE}, _start)"
+    opens = f"before IS NULL OR NOT ({continues})"
     neighbours = {
-        "before": F.coalesce("before", F.lag("last").over(in_lane)),
-        "after": F.coalesce("after", F.lead("first").over(in_lane)),
+        "before": F.expr(f"coalesce(before, lag(last) {in_lane})"),
+        "after": F.expr(f"coalesce(after, lead(first) {in_lane})"),
     }
     pieces = (
-        pieces.withColumn("_lane", lane)
+        _pieces(rows, keys, order, opens, min_length)
+        .withColumn("_lane", F.expr(f"IF(before IS NULL OR after IS NULL, NULL, {SLICE})"))
         .withColumns(neighbours)
-        .withColumn("_run", _run_number(F.col("before"), F.col("first"), continues, in_lane))
+        .withColumn("_run", F.expr(f"count_if({opens}) {in_lane}"))
     )
-
     totals = [
-        F.sum("length").alias("length"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min_by("before", SLICE).alias("before"),
-        F.max_by("after", SLICE).alias("after"),
+        "sum(length) AS length",
+        "min(first) AS first",
+        "max(last) AS last",
+        f"min_by(before, {SLICE}) AS before",
+        f"max_by(after, {SLICE}) AS after",
     ]
-    if head_size is not None:
-        skipped = F.sum("length").over(_before(Window.partitionBy(*keys, "_lane", "_run").orderBy(SLICE)))
-        wanted = F.least(head_size - F.zeroifnull(skipped), F.col("length"))
-        pieces = pieces.withColumn("head", F.when(wanted > 0, F.slice("head", 1, wanted.cast("int"))))
-        totals.append(F.sort_array(F.flatten(F.collect_list("head"))).alias("head"))
-    return pieces.groupBy(*keys, "_lane", "_run").agg(*totals).drop("_lane", "_run")
+    if head_size:
+        pieces = pieces.withColumn("_skipped", F.expr(f"sum(length) OVER ({lane}, _run ORDER BY {SLICE}) - length"))
+        wanted = f"CAST(least(length, greatest(({head_size}) - _skipped, 0)) AS INT)"
+        totals.append(f"sort_array(flatten(collect_list(slice(head, 1, {wanted})))) AS head")
+    whole = pieces.groupBy(*keys, "_lane", "_run").agg(*map(F.expr, totals)).drop("_lane", "_run")
+    return whole.where(f"length >= {min_length} OR after IS NULL")
 
 
-def _runs_within_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], continues: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str, min_length: int) -> DataFrame:
+    """Cut each slice, as a sorted array, into runs. Copies vanish before the shuffle, short runs right after it."""
     others = [column for column in rows.columns if column not in (*keys, *order, SLICE)]
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    by_piece = Window.partitionBy(*keys, SLICE).orderBy("_piece")
+    is_cut = f"zip_with(array_prepend(_rows, NULL), _rows, (before, first) -> first IS NULL OR {opens})"
+    cuts = f"array_compact(transform({is_cut}, (is_cut, i) -> IF(is_cut, i, NULL)))"
+    pieces = f"""zip_with(_cuts, slice(_cuts, 2, size(_cuts)), (i, j) -> IF(
+        i = 0 OR j = size(_rows) OR j - i >= {min_length},
+        struct(
+            i AS _start, j - i AS length,
+            get(_rows, i - 1) AS before, _rows[i] AS first, _rows[j - 1] AS last, get(_rows, j) AS after,
+            transform(sequence(i, j - 1), k -> _rows[k].{order[0]}) AS head
+        ),
+        NULL
+    ))"""
     return (
-        rows.withColumn("_row", F.struct(*order, *others))
-        .withColumn("_previous", F.lag("_row").over(in_slice))
-        .withColumn("_piece", _run_number(F.col("_previous"), F.col("_row"), continues, in_slice))
-        .groupBy(*keys, SLICE, "_piece")
-        .agg(
-            F.count("*").alias("length"),
-            F.min("_row").alias("first"),
-            F.max("_row").alias("last"),
-            F.sort_array(F.collect_list(order[0])).alias("head"),
-        )
-        .withColumns({"before": F.lag("last").over(by_piece), "after": F.lead("first").over(by_piece)})
+        rows.groupBy(*keys, SLICE)
+        .agg(F.sort_array(F.collect_set(F.struct(*order, *others))).alias("_rows"))
+        .withColumn("_cuts", F.expr(cuts))
+        .selectExpr(*keys, SLICE, f"inline(array_compact({pieces}))")
     )
-
-
-def _run_number(
-    previous: Column, row: Column, continues: Callable[[Column, Column], Column], window: WindowSpec
-) -> Column:
-    opens = previous.isNull() | ~continues(previous, row)
-    return F.count_if(opens).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """Keep each group's first ``count`` rows, numbered in ``place``.
-
-    Spark applies the limit in every task before the shuffle, so a large group never gathers in one.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -13,9 +13,9 @@ from logkeep.schemas import PROBES
 STATUS_OK = 200
 
 
-def is_up(status: Column) -> Column:
-    """Whether a probe was answered; no answer at all counts as down."""
-    return status.eqNullSafe(STATUS_OK)
+def is_up(status: str = "status") -> Column:
+    """Whether a probe succeeded; no answer at all counts as down."""
+    return F.expr(f"{status} <=> {STATUS_OK}")
 
 
 def latest_event(log: DataFrame, probe_time: datetime) -> DataFrame:
@@ -28,25 +28,20 @@ def latest_event(log: DataFrame, probe_time: datetime) -> DataFrame:
 
 def answered(probes: DataFrame) -> DataFrame:
     """The successful probes. What a failed one carries is error text, not an answer."""
-    return probes.where(F.col("status") == STATUS_OK)
+    return probes.where(is_up())
 
 
-def distinct_probes(probes: DataFrame, *columns: str) -> DataFrame:
-    """Remove repeated probes and slice each source's by the hour, keeping ``probe_time`` and ``columns``.
+def by_hour(probes: DataFrame, *columns: str) -> DataFrame:
+    """Slice probes by the hour, keeping ``source``, ``probe_time`` and ``columns``.
 
-    Probes are at least a second apart, so a slice has at most 3,600 however busy its source is. Copies
-    vanish before the shuffle, and windows over a slice need no second one.
+    Different probes are at least a second apart, so a slice has at most 3,600 however busy its source is.
     """
-    return (
-        probes.groupBy("source", period_no("probe_time", HOUR).alias(SLICE))
-        .agg(F.collect_set(F.struct("probe_time", *columns)).alias("probes"))
-        .select("source", SLICE, F.inline("probes"))
-    )
+    return probes.select("source", "probe_time", *columns, period_no("probe_time", HOUR).alias(SLICE))
 
 
 def border_changes(probes: DataFrame) -> DataFrame:
     """The answered probes whose ``border`` differs from the ``previous_border``, and each source's first."""
-    answers = distinct_probes(answered(probes), "max_file_name").withColumn("border", name_time("max_file_name"))
-    return runs(answers.drop("max_file_name"), ["source"], ["probe_time"], same("border")).select(
-        "source", "first.probe_time", "first.border", F.col("before.border").alias("previous_border")
+    borders = by_hour(answered(probes).withColumn("border", name_time("max_file_name")), "border")
+    return runs(borders, ["source"], ["probe_time"], same("border")).selectExpr(
+        "source", "first.probe_time", "first.border", "before.border AS previous_border"
     )

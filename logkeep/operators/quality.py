@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from logkeep.functions.events import CHANGE, is_change
 from logkeep.functions.names import name_time
 from logkeep.functions.times import seconds_between, utc_day
-from logkeep.operators.history import SOURCE_DAY, with_day
-from logkeep.operators.ordered import SLICE, runs
+from logkeep.operators.days import SOURCE_DAY, with_day
+from logkeep.operators.ordered import SLICE, SLICE_ROWS, runs
 
 # Columns that say how a row arrived, not what happened. Copies of an event may differ in them.
 ARRIVAL_COLUMNS = ("ingested_at", "line_id")
 
-_ID_SLICE_BITS = 16
-
 
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event, as it first arrived, with its number of ``copies``. Earlier counts are carried on."""
@@ -56,9 +54,9 @@ def event_id_gaps(log: DataFrame) -> DataFrame:
     ids = (
         log.groupBy("source", "id")
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
-        .withColumn(SLICE, F.shiftright("id", _ID_SLICE_BITS))
+        .withColumn(SLICE, F.expr(f"id DIV {SLICE_ROWS}"))
     )
-    unbroken = runs(ids, ["source"], ["id"], lambda previous, row: previous["id"] + 1 == row["id"])
+    unbroken = runs(ids, ["source"], ["id"], "before.id + 1 = first.id")
     return unbroken.where("after IS NOT NULL").selectExpr(
         "source",
         "last.id + 1 AS first_missing",

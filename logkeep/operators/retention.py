@@ -1,24 +1,28 @@
 """Which log rows go: by the age of their segment (retention) or by a source's rules."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logkeep.functions.events import is_change
 from logkeep.functions.names import name_time, retention_cutoff
-from logkeep.functions.times import as_utc, is_midnight, utc_day
-from logkeep.operators.history import EVENT_KEY, days_in, with_history_flag
+from logkeep.functions.times import is_midnight, utc_day
+from logkeep.operators.days import days_in
+from logkeep.operators.history import EVENT_KEY, with_history_flag
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.rules import RuleBook
 from logkeep.operators.settings import Settings
+from logkeep.schemas import DATE, STRING, schema
 from logkeep.session import materialize
 
 CAUSE = "_cause"
 COMPARED_DEPTHS = (1, 7, 14, 20, 30)
 
+_ORDERS = schema(source=STRING, cutoff=STRING, rule_days=ArrayType(DATE))
+
 
 def ingest_border(log: DataFrame) -> DataFrame:
     """Each source's greatest file name and its time, the ``border``: the segment now being ingested.
@@ -34,66 +38,56 @@ def retention_cutoffs(borders: DataFrame, settings: Settings) -> DataFrame:
 
     Depth counts back from the border, not from the clock, so a source that stopped keeps its last days.
     """
-    cutoff = retention_cutoff(utc_day("border"), F.col("depth_days"))
-    return settings.attach(borders, "depth_days").withColumn("cutoff", cutoff).drop("depth_days")
-
-
-def rule_days(sources: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Pair each source with the days on which its rules are to be applied."""
-    every_day = F.explode(F.lit(list(days)).cast("array<date>"))
-    return sources.select("source").distinct().withColumn("event_day", every_day)
-
-
-def yesterday(as_of: datetime) -> date:
-    """The day that a run applies the rules to. Offsets play no part in it."""
-    return as_utc(as_of).date() - timedelta(1)
+    return settings.attach(borders, "depth_days").withColumn("cutoff", retention_cutoff()).drop("depth_days")
 
 
 class Purge:
     """A decision about which rows to delete, which can be previewed or applied.
 
-    ``cutoffs`` (``source``, ``cutoff``) deletes the rows whose file name sorts before the cutoff. ``rules``
-    deletes matching rows on the ``rule_days`` (``source``, ``event_day``), except those exactly at midnight.
+    ``orders`` has one row per ``source`` and either or both of two columns. Rows whose file name sorts
+    before the ``cutoff`` go. So do rows that match one of the ``rules`` on a day in the list ``rule_days``,
+    except those exactly at midnight.
     """
 
-    def __init__(
-        self, cutoffs: DataFrame | None = None, rules: RuleBook | None = None, rule_days: DataFrame | None = None
-    ):
+    def __init__(self, orders: DataFrame, rules: RuleBook | None = None):
         self.rules = rules
-        self.has_retention = cutoffs is not None
-        if self.has_retention:
-            self._cutoffs = Lookup(cutoffs.selectExpr("source", "cutoff AS _cutoff").dropna())
-        if rules:
-            due = rule_days.selectExpr("source", "event_day AS _day", "true AS _due").distinct()
-            self._rule_days = Lookup(due, ["source", "_day"])
-
-    @cached_property
+        self.has_retention = "cutoff" in orders.columns
+        self._orders = Lookup(orders.to(_ORDERS).selectExpr("source", "struct(cutoff, rule_days) AS _order"))
+
     def days_with_rules(self) -> list[date]:
-        """The days on which any source's rules apply."""
-        return days_in(self._rule_days.table, "_day") if self.rules else []
+        """Return the days on which any source's rules apply."""
+        return days_in(self._orders.table, F.explode("_order.rule_days")) if self.rules else []
 
     def mark(self, log: DataFrame, apply_rules: bool = True) -> DataFrame:
         """Add the column ``CAUSE``: ``retention``, else ``rule``, or null for a row that stays."""
-        marked = log.withColumn(CAUSE, F.lit(None).cast("string"))
+        rows = self._orders.join(log)
+        cause = F.when(F.expr("file_name < _order.cutoff"), "retention")
         if self.rules and apply_rules:
-            dated = self._rule_days.join(log.withColumn("_day", utc_day()))
-            matched = self.rules.match(dated, where=F.col("_due") & ~is_midnight("event_time"))
-            marked = matched.withColumn(CAUSE, F.when(F.size("matches") > 0, "rule")).drop("_day", "_due", "matches")
-        if self.has_retention:
-            cause = F.when(F.col("file_name") < F.col("_cutoff"), "retention").otherwise(F.col(CAUSE))
-            marked = self._cutoffs.join(marked).withColumn(CAUSE, cause).drop("_cutoff")
-        return marked
+            is_due = F.array_contains("_order.rule_days", utc_day()) & ~is_midnight()
+            rows = self.rules.match(rows, where=is_due, name="_matches")
+            cause = cause.when(F.expr("size(_matches) > 0"), "rule")
+        return rows.withColumn(CAUSE, cause).drop("_order", "_matches")
 
     def survivors(self, log: DataFrame) -> DataFrame:
         """The rows that stay, unchanged."""
-        return self.mark(log).where(F.col(CAUSE).isNull()).drop(CAUSE)
+        return self.mark(log).where(f"{CAUSE} IS NULL").drop(CAUSE)
+
+
+def with_rule_days(orders: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Order the rules of every source to be applied on the same ``days``."""
+    return orders.withColumn("rule_days", F.lit(list(days)).cast("array<date>"))
+
+
+def rules_only(rules: RuleBook, days: Sequence[date]) -> Purge:
+    """The purge that applies every source's rules on ``days``, and no retention."""
+    return Purge(with_rule_days(rules.usable().select("source").distinct(), days), rules)
 
 
 def purge_loss_check(log: DataFrame, history: DataFrame, purge: Purge) -> DataFrame:
     """The changes that ``purge`` would delete although the history lacks them, with the ``cause``."""
     doomed = purge.mark(log.where(is_change())).select(*EVENT_KEY, "file_name", F.col(CAUSE).alias("cause"))
     flagged = with_history_flag(doomed.dropna(subset="cause").distinct(), history)
-    return flagged.where(~F.col("in_history")).drop("in_history")
+    return flagged.where("NOT in_history").drop("in_history")
 
 
 def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_DEPTHS) -> DataFrame:
@@ -106,7 +100,7 @@ def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_
         ingest_border(segments)
         .dropna(subset="border")
         .select("source", "border", F.explode(F.lit(list(depths))).alias("depth_days"))
-        .withColumn("cutoff", retention_cutoff(utc_day("border"), F.col("depth_days")))
+        .withColumn("cutoff", retention_cutoff())
     )
     expired = F.col("file_name") < F.col("cutoff")
     return (

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkeep.functions.events import is_audit_event
-from logkeep.functions.times import is_midnight, on_days
+from logkeep.functions.times import is_midnight, on_days, yesterday
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.ordered import top_per_group
-from logkeep.operators.retention import yesterday
 from logkeep.operators.rules import RuleBook
 from logkeep.session import materialize
 
@@ -20,7 +19,7 @@ SAMPLE_ONE_IN = 10
 
 def purge_rule_impact(log: DataFrame, rules: RuleBook, as_of: datetime) -> DataFrame:
     """Count for each rule what it would delete tonight: in all, as the only rule, and among changes and logins."""
-    due = log.where(on_days([yesterday(as_of)]) & ~is_midnight("event_time"))
+    due = log.where(on_days([yesterday(as_of)]) & ~is_midnight())
     hits = (
         _hits(due, rules)
         .groupBy(*CONDITION)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ class RuleBook:
         if len(texts) > MOST_TEXTS:
             raise ValueError(f"More than {MOST_TEXTS} different rule texts; split the sources over several runs.")
 
-        no_rows = spark.range(0).select().to(log_schema.toNullable())
+        no_rows = _empty_log(spark, log_schema)
         defects = {text: _defect(text, no_rows) for text in texts}
         self._usable = [text for text in texts if defects[text] is None]
         numbers = {text: number for number, text in enumerate(self._usable)}
@@ -44,23 +44,23 @@ class RuleBook:
                 "defect": pa.array([defects[text] for text in texts], pa.string()),
             }
         )
-        defect = F.when(F.col("predicate").isNull(), "no predicate").otherwise(F.col("defect"))
-        self.rules = rules.join(F.broadcast(spark.createDataFrame(verdicts)), "predicate", "left").select(
-            "rule_id", "source", "predicate", "condition", defect.alias("defect")
+        defect = "IF(predicate IS NULL, 'no predicate', defect) AS defect"
+        self.rules = rules.join(F.broadcast(spark.createDataFrame(verdicts)), "predicate", "left").selectExpr(
+            "rule_id", "source", "predicate", "condition", defect
         )
 
     def usable(self) -> DataFrame:
         """The rules that can be applied: ``rule_id``, ``source`` and ``condition``."""
-        return self.rules.where(F.col("condition").isNotNull()).select("rule_id", "source", "condition")
+        return self.rules.where("condition IS NOT NULL").select("rule_id", "source", "condition")
 
     def unusable(self) -> DataFrame:
         """The rules that are skipped, each with its ``defect``."""
-        return self.rules.where(F.col("condition").isNull()).drop("condition")
+        return self.rules.where("condition IS NULL").drop("condition")
 
-    def match(self, log: DataFrame, where: Column | None = None) -> DataFrame:
-        """Add ``matches``: the conditions of the row's source that are true for it, or none outside ``where``."""
+    def match(self, log: DataFrame, where: Column | None = None, name: str = "matches") -> DataFrame:
+        """Add the list of its source's conditions that are true for each row; it is empty outside ``where``."""
         if not self._usable:
-            return log.withColumn("matches", F.array().cast("array<int>"))
+            return log.withColumn(name, F.array().cast("array<int>"))
         # try_to_binary turns any error in its argument into null. So a rule that fails on a row, as by
         # dividing by zero, does not match that row and does not stop the job for all other sources.
         holds = f"try_to_binary(IF({_choose(self._usable, 0)}, '', NULL), 'utf-8') IS NOT NULL"
@@ -68,7 +68,7 @@ class RuleBook:
         if where is not None:
             matches = F.when(where, matches)
         rows = self._conditions.join(log).alias("event_log")
-        return rows.withColumn("matches", F.coalesce(matches, F.array())).drop("_conditions")
+        return rows.withColumn(name, F.coalesce(matches, F.array())).drop("_conditions")
 
     @cached_property
     def _conditions(self) -> Lookup:
@@ -84,16 +84,21 @@ def _choose(texts: Sequence[str], first: int) -> str:
     return f"IF(_condition < {first + half}, {_choose(texts[:half], first)}, {_choose(texts[half:], first + half)})"
 
 
-def _defect(text: str, no_rows: DataFrame) -> str | None:
-    """Let Spark's analyzer say why ``text`` is not a repeatable condition on one log row."""
-    if "user" not in map(str.lower, no_rows.columns):
+def _empty_log(spark: SparkSession, log_schema: StructType) -> DataFrame:
+    no_rows = spark.range(0).select().to(log_schema.toNullable())
+    if "user" not in map(str.lower, log_schema.names):
         # Spark reads an unknown column `user` as the current user, so `user <> ''` would match every
         # row. Two columns of that name make it an error instead.
         no_rows = no_rows.selectExpr("*", "0 AS user", "1 AS user")
+    return no_rows.alias("event_log")
+
+
+def _defect(text: str, no_rows: DataFrame) -> str | None:
+    """Let Spark's analyzer say why ``text`` is not a repeatable condition on one log row."""
     try:
         # Alone, a text cannot close parentheses that it did not open; within them, a dangling word is no
         # alias. The lambda rules out subqueries, and max rules out aggregates, windows and random values.
-        probe = no_rows.alias("event_log").agg(
+        probe = no_rows.agg(
             F.max(F.array(F.expr(text))), F.expr(f"max(transform(array(0), _ -> {_choose([text], 0)}))")
         )
         defect = None if probe.dtypes[0][1] == "array<boolean>" else "not a boolean condition"

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from logkeep.functions.names import (
     SEGMENT_SUFFIX,
     SHARED_FILE,
+    UNDATED,
     archive_name,
     archived_stem,
     file_kind,
     name_time,
-    or_undated,
     stem,
 )
+from logkeep.functions.times import instant
 from logkeep.operators.lookup import Lookup
 
 
@@ -20,7 +21,7 @@ def segment_time(rows: DataFrame) -> DataFrame:
     """Date rows by their ``file_name``: adds ``segment_time``, far in the future unless the name ``is_valid``."""
     time = F.col("segment_time")
     dated = rows.withColumn("segment_time", name_time())
-    return dated.withColumns({"segment_time": or_undated(time), "is_valid": time.isNotNull()})
+    return dated.withColumns({"segment_time": F.coalesce(time, instant(UNDATED)), "is_valid": time.isNotNull()})
 
 
 def segment_catalog(files: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def newest_segment(catalog: DataFrame) -> DataFrame:
 
 def closed_segments(catalog: DataFrame, borders: DataFrame, before: str = "border") -> DataFrame:
     """The segments that start strictly before their source's border, with the columns of ``borders``."""
-    return Lookup(borders).join(valid_segments(catalog), "inner").where(F.col("segment_time") < F.col(before))
+    return Lookup(borders).join(valid_segments(catalog), "inner").where(f"segment_time < {before}")
 
 
 def ingest_lag(catalog: DataFrame, borders: DataFrame) -> DataFrame:
@@ -82,12 +83,11 @@ def archive_manifest(segments: DataFrame, catalog: DataFrame) -> DataFrame:
         F.struct("file_name", "size_bytes").alias("sidecar"),
     )
     shared = catalog.where("kind = 'shared'").select("source", F.lit(SHARED_FILE).alias("shared"))
-    blocked = F.col("shared").isNull()
     bundle = {
         "archive_name": archive_name(),
         "members": F.array_compact(F.array("file_name", "sidecar.file_name", "shared")),
-        "blocked": blocked,
-        "freed_bytes": F.when(blocked, 0).otherwise(F.col("size_bytes") + F.zeroifnull("sidecar.size_bytes")),
+        "blocked": F.isnull("shared"),
+        "freed_bytes": F.expr("IF(shared IS NULL, 0, size_bytes + coalesce(sidecar.size_bytes, 0))"),
     }
     found = Lookup(shared).join(segments).join(sidecars, ["source", "file_name"], "left")
     return found.withColumns(bundle).drop("sidecar", "shared")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.functions.times import DAY, instant, load_day
+from logkeep.operators.days import days_in
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.rules import RuleBook
 
@@ -18,6 +19,7 @@ class Settings:
 
     def __init__(self, table: DataFrame):
         self._lookup = Lookup(table.select("source", F.struct(*DEFAULTS).alias("_settings")))
+        self._load_days: dict[datetime, list[date]] = {}
 
     def sources(self) -> DataFrame:
         """The sources that have a row."""
@@ -25,14 +27,16 @@ class Settings:
 
     def attach(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add the named settings of each row's source as columns."""
-        values = {name: F.coalesce(f"_settings.{name}", F.lit(DEFAULTS[name])) for name in names}
+        values = {name: F.expr(f"coalesce(_settings.{name}, {DEFAULTS[name]})") for name in names}
         return self._lookup.join(rows).withColumns(values).drop("_settings")
 
     def load_days(self, as_of: datetime) -> list[date]:
         """Return the few different days that the sources' offsets make of "yesterday"."""
-        offset = F.explode(F.array("_settings.offset_s", F.lit(DEFAULTS["offset_s"])))
-        days = self._lookup.table.select(offset.alias("offset_s")).select(load_day(instant(as_of), F.col("offset_s")))
-        return sorted(day for (day,) in days.dropna().distinct().collect())
+        if as_of not in self._load_days:
+            offset = F.explode(F.array("_settings.offset_s", F.lit(DEFAULTS["offset_s"])))
+            runs = self._lookup.table.select(instant(as_of).alias("run_time"), offset.alias("offset_s"))
+            self._load_days[as_of] = days_in(runs, load_day("run_time", "offset_s"))
+        return self._load_days[as_of]
 
 
 def settings_validation(table: DataFrame, rules: RuleBook, log: DataFrame) -> DataFrame:

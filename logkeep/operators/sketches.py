@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logkeep.functions.times import month_no, seconds_between
 from logkeep.operators.audit import OBJECT
-from logkeep.operators.history import SOURCE_DAY, with_day
+from logkeep.operators.days import SOURCE_DAY, with_day
 
 # 2^13 HyperLogLog registers: at most 8 KB per sketch, for a standard error of about 1.1%.
 HLL_BITS = 13

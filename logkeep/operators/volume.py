@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.functions.events import is_change
-from logkeep.functions.times import HOUR, midnight, period_start
-from logkeep.operators.history import SOURCE_DAY, with_day
+from logkeep.functions.times import HOUR, between_days, period_start
+from logkeep.operators.days import SOURCE_DAY, with_day
 
 USUAL_DAYS = 14
 # A day is high if it exceeds the usual count by this many spreads and by this many rows.
@@ -27,8 +27,7 @@ def hourly_volume(log: DataFrame) -> DataFrame:
 
 def daily_series(log: DataFrame, first: date, last: date) -> DataFrame:
     """One row per source with ``counts``, its rows on each day from ``first`` to ``last``; quiet days are 0."""
-    in_range = (F.col("event_time") >= midnight(first)) & (F.col("event_time") < midnight(last, days_later=1))
-    per_day = with_day(log.where(in_range)).groupBy(*SOURCE_DAY).count()
+    per_day = with_day(log.where(between_days(first, last))).groupBy(*SOURCE_DAY).count()
     by_day = F.map_from_entries(F.collect_list(F.struct("event_day", "count")))
     counts = F.transform(F.sequence(F.lit(first), F.lit(last)), lambda day: F.zeroifnull(F.col("by_day")[day]))
     return per_day.groupBy("source").agg(by_day.alias("by_day")).select("source", counts.alias("counts"))

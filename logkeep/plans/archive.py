@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logkeep.functions.names import SHARED_FILE
 from logkeep.operators.backups import restorable_members, with_verdict
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.segments import archive_manifest, segment_catalog, valid_segments
+from logkeep.operators.segments import archive_manifest, closed_segments, segment_catalog, valid_segments
 from logkeep.schemas import BUNDLES, UNSOUND_ARCHIVES
 from logkeep.session import materialize
 from logkeep.sources.backup import Backup, unpack, with_contents
@@ -45,6 +45,12 @@ def archive_segments(site: Site, segments: DataFrame, catalog: DataFrame, run: s
     return bundles
 
 
+def archive_closed(site: Site, borders: DataFrame) -> DataFrame:
+    """Archive every segment that starts before its source's ``border``; return the bundles."""
+    catalog = site.catalog()
+    return archive_segments(site, closed_segments(catalog, borders.select("source", "border")), catalog)
+
+
 def removable_files(site: Site) -> DataFrame:
     """The files (``source``, ``file_name``) that are archived and still on disk with the size they had then."""
     catalog = site.catalog()

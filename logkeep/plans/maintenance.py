@@ -11,15 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkeep.functions.times import instant, load_day, utc_day
-from logkeep.operators.history import SOURCE_DAY, with_day
+from logkeep.functions.times import instant, load_day, utc_day, yesterday
+from logkeep.operators.days import SOURCE_DAY, with_day
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, rule_days, yesterday
+from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, with_rule_days
 from logkeep.operators.rules import RuleBook
-from logkeep.operators.segments import closed_segments, ingest_lag, rollover_segments
+from logkeep.operators.segments import ingest_lag, rollover_segments
 from logkeep.operators.settings import Settings
 from logkeep.operators.stalls import pauses, stalled_sources
-from logkeep.plans.archive import Site, archive_segments
+from logkeep.plans.archive import Site, archive_closed, archive_segments
 from logkeep.plans.history import backfill, load_days
 from logkeep.plans.purge import PURGE_COUNTS, apply_purge
 from logkeep.session import materialize
@@ -40,7 +40,7 @@ def plan_cycles(triggers: DataFrame, settings: Settings) -> DataFrame:
     Both are null for a source whose depth is not positive: its segments are archived and nothing more.
     """
     cycles = settings.attach(retention_cutoffs(triggers, settings), "offset_s")
-    day = F.when(F.col("cutoff").isNotNull(), load_day("run_time", F.col("offset_s")))
+    day = F.when(F.isnotnull("cutoff"), load_day("run_time", "offset_s"))
     return materialize(cycles.withColumn("load_day", day).drop("offset_s"))
 
 
@@ -52,9 +52,9 @@ def load_and_purge(store: Store, cycles: DataFrame, rules: RuleBook) -> tuple[Da
     active = cycles.dropna(subset="cutoff")
     days = active.selectExpr("source", "load_day AS event_day").distinct()
     added = load_days(store.event_log, store.change_history, days)
-    cutoffs = active.groupBy("source").agg(F.max("cutoff").alias("cutoff"))
-    yesterdays = active.select("source", F.date_sub(utc_day("run_time"), 1).alias("event_day"))
-    return added, apply_purge(store, Purge(cutoffs, rules, yesterdays))
+    yesterdays = F.collect_set(F.date_sub(utc_day("run_time"), 1))
+    orders = active.groupBy("source").agg(F.max("cutoff").alias("cutoff"), yesterdays.alias("rule_days"))
+    return added, apply_purge(store, Purge(orders, rules))
 
 
 def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
@@ -74,8 +74,7 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     store.borders.replace(known.select("source", "finished", "pending"), shuffle=False)
 
     due = known.dropna(subset="pending").select("source", "border")
-    catalog = site.catalog()
-    bundles = archive_segments(site, closed_segments(catalog, due), catalog)
+    bundles = archive_closed(site, due)
     cycles = plan_cycles(due.withColumn("run_time", instant(as_of)), policy.settings)
     added, purged = load_and_purge(store, cycles, policy.rules)
 
@@ -111,7 +110,7 @@ def catch_up(store: Store, policy: Policy, as_of: datetime) -> DataFrame:
     cutoffs = Lookup(retention_cutoffs(ingest_border(log.read()), policy.settings).dropna(subset="cutoff"))
     added = backfill(cutoffs.join(log.read(), "semi"), store.change_history, as_of)
     past = [day for day in map(date.fromisoformat, log.partition_values("by_day")) if day <= yesterday(as_of)]
-    purged = apply_purge(store, Purge(cutoffs.table, policy.rules, rule_days(cutoffs.table, past)))
+    purged = apply_purge(store, Purge(with_rule_days(cutoffs.table, past), policy.rules))
     return _sums(SOURCE_DAY, _as_counts(added), purged)
 
 

@@ -5,9 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkeep.functions.times import yesterday
 from logkeep.models import anomalies
 from logkeep.operators import activity, audit, identities, sketches
-from logkeep.operators.retention import yesterday
 from logkeep.plans.history import update_last_changes
 from logkeep.queries.dataset import AS_OF, Dataset
 

@@ -21,22 +21,30 @@ from logkeep.sources.store import Store
 # The run time that queries assume unless they are given one. No job reads the wall clock.
 AS_OF = datetime(2024, 1, 16, 3, tzinfo=UTC)
 # Into how many parts a recorded table is cut when it is replayed as a stream.
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 class Dataset:
-    """The tables ``<folder>/<name>.parquet``, each read when it is first needed."""
+    """The tables ``<folder>/<name>.parquet``, each read when it is first needed.
+
+    If the folder is the root of a ``Store``, its log, history and probes are used.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._store = Store(spark, folder)
 
     @cached_property
     def event_log(self) -> DataFrame:
+        if self._store.event_log.exists():
+            return self._store.event_log.read()
         return event_log_scan(self.spark, f"{self.folder}/event_log.parquet")
 
     @cached_property
     def change_history(self) -> DataFrame:
+        if self._store.change_history.exists():
+            return self._store.change_history.read()
         return self._read("change_history", schemas.CHANGE_HISTORY)
 
     @cached_property
@@ -53,6 +61,8 @@ class Dataset:
 
     @cached_property
     def probes(self) -> DataFrame:
+        if self._store.probes.exists():
+            return self._store.probes.read()
         return self._read("probes", schemas.PROBES)
 
     @cached_property

@@ -4,10 +4,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkeep.functions.times import yesterday
 from logkeep.models import volume as forecast
 from logkeep.operators import quality, sketches, volume
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.retention import yesterday
 from logkeep.plans.ingest import EVENT_ID, load_exports, merge_exports
 from logkeep.plans.purge import deduplicate
 from logkeep.queries.dataset import AS_OF, DELIVERIES, Dataset

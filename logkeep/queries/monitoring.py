@@ -57,7 +57,7 @@ def border_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stall_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Label every answered probe: fresh, waiting, restart, stalled, escalate or recovered."""
     data = Dataset(spark, folder)
-    return stalls.stall_labels(data.probes, _pauses(data), data.settings)
+    return stalls.stall_labels(data.probes, materialize(_pauses(data)))
 
 
 def stall_incidents(spark: SparkSession, folder: str) -> DataFrame:

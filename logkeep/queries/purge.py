@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkeep.functions.times import yesterday
 from logkeep.operators import retention, rule_analysis, settings
-from logkeep.operators.retention import Purge
+from logkeep.operators.retention import Purge, rules_only, with_rule_days
 from logkeep.plans.purge import apply_purge
 from logkeep.queries.dataset import AS_OF, DELIVERIES, Dataset
 from logkeep.streaming.events import filter_noise
@@ -15,13 +16,13 @@ from logkeep.streaming.runner import replay
 def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the rows of segments older than their source's depth; return the log that is left."""
     data = Dataset(spark, folder)
-    return _purged_log(data, Purge(cutoffs=_cutoffs(data)))
+    return _purged_log(data, Purge(_cutoffs(data)))
 
 
 def rule_purge(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Delete yesterday's rows that match a rule of their source; return the log that is left."""
     data = Dataset(spark, folder)
-    return _purged_log(data, Purge(rules=data.rules, rule_days=_yesterday(data, as_of)))
+    return _purged_log(data, rules_only(data.rules, [yesterday(as_of)]))
 
 
 def rule_filter_stream(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -50,7 +51,7 @@ def retention_depth_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def purge_loss_check(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The changes that purging now would lose for good, because the history lacks them."""
     data = Dataset(spark, folder)
-    purge = Purge(_cutoffs(data), data.rules, _yesterday(data, as_of))
+    purge = Purge(with_rule_days(_cutoffs(data), [yesterday(as_of)]), data.rules)
     return retention.purge_loss_check(data.event_log, data.change_history, purge)
 
 
@@ -89,10 +90,6 @@ def _cutoffs(data: Dataset) -> DataFrame:
     return retention.retention_cutoffs(retention.ingest_border(data.event_log), data.settings)
 
 
-def _yesterday(data: Dataset, as_of: datetime) -> DataFrame:
-    return retention.rule_days(data.rules.usable(), [retention.yesterday(as_of)])
-
-
 def _purged_log(data: Dataset, purge: Purge) -> DataFrame:
     store = data.new_store("event_log")
     apply_purge(store, purge)

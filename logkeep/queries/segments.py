@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkeep.operators import backups, segments
 from logkeep.operators.retention import ingest_border
-from logkeep.plans.archive import Site, archive_segments, restore
+from logkeep.plans.archive import archive_closed, restore
 from logkeep.queries.dataset import Dataset
 from logkeep.session import scratch_folder
 from logkeep.sources.backup import with_contents
@@ -16,7 +16,7 @@ def segment_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle every closed segment into a ZIP and remove the originals; return the members as read back."""
     data = Dataset(spark, folder)
     site = data.new_site()
-    _archive_closed(data, site)
+    archive_closed(site, ingest_border(data.event_log))
     return with_contents(site.backup.archives(), site.backup).selectExpr("source", "archive_name", "inline(contents)")
 
 
@@ -26,7 +26,8 @@ def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
     site = data.new_site()
     write_files(data.backup_archives, site.backup.root, ["archive_name"])
     outcome = "IF(status = 'failed', status, outcome) AS outcome"
-    return _archive_closed(data, site).selectExpr("source", "file_name", "archive_name", outcome)
+    bundles = archive_closed(site, ingest_border(data.event_log))
+    return bundles.selectExpr("source", "file_name", "archive_name", outcome)
 
 
 def backup_restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +93,3 @@ def rollover_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segments that rolling over every source that is behind would archive."""
     selected = segments.rollover_segments(Dataset(spark, folder).catalog, ingest_lag(spark, folder))
     return selected.select("source", "file_name", "segment_time", "unconfirmed")
-
-
-def _archive_closed(data: Dataset, site: Site) -> DataFrame:
-    catalog = site.catalog()
-    return archive_segments(site, segments.closed_segments(catalog, ingest_border(data.event_log)), catalog)

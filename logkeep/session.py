@@ -1,11 +1,13 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,6 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize ``rows`` and return with them one aggregate, as a JSON value, computed in the same pass."""
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, aggregate.alias("value"))
+    stored = materialize(observed)
+    # An Observation object would wait for a listener event, which a busy cluster may drop.
+    metrics = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, json.loads(metrics.json())["value"]
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")

@@ -90,7 +90,7 @@ def with_contents(archives: DataFrame, backup: Backup | None = None) -> DataFram
 
 
 def unpack(archives: DataFrame, target: LogFolders, backup: Backup | None = None) -> None:
-    """Write the ``members`` of each archive into the folder of its source."""
+    """Write the ``members`` of each archive into the folder of its source. Files that exist are left alone."""
     with target.root.drafts() as drafts:
         extract = partial(_extract, drafts, backup and backup.root)
         for_each_file(archives.select("source", "members", *_locators(backup)), extract)
@@ -124,6 +124,8 @@ def _inspect(root: SharedFolder | None, **locator) -> dict:
 def _extract(drafts: Drafts, root: SharedFolder | None, source: str, members: list[str], **locator) -> None:
     with _open(root, **locator) as file, ZipFile(file) as archive:
         for name in members:
+            if drafts.folder.size(source, name) is not None:
+                continue
             with archive.open(name) as member, drafts.publish(source, name) as restored:
                 shutil.copyfileobj(member, restored, CHUNK_BYTES)
 

@@ -1,6 +1,7 @@
 """Plain Parquet inputs, read with declared schemas as tables or as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from logkeep.schemas import EVENT_LOG, widened
@@ -23,10 +24,27 @@ def read_stream(
 
 def event_log_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read an event log: the declared columns and any others, since rules may name them and rewrites keep them."""
-    schema = widened(EVENT_LOG, spark.read.option("mergeSchema", True).parquet(path).schema)
-    return blank_nulls(read_table(spark, path, schema))
+    return blank_nulls(read_table(spark, path, _log_schema(spark.read, path)))
+
+
+def event_log_stream(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of log files, with the declared columns and any others that its files have so far."""
+    try:
+        schema = _log_schema(spark.read.option("recursiveFileLookup", True), folder)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = EVENT_LOG
+    return read_stream(spark, folder, schema, bytes_per_batch)
 
 
 def blank_nulls(log: DataFrame) -> DataFrame:
-    """Exporters write a missing text as null or as ``''``; every operator on the log expects ``''``."""
-    return log.fillna("")
+    """Exporters write a missing text as null or as ``''``; every operator on the log expects ``''``.
+
+    Filters on a filled column no longer reach the scan, so ``source``, which is never null, is left alone.
+    """
+    return log.fillna("", [f"`{name}`" for name, kind in log.dtypes if kind == "string" and name != "source"])
+
+
+def _log_schema(reader: DataFrameReader, path: str) -> StructType:
+    return widened(EVENT_LOG, reader.parquet(path, mergeSchema=True).schema)

@@ -57,6 +57,7 @@ class Table:
         self.spark = spark
         self.layout = layout
         self._root = Folder(spark, path)
+        self.path = self._root.uri
         latest = self._root.last("commits/*.json")
         commit = json.loads(self._root.read_text(latest)) if latest else {}
         self.version: int = commit.get("version", 0)
@@ -179,7 +180,7 @@ class Table:
         try:
             self._root.create_text(f"commits/{version:012d}.json", json.dumps(commit))
         except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._root.uri} was changed by another job; run again.") from error
+            raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.") from error
         self.version, self.schema, self._folders, self._batches = version, schema, folders, batches
 
     def _leaves(self, pattern: str) -> list[str]:
@@ -187,7 +188,7 @@ class Table:
         return [name.removeprefix("data/") for name in self._root.glob("/".join(["data", pattern, *levels]))]
 
     def _uri(self, folder: str) -> str:
-        return f"{self._root.uri}/data/{folder}"
+        return f"{self.path}/data/{folder}"
 
 
 def folders_holding(rows: DataFrame) -> list[str]:

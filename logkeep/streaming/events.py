@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logkeep.functions.events import is_audit_event
 from logkeep.functions.names import name_time
 from logkeep.functions.times import utc_day
-from logkeep.operators.history import SOURCE_DAY, days_in, with_day
+from logkeep.operators.days import SOURCE_DAY, materialize_with_days, with_day
 from logkeep.operators.rules import RuleBook
 from logkeep.operators.volume import hourly_volume
 from logkeep.session import materialize
@@ -44,8 +44,8 @@ def count_hourly(events: DataFrame, run: StreamRun, store: Store) -> StreamingQu
     table = store.hourly_volume
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        counts = materialize(hourly_volume(rows))
-        folders = table.folders(by_day=days_in(counts.withColumn("event_day", utc_day("hour_start"))))
+        counts, days = materialize_with_days(hourly_volume(rows), utc_day("hour_start"))
+        folders = table.folders(by_day=days)
         table.replace(_added_up(table.read(folders), counts, ["source", "hour_start"]), folders, batch)
 
     return run.start(blank_nulls(events), add)
@@ -59,12 +59,13 @@ def filter_noise(events: DataFrame, run: StreamRun, store: Store, rules: RuleBoo
     store.unusable_rules.replace(rules.unusable(), shuffle=False)
 
     def sift(rows: DataFrame, batch: Batch) -> None:
-        judged = rules.match(rows, where=~is_audit_event()).withColumn("matches", F.size("matches"))
-        store.event_log.append(judged.where("matches = 0").drop("matches"), batch)
+        judged = rules.match(rows, where=~is_audit_event(), name="_matches")
+        store.event_log.append(judged.where("size(_matches) = 0").drop("_matches"), batch)
         counts = (
             with_day(judged)
+            .selectExpr(*SOURCE_DAY, "size(_matches) = 0 AS kept")
             .groupBy(*SOURCE_DAY)
-            .agg(F.expr("count_if(matches = 0) AS rows_kept"), F.expr("count_if(matches > 0) AS rows_filtered"))
+            .agg(F.expr("count_if(kept) AS rows_kept"), F.expr("count_if(NOT kept) AS rows_filtered"))
         )
         store.filter_counts.replace(_added_up(store.filter_counts.read(), counts, SOURCE_DAY), batch=batch)
 

@@ -1,26 +1,22 @@
 """A change history that is kept current as events arrive, in any order."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logkeep.functions.events import is_change, is_login
-from logkeep.functions.times import month_no
+from logkeep.functions.times import month_no, months_of, utc_day, with_neighbours
+from logkeep.operators.days import materialize_with_days, with_day
 from logkeep.operators.history import (
     CHANGE_COLUMNS,
     USER_DAY,
     auth_events,
     change_events,
-    days_in,
     distinct_identities,
     identity_enrich,
-    with_day,
 )
 from logkeep.operators.lookup import Lookup
 from logkeep.schemas import DATE, STRING, schema
-from logkeep.session import materialize
 from logkeep.sources.parquet import blank_nulls
 from logkeep.sources.store import Store
 from logkeep.sources.table import Batch, Layout
@@ -45,12 +41,11 @@ def follow_changes(events: DataFrame, run: StreamRun, store: Store) -> Streaming
     def update(rows: DataFrame, batch: Batch) -> None:
         if history.has(batch):
             return
-        rows = materialize(rows)
-        days = _with_days_after(days_in(with_day(rows)))
-        months = {day.year * 100 + day.month for day in days}
+        rows, event_days = materialize_with_days(rows, utc_day())
+        days = with_neighbours(event_days, after=1)
 
         def known_identities() -> DataFrame:
-            return identities.read(identities.folders(by_month=months)).where(F.col("event_day").isin(days))
+            return identities.read(identities.folders(by_month=months_of(days))).where(F.col("event_day").isin(days))
 
         new_identities = identities.append(distinct_identities(auth_events(rows)).subtract(known_identities()), batch)
         waiting = history.folders(by_day=days, is_waiting=[True])
@@ -65,9 +60,5 @@ def follow_changes(events: DataFrame, run: StreamRun, store: Store) -> Streaming
     return run.start(relevant, update)
 
 
-def _with_days_after(days: list[date]) -> list[date]:
-    return sorted({*days, *(day + timedelta(1) for day in days if day < date.max)})
-
-
 def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(stored, rows.columns, "anti")
