@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,8 @@ OPTIONS = {
     "log-folders": {"help": "folder that holds one log folder per source"},
     "backup": {"help": "folder of the archives"},
     "as-of": {"help": "run time in ISO format; UTC unless it names a zone", "type": datetime.fromisoformat},
+    "days": {"help": "only these days", "type": date.fromisoformat, "nargs": "+", "required": False},
+    "months": {"help": "only these months, as yyyyMM", "type": int, "nargs": "+", "required": False},
     "source": {"help": "name of the source"},
     "name": {"help": "name of the query", "choices": all_queries(), "metavar": "NAME"},
     "tables": {"help": "folder of <table>.parquet inputs, which may also be the root of a store"},
@@ -165,16 +167,17 @@ def merge_exports(job: Context) -> DataFrame:
     return ingest.merge_exports(job.table(schemas.EXPORT_LINES), job.store)
 
 
-@command("store")
+@command("store", "days")
 def deduplicate(job: Context) -> None:
     """Remove the copies of events from the log."""
-    purge.deduplicate(job.store.event_log)
+    purge.deduplicate(job.store.event_log, job.args.days)
 
 
 @command("store", "settings", "as-of", "out")
 def load_history(job: Context) -> DataFrame:
     """Copy yesterday's changes into the history, once per source."""
-    return history.load_yesterday_from_table(job.store.event_log, job.store.change_history, job.settings, job.args.as_of)
+    store = job.store
+    return history.load_yesterday_from_table(store.event_log, store.change_history, job.settings, job.args.as_of)
 
 
 @command("store", "as-of", "out")
@@ -189,16 +192,16 @@ def merge_late_changes(job: Context) -> DataFrame:
     return history.merge_late_changes(job.log, job.store.change_history)
 
 
-@command("store", "out")
+@command("store", "months", "out")
 def compact_history(job: Context) -> DataFrame:
     """Rewrite the history in time order, without rows that were loaded twice."""
-    return history.compact(job.store.change_history)
+    return history.compact(job.store.change_history, job.args.months)
 
 
-@command("store")
+@command("store", "months")
 def update_last_changes(job: Context) -> None:
     """Bring the table of who last changed each object up to date."""
-    history.update_last_changes(job.store.change_history, job.store.last_changes)
+    history.update_last_changes(job.store.change_history, job.store.last_changes, job.args.months)
 
 
 @command("store", "settings", "out")

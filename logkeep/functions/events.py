@@ -1,5 +1,7 @@
 """The kinds of log events that the jobs tell apart."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def is_login() -> Column:
 def is_audit_event() -> Column:
     """Any change or login, whether or not it is complete."""
     return F.expr(f"event IN ('{CHANGE}', '{LOGIN}')")
+
+
+def of_sources(sources: Collection[str] | None) -> Column:
+    """A row of one of ``sources``, or any row for None. The stored log is sorted by source, so scans skip the rest."""
+    return F.lit(True) if sources is None else F.col("source").isin(list(sources))

@@ -21,8 +21,7 @@ _HABIT = ["source", "user_name", "trait", "value"]
 
 def learn_habits(history: DataFrame) -> DataFrame:
     """Count each user's ``changes`` per ``trait`` (hours, computer, identity, object kind) and ``value``."""
-    distinct = history.select(*CHANGE, "computer", "user_ad").distinct()
-    return _traits(distinct).groupBy(*_HABIT).agg(F.count_distinct("id", "event_time").alias("changes"))
+    return _traits(history).groupBy(*_HABIT).agg(F.count_distinct("id", "event_time").alias("changes"))
 
 
 def score_changes(rows: DataFrame, habits: DataFrame) -> DataFrame:
@@ -66,7 +65,8 @@ def _traits(rows: DataFrame) -> DataFrame:
         "identity": F.lower(F.trim("user_ad")),
         "object_kind": F.col("metadata"),
     }
-    return rows.withColumns(traits).unpivot(CHANGE, list(traits), "trait", "value")
+    distinct = rows.select(*CHANGE, "computer", "user_ad").distinct()
+    return distinct.withColumns(traits).unpivot(CHANGE, list(traits), "trait", "value")
 
 
 def _surprises(observed: DataFrame, habits: DataFrame) -> DataFrame:

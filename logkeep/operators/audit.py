@@ -78,8 +78,9 @@ def top_changed_objects(history: DataFrame, count: int = 10) -> DataFrame:
             F.max("event_time").alias("last_change"),
         )
     )
-    top = top_per_group(totals, ["source", "event_month"], [F.desc("changes"), "metadata", "data_presentation"], count)
-    return top.select("source", "event_month", "place", "metadata", "data_presentation", "changes", "users", "last_change")
+    month, name = ["source", "event_month"], ["metadata", "data_presentation"]
+    top = top_per_group(totals, month, [F.desc("changes"), *name], count)
+    return top.select(*month, "place", *name, "changes", "users", "last_change")
 
 
 def history_search(history: DataFrame, terms: Sequence[str]) -> DataFrame:

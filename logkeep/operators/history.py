@@ -54,32 +54,32 @@ def identity_enrich(changes: DataFrame, identities: DataFrame) -> DataFrame:
 
 def load_once_guard(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Drop the rows of every source and day for which the history already has a row."""
-    return Lookup(day_presence(history), SOURCE_DAY).join(with_day(rows), "anti").select(*rows.columns)
+    return _loaded_days(history).join(with_day(rows), "anti").select(*rows.columns)
 
 
 def daily_rows(log: DataFrame, history: DataFrame, settings: Settings, as_of: datetime) -> DataFrame:
     """What the nightly load adds: each source's changes of yesterday, unless that day is already loaded."""
-    days = settings.load_days(as_of)
-    changes = load_once_guard(day_window(change_events(log), settings, as_of), history.where(on_days(days)))
-    return _attributed(changes, log.where(on_days(with_neighbours(days, before=1))))
+    changes = day_window(change_events(log), settings, as_of)
+    logins = day_window(auth_events(log), settings, as_of, days=2)
+    return _history_rows(changes, logins, _loaded_days(history.where(on_days(settings.load_days(as_of)))), "anti")
 
 
 def rows_for_days(log: DataFrame, history: DataFrame, source_days: DataFrame) -> DataFrame:
     """What loading the given (``source``, ``event_day``) pairs adds, skipping those already loaded."""
     due = Lookup(source_days.join(day_presence(history), SOURCE_DAY, "anti"), SOURCE_DAY)
-    return _attributed(due.join(with_day(change_events(log)), "semi"), log)
+    return _history_rows(change_events(log), auth_events(log), due, "semi")
 
 
 def missed_rows(log: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """What loading every past day adds for which a source has no history at all."""
-    changes = change_events(log).where(until_day(yesterday(as_of)))
-    return _attributed(load_once_guard(changes, history), log)
+    past = log.where(until_day(yesterday(as_of)))
+    return _history_rows(change_events(past), auth_events(past), _loaded_days(history), "anti")
 
 
 def late_rows(log: DataFrame, history: DataFrame) -> DataFrame:
     """What completing the loaded days adds: their changes that the history lacks, each once."""
-    on_loaded_days = Lookup(day_presence(history), SOURCE_DAY).join(with_day(change_events(log)), "semi")
-    return _attributed(not_in_history(on_loaded_days.select(*CHANGE_COLUMNS), history), log)
+    on_loaded_days = _loaded_days(history).join(with_day(change_events(log)), "semi").select(*CHANGE_COLUMNS)
+    return identity_enrich(not_in_history(on_loaded_days, history), distinct_identities(auth_events(log)))
 
 
 def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -119,5 +119,10 @@ def history_reconciliation(log: DataFrame, history: DataFrame, as_of: datetime)
     return logged_days.table.join(counts, SOURCE_DAY, "left").fillna(0).withColumn("verdict", verdict)
 
 
-def _attributed(changes: DataFrame, log: DataFrame) -> DataFrame:
-    return identity_enrich(changes, distinct_identities(auth_events(log)))
+def _loaded_days(history: DataFrame) -> Lookup:
+    return Lookup(day_presence(history), SOURCE_DAY)
+
+
+def _history_rows(changes: DataFrame, logins: DataFrame, days: Lookup, how: str) -> DataFrame:
+    """Narrow changes and identities alike to the source days that are (``semi``) or are not (``anti``) in ``days``."""
+    return identity_enrich(days.join(with_day(changes), how), days.join(distinct_identities(logins), how))

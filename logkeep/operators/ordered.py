@@ -21,8 +21,9 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 def with_even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int = SLICE_ROWS) -> DataFrame:
     """Sort rows and cut them into slices of at most ``size``, where no span of time or of ids can bound them."""
+    sliced = rows.orderBy(*keys, *order).withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {size}"))
     # Materializing pins the sampled ranges of the sort, so that every reader sees the same slices.
-    return materialize(rows.orderBy(*keys, *order).withColumn(SLICE, F.expr(f"monotonically_increasing_id() DIV {size}")))
+    return materialize(sliced)
 
 
 def preceding(

@@ -11,7 +11,7 @@ from logkeep.functions.events import is_change
 from logkeep.functions.names import name_time, retention_cutoff
 from logkeep.functions.times import is_midnight, utc_day
 from logkeep.operators.days import days_in
-from logkeep.operators.history import EVENT_KEY, with_history_flag
+from logkeep.operators.history import EVENT_KEY, not_in_history
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.rules import RuleBook
 from logkeep.operators.settings import Settings
@@ -86,8 +86,7 @@ def rules_only(rules: RuleBook, days: Sequence[date]) -> Purge:
 def purge_loss_check(log: DataFrame, history: DataFrame, purge: Purge) -> DataFrame:
     """The changes that ``purge`` would delete although the history lacks them, with the ``cause``."""
     doomed = purge.mark(log.where(is_change())).select(*EVENT_KEY, "file_name", F.col(CAUSE).alias("cause"))
-    flagged = with_history_flag(doomed.dropna(subset="cause").distinct(), history)
-    return flagged.where("NOT in_history").drop("in_history")
+    return not_in_history(doomed.dropna(subset="cause"), history)
 
 
 def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_DEPTHS) -> DataFrame:

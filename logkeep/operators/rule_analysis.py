@@ -78,19 +78,33 @@ def purge_rule_cover(log: DataFrame, rules: RuleBook) -> DataFrame:
         remaining = best.join(uncovered, "inner").where("NOT array_contains(matches, condition)")
         uncovered = remaining.select(*uncovered.columns)
     covered = F.sum("new_rows").over(Window.partitionBy("source").orderBy("pick_no"))
-    return reduce(DataFrame.union, picks).select("source", "pick_no", "rule_id", "new_rows", covered.alias("covered_rows"))
+    picked = reduce(DataFrame.union, picks)
+    return picked.select("source", "pick_no", "rule_id", "new_rows", covered.alias("covered_rows"))
 
 
 def sample_log(log: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
-    """Take about one row in ``one_in``, by a hash of its content, so that row order plays no part."""
-    return log.where(F.pmod(F.xxhash64(*log.columns), F.lit(one_in)) == 0)
+    """Take each row with a chance of one in ``one_in``, by a hash of its content, so that row order plays no part.
+
+    Returns distinct rows with the number of their ``sampled_copies``. Two copies go together. Of a larger
+    group the due share is taken, because taking all or none of it could sway an estimate at will.
+    """
+    hashed = log.withColumn("_hash", F.xxhash64(*log.columns))
+    large_groups = Lookup(hashed.groupBy("_hash").agg(F.count("*").alias("_size")).where("_size > 2"), ["_hash"])
+    draw = f"pmod(_hash, {one_in})"
+    return (
+        large_groups.join(hashed)
+        .where(f"{draw} = 0 OR _size IS NOT NULL")
+        .groupBy(*hashed.columns, "_size")
+        .agg(F.expr(f"coalesce((_size + {draw}) DIV {one_in}, count(*)) AS sampled_copies"))
+        .where("sampled_copies > 0")
+        .drop("_hash", "_size")
+    )
 
 
 def purge_impact_estimate(sample: DataFrame, rules: RuleBook, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Estimate from a ``sample_log`` how many rows of the whole log each usable rule matches."""
-    hits = _hits(sample, rules).groupBy(*CONDITION).count()
-    estimate = F.zeroifnull("count") * one_in
-    return Lookup(hits, CONDITION).join(rules.usable()).select("rule_id", "source", estimate.alias("estimated_rows"))
+    estimates = _hits(sample, rules).groupBy(*CONDITION).agg((F.sum("sampled_copies") * one_in).alias("estimated_rows"))
+    return Lookup(estimates, CONDITION).join(rules.usable()).select("rule_id", "source", "estimated_rows").fillna(0)
 
 
 def _hits(log: DataFrame, rules: RuleBook) -> DataFrame:
@@ -99,8 +113,7 @@ def _hits(log: DataFrame, rules: RuleBook) -> DataFrame:
 
 
 def _best_rules(uncovered: DataFrame, first_rules: DataFrame) -> DataFrame:
-    gains = (
-        uncovered.withColumn("condition", F.explode("matches")).groupBy(*CONDITION).agg(F.sum("count").alias("new_rows"))
-    )
+    hits = uncovered.withColumn("condition", F.explode("matches"))
+    gains = hits.groupBy(*CONDITION).agg(F.sum("count").alias("new_rows"))
     candidates = gains.join(first_rules, CONDITION)
     return top_per_group(candidates, ["source"], [F.desc("new_rows"), "rule_id"], 1).drop("place")

@@ -68,7 +68,10 @@ def heavy_writers(log: DataFrame, share: float = 0.0015) -> DataFrame:
     sketches = accounts.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(account, {TRACKED_ACCOUNTS})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch", "sum(rows) AS total_rows")
+    # Grouped by a constant, an empty log gives no row; merging no sketches at all would be an error.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS}) AS sketch"), F.sum("rows").alias("total_rows")
+    )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ACCOUNTS}))", "total_rows")
         .where(F.col("count") >= share * F.col("total_rows"))

@@ -55,7 +55,8 @@ def removable_files(site: Site) -> DataFrame:
     """The files (``source``, ``file_name``) that are archived and still on disk with the size they had then."""
     catalog = site.catalog()
     archived = site.store.bundles.read().where("status = 'archived'")
-    bundles = archive_manifest(valid_segments(catalog), catalog).join(archived, [*FILE, "members", "freed_bytes"], "semi")
+    on_disk = archive_manifest(valid_segments(catalog), catalog)
+    bundles = on_disk.join(archived, [*FILE, "members", "freed_bytes"], "semi")
     return _originals(bundles).select("source", F.explode("file_names").alias("file_name"))
 
 

@@ -25,6 +25,9 @@ from logkeep.plans.purge import PURGE_COUNTS, apply_purge
 from logkeep.session import materialize
 from logkeep.sources.store import Store
 
+# Up to this many sources are named in the scans of the log, which can then skip the rows of all others.
+FEW_SOURCES = 100
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -44,17 +47,20 @@ def plan_cycles(triggers: DataFrame, settings: Settings) -> DataFrame:
     return materialize(cycles.withColumn("load_day", day).drop("offset_s"))
 
 
-def load_and_purge(store: Store, cycles: DataFrame, rules: RuleBook) -> tuple[DataFrame, DataFrame]:
+def load_and_purge(
+    store: Store, cycles: DataFrame, rules: RuleBook, count_all_sources: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Do the table work of planned cycles; return the history rows added and the counts of ``apply_purge``.
 
     Several cycles of one source are done together: all their days are loaded before anything is deleted.
     """
     active = cycles.dropna(subset="cutoff")
+    sources = None if count_all_sources else _sources_if_few(active)
     days = active.selectExpr("source", "load_day AS event_day").distinct()
-    added = load_days(store.event_log, store.change_history, days)
+    added = load_days(store.event_log, store.change_history, days, sources)
     yesterdays = F.collect_set(F.date_sub(utc_day("run_time"), 1))
     orders = active.groupBy("source").agg(F.max("cutoff").alias("cutoff"), yesterdays.alias("rule_days"))
-    return added, apply_purge(store, Purge(orders, rules))
+    return added, apply_purge(store, Purge(orders, rules), sources)
 
 
 def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
@@ -76,10 +82,15 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     due = known.dropna(subset="pending").select("source", "border")
     bundles = archive_closed(site, due)
     cycles = plan_cycles(due.withColumn("run_time", instant(as_of)), policy.settings)
-    added, purged = load_and_purge(store, cycles, policy.rules)
+    added, purged = load_and_purge(store, cycles, policy.rules, count_all_sources=True)
 
-    statuses = [(F.col("status") == status).cast("bigint").alias(status) for status in ("archived", "blocked", "failed")]
-    counts = _sums(["source"], bundles.select("source", *statuses), _as_counts(added), purged)
+    tallies = bundles.selectExpr(
+        "source",
+        "int(status = 'archived' AND outcome <> 'kept') AS archived",
+        "int(status = 'blocked') AS blocked",
+        "int(status = 'failed') AS failed",
+    )
+    counts = _sums(["source"], tallies, _as_counts(added), purged)
     report = materialize(known.join(counts, "source", "left").fillna(0))
     finished = F.coalesce(F.when(F.col("failed") == 0, F.col("pending")), "finished")
     store.borders.replace(report.select("source", finished.alias("finished")), shuffle=False)
@@ -114,6 +125,11 @@ def catch_up(store: Store, policy: Policy, as_of: datetime) -> DataFrame:
     return _sums(SOURCE_DAY, _as_counts(added), purged)
 
 
+def _sources_if_few(cycles: DataFrame) -> list[str] | None:
+    sources = [source for (source,) in cycles.select("source").distinct().take(FEW_SOURCES + 1)]
+    return sources if len(sources) <= FEW_SOURCES else None
+
+
 def _as_counts(added: DataFrame) -> DataFrame:
     return with_day(added).select(*SOURCE_DAY, F.lit(1).alias("history_added"))
 

@@ -1,7 +1,7 @@
 """A folder of input tables, and private copies of them for jobs to work on."""
 
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from logkeep.operators.segments import segment_catalog
 from logkeep.operators.settings import Settings
 from logkeep.plans.archive import Site
 from logkeep.plans.maintenance import Policy
-from logkeep.session import scratch_folder
+from logkeep.session import scratch_folder, side_by_side
 from logkeep.sources.backup import Backup
 from logkeep.sources.folders import WorkingCopy
 from logkeep.sources.parquet import event_log_scan, read_table
@@ -90,14 +90,13 @@ class Dataset:
     def new_store(self, *copied_tables: str) -> Store:
         """Make a store that holds a copy of the named tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store"))
-        for name in copied_tables:
-            getattr(store, name).append(getattr(self, name))
+        side_by_side(self.spark, *[partial(getattr(store, name).append, getattr(self, name)) for name in copied_tables])
         return store
 
     def new_site(self, *copied_tables: str) -> Site:
         """Make a store, log folders that hold ``segment_files``, and an empty backup folder."""
-        backup = Backup(self.spark, scratch_folder(self.spark, "backup"))
-        return Site(self.new_store(*copied_tables), WorkingCopy(self.segment_files), backup)
+        copies = partial(self.new_store, *copied_tables), partial(WorkingCopy, self.segment_files)
+        return Site(*side_by_side(self.spark, *copies), Backup(self.spark, scratch_folder(self.spark, "backup")))
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)

@@ -40,9 +40,8 @@ def export_ingest_stream(spark: SparkSession, folder: str, deliveries: int = DEL
     """Append the exporter lines to the log as they arrive, each event once; return the rows appended."""
     data = Dataset(spark, folder)
     store = data.new_store("event_log")
-    log, copied = store.event_log, store.event_log.version
     replay(data.export_lines, "received_at", lambda lines, run: ingest_lines(lines, run, store), deliveries)
-    return log.read(log.folders_since(copied)).to(widened(schema(line_id=LONG), EVENT_LOG))
+    return store.event_log.read().to(widened(schema(line_id=LONG), EVENT_LOG)).where("line_id IS NOT NULL")
 
 
 def event_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,8 @@ def hourly_volume_stream(spark: SparkSession, folder: str, deliveries: int = DEL
     """Count events, changes and errors per source and hour as they arrive; return the table."""
     data = Dataset(spark, folder)
     store = data.new_store()
-    replay(data.event_log, "ingested_at", lambda events, run: count_hourly(events, run, store), deliveries)
+    log = data.event_log.select("source", "event_time", "event", "data_presentation", "severity", "ingested_at")
+    replay(log, "ingested_at", lambda events, run: count_hourly(events, run, store), deliveries)
     return store.hourly_volume.read()
 
 

@@ -139,7 +139,8 @@ def source_freshness_stream(spark: SparkSession, folder: str, deliveries: int =
     """Keep each source's latest event and border current as events arrive; return the table."""
     data = Dataset(spark, folder)
     store = data.new_store()
-    replay(data.event_log, "ingested_at", lambda events, run: track_freshness(events, run, store), deliveries)
+    log = data.event_log.select("source", "event_time", "file_name", "ingested_at")
+    replay(log, "ingested_at", lambda events, run: track_freshness(events, run, store), deliveries)
     return store.source_status.read()
 
 

@@ -8,7 +8,7 @@ from logkeep.plans.archive import archive_closed, restore
 from logkeep.queries.dataset import Dataset
 from logkeep.session import scratch_folder
 from logkeep.sources.backup import with_contents
-from logkeep.sources.files import write_files
+from logkeep.sources.files import spread_if_narrow, write_files
 from logkeep.sources.folders import LogFolders, WorkingCopy
 
 
@@ -16,8 +16,9 @@ def segment_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle every closed segment into a ZIP and remove the originals; return the members as read back."""
     data = Dataset(spark, folder)
     site = data.new_site()
-    archive_closed(site, ingest_border(data.event_log))
-    return with_contents(site.backup.archives(), site.backup).selectExpr("source", "archive_name", "inline(contents)")
+    bundles = archive_closed(site, ingest_border(data.event_log))
+    written = bundles.where("status = 'archived'").select("source", "archive_name")
+    return with_contents(written, site.backup).selectExpr("source", "archive_name", "inline(contents)")
 
 
 def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +35,12 @@ def backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the sound archives into new log folders; return the files as read back."""
     data = Dataset(spark, folder)
     target = LogFolders(spark, scratch_folder(spark, "restored"))
-    return restore(data.backup_archives, target, data.new_store())
+    return restore(_archives(data), target, data.new_store())
 
 
 def backup_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Test every archive and say what is wrong with the damaged ones."""
-    return backups.backup_verify(with_contents(Dataset(spark, folder).backup_archives))
+    return backups.backup_verify(with_contents(_archives(Dataset(spark, folder))))
 
 
 def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +94,7 @@ def rollover_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segments that rolling over every source that is behind would archive."""
     selected = segments.rollover_segments(Dataset(spark, folder).catalog, ingest_lag(spark, folder))
     return selected.select("source", "file_name", "segment_time", "unconfirmed")
+
+
+def _archives(data: Dataset) -> DataFrame:
+    return spread_if_narrow(data.backup_archives, "archive_name")

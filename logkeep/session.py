@@ -5,8 +5,12 @@ import json
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -25,9 +29,9 @@ def get_spark(overrides: dict[str, str] | None = None) -> SparkSession:
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+        context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 
 
@@ -52,6 +56,24 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return stored, json.loads(metrics.json())["value"]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps as concurrent Spark jobs. All have ended before a result or an error comes back."""
+    with timestamps_with_statistics(spark), ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+@contextmanager
+def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps as integers for a while; Spark's default has no statistics for time filters to use."""
+    setting, wanted = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+    with ExitStack() as undo:
+        if (before := spark.conf.get(setting)) != wanted:
+            undo.callback(spark.conf.set, setting, before)
+            spark.conf.set(setting, wanted)
+        yield
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")

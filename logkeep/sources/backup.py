@@ -21,7 +21,16 @@ from pyspark.sql.types import ArrayType
 from logkeep.functions.names import ARCHIVE_SUFFIX, SHARED_FILE
 from logkeep.schemas import LONG, STRING, schema
 from logkeep.session import materialize
-from logkeep.sources.files import CHUNK_BYTES, Drafts, SharedFolder, for_each_file, list_files, measure, per_file, spread
+from logkeep.sources.files import (
+    CHUNK_BYTES,
+    Drafts,
+    SharedFolder,
+    for_each_file,
+    list_files,
+    measure,
+    per_file,
+    spread,
+)
 from logkeep.sources.folders import LogFolders
 
 COMPRESSION_LEVEL = 7

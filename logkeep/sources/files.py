@@ -102,6 +102,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def spread_if_narrow(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer parts than there are cores. A larger one is not worth shuffling its bytes."""
+    is_narrow = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if is_narrow else rows
+
+
 def per_file(rows: DataFrame, work: Callable[..., dict], inputs: Sequence[str], added: StructType) -> DataFrame:
     """Call ``work`` with each row's ``inputs`` and add the columns that it returns. ``content`` is dropped."""
     kept = rows.drop("content").schema

@@ -1,17 +1,17 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 A plain Parquet folder cannot be changed safely: an interrupted append leaves half a day behind, and an
-interrupted overwrite loses rows. So every write goes to new folders, and a small commit file then names
-the folders that make up the table::
+interrupted overwrite loses rows. So Spark writes to new folders every time, and a small commit file then
+names the folders that make up the table::
 
-    <table>/data/<version>-<id>/<partition>=<value>/part-*.parquet
+    <table>/data/<version>-<times merged>-<id>/<partition>=<value>/part-*.parquet
     <table>/commits/<version>.json
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -20,9 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkeep.schemas import widened
+from logkeep.session import timestamps_with_statistics
 from logkeep.sources.hadoop import Folder
 
-FOLDER = "_folder"
+PATH = "_path"
+# A stream's folders in one partition are merged when there are this many of one generation.
+MERGE_FOLDERS = 32
+# The rows of one partition are dealt out to this many writers; adaptive execution adds more by size.
+_WRITE_SALTS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -72,7 +77,7 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(self.schema, [], {})
+            self._commit(self.schema, [], [])
 
     def folders(self, **scope: Iterable) -> list[str]:
         """Return the table's folders, or those with the given partition values: ``folders(by_day=days)``."""
@@ -89,22 +94,23 @@ class Table:
         return sorted(part.removeprefix(f"{name}=") for part in parts if part.startswith(f"{name}="))
 
     def read(self, folders: Collection[str] | None = None, located: bool = False) -> DataFrame:
-        """Read the table or some of its folders. With ``located``, the column ``FOLDER`` says where a row is."""
+        """Read the table or some of its folders. With ``located``, the column ``PATH`` names each row's file."""
         folders = self._folders if folders is None else folders
         rows = self._read(folders, self.schema)
-        if not located:
-            return rows
+        return rows.withColumn(PATH, F.expr("_metadata.file_path" if folders else "''")) if located else rows
+
+    def folder_of_path(self) -> Column:
+        """The folder that a row's ``PATH`` lies in."""
         depth = len(self.layout.partition_by) + 1
-        file = F.substring_index("_metadata.file_path", "/", -depth - 1) if folders else F.lit("")
-        return rows.withColumn(FOLDER, F.substring_index(file, "/", depth))
+        return F.substring_index(F.substring_index(PATH, "/", -depth - 1), "/", depth)
 
     def progress(self, stream: str) -> int:
         """Return the number of a stream's latest committed micro-batch, or -1."""
         return self._batches.get(stream, {}).get("number", -1)
 
-    def has(self, batch: Batch | None) -> bool:
+    def has(self, batch: Batch) -> bool:
         """Tell whether a micro-batch has been committed to this table."""
-        return batch is not None and self.progress(batch.stream) >= batch.number
+        return self.progress(batch.stream) >= batch.number
 
     def written_in(self, batch: Batch) -> DataFrame:
         """Read what a stream's latest micro-batch wrote."""
@@ -125,36 +131,43 @@ class Table:
     ) -> DataFrame:
         """Put ``rows`` in the place of ``folders``, or of the whole table, and return them as stored.
 
-        ``shuffle=False`` is for rows that are already ``grouped``, as the filtered rows of this
-        table are. ``check`` sees the written rows before they take effect and stops the write by raising.
+        ``shuffle=False`` is for rows that are already ``grouped``, as the filtered rows of this table
+        are. ``check`` sees the written rows before they take effect and stops the write by raising.
         """
-        if self.has(batch):
+        if batch and self.has(batch):
             return self.written_in(batch)
-        version = self.version + 1
-        written = self._write(rows, f"{version:012d}-{uuid.uuid4().hex[:12]}", shuffle)
+        written = self._write(self.grouped(rows) if shuffle else rows)
         schema = widened(self.schema, rows.schema)
         stored = self._read(written, schema)
         if check:
             check(stored)
-        replaced = set(self._folders if folders is None else folders)
-        progress = {batch.stream: {"number": batch.number, "version": version}} if batch else {}
-        kept = [folder for folder in self._folders if folder not in replaced]
-        self._commit(schema, kept + written, self._batches | progress)
-        for folder in self._own_folders & replaced:
-            self._root.delete(f"data/{folder}")
-        self._own_folders = (self._own_folders - replaced) | set(written)
+        self._commit(schema, written, self._folders if folders is None else folders, batch)
+        if batch:
+            self._merge_small_folders(set(self._folders) - set(written))
         return stored
 
     def grouped(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each partition gets few files; a large one is still split over many tasks."""
-        partitions = list(self.layout.partition_by)
-        return self._with_partitions(rows).hint("rebalance", *partitions).drop(*partitions)
+        """Shuffle rows so that a small partition gets few files and a large one is split over many tasks."""
+        if not self.layout.partition_by:
+            return rows.hint("rebalance")
+        keys = [*self.layout.partition_by, "_salt"]
+        salted = self._with_partitions(rows).withColumn("_salt", F.expr(f"spark_partition_id() % {_WRITE_SALTS}"))
+        return salted.hint("rebalance", *keys).drop(*keys)
 
     def leftovers(self) -> list[str]:
         """Return the paths of folders that later writes replaced or that a stopped write left behind."""
         unused = set(self._leaves("*")) - set(self._folders)
         return [self._uri(folder) for folder in sorted(unused) if _version_of(folder) <= self.version]
 
+    def _merge_small_folders(self, folders: Iterable[str]) -> None:
+        alike = defaultdict(list)
+        for folder in folders:
+            name, _, partition = folder.partition("/")
+            alike[partition, int(name.split("-")[1])].append(folder)
+        for (_, times_merged), group in alike.items():
+            if len(group) >= MERGE_FOLDERS:
+                self._commit(self.schema, self._write(self.read(group).hint("rebalance"), times_merged + 1), group)
+
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select().to(schema).limit(0)
@@ -165,17 +178,23 @@ class Table:
             raise ValueError(f"These column names are reserved for partitions: {sorted(taken)}")
         return rows.withColumns({column: derive() for column, derive in self.layout.partition_by.items()})
 
-    def _write(self, rows: DataFrame, name: str, shuffle: bool) -> list[str]:
+    def _write(self, rows: DataFrame, times_merged: int = 0) -> list[str]:
+        name = f"{self.version + 1:012d}-{times_merged}-{uuid.uuid4().hex[:12]}"
         partitions = list(self.layout.partition_by)
-        rows = self._with_partitions(self.grouped(rows) if shuffle else rows)
         if order := [*partitions, *self.layout.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        with _timestamps_with_statistics(rows.sparkSession):
+            rows = self._with_partitions(rows).sortWithinPartitions(*order)
+        with timestamps_with_statistics(rows.sparkSession):
             rows.write.parquet(self._uri(name), partitionBy=partitions, compression="zstd")
-        return self._leaves(name)
+        if not (folders := self._leaves(name)):
+            self._root.delete(f"data/{name}")
+        return folders
 
-    def _commit(self, schema: StructType, folders: list[str], batches: dict[str, dict]) -> None:
+    def _commit(
+        self, schema: StructType, added: Collection[str], replaced: Collection[str], batch: Batch | None = None
+    ) -> None:
         version = self.version + 1
+        folders = sorted(set(self._folders).difference(replaced).union(added))
+        batches = self._batches | ({batch.stream: {"number": batch.number, "version": version}} if batch else {})
         commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "batches": batches}
         try:
             self._root.create_text(f"commits/{version:012d}.json", json.dumps(commit))
@@ -183,6 +202,11 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.") from error
         self.version, self.schema, self._folders, self._batches = version, schema, folders, batches
 
+        self._own_folders.update(added)
+        for folder in self._own_folders.intersection(replaced):
+            self._root.delete(f"data/{folder}")
+            self._own_folders.remove(folder)
+
     def _leaves(self, pattern: str) -> list[str]:
         levels = [f"{column}=*" for column in self.layout.partition_by]
         return [name.removeprefix("data/") for name in self._root.glob("/".join(["data", pattern, *levels]))]
@@ -191,22 +215,10 @@ class Table:
         return f"{self.path}/data/{folder}"
 
 
-def folders_holding(rows: DataFrame) -> list[str]:
-    """Return the folders that some rows of ``Table.read(located=True)`` came from."""
-    return [row[FOLDER] for row in rows.select(FOLDER).distinct().collect()]
+def partition_of_path(name: str) -> Column:
+    """The value, as text, of a partition column for a row's ``PATH``."""
+    return F.regexp_extract(PATH, f".*/{name}=([^/]*)/", 1)
 
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-@contextmanager
-def _timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps as integers; Spark's default encoding has no statistics for time filters to use."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -60,14 +60,12 @@ def filter_noise(events: DataFrame, run: StreamRun, store: Store, rules: RuleBoo
 
     def sift(rows: DataFrame, batch: Batch) -> None:
         judged = rules.match(rows, where=~is_audit_event(), name="_matches")
-        store.event_log.append(judged.where("size(_matches) = 0").drop("_matches"), batch)
-        counts = (
-            with_day(judged)
-            .selectExpr(*SOURCE_DAY, "size(_matches) = 0 AS kept")
-            .groupBy(*SOURCE_DAY)
-            .agg(F.expr("count_if(kept) AS rows_kept"), F.expr("count_if(NOT kept) AS rows_filtered"))
-        )
-        store.filter_counts.replace(_added_up(store.filter_counts.read(), counts, SOURCE_DAY), batch=batch)
+        kept = store.event_log.append(judged.where("size(_matches) = 0").drop("_matches"), batch)
+        # Counting what came and what was stored spares a second pass of the rules.
+        came = with_day(rows).selectExpr(*SOURCE_DAY, "0 AS rows_kept", "1 AS rows_filtered")
+        stayed = with_day(kept).selectExpr(*SOURCE_DAY, "1 AS rows_kept", "-1 AS rows_filtered")
+        tally = _added_up(store.filter_counts.read(), came.union(stayed), SOURCE_DAY)
+        store.filter_counts.replace(tally, batch=batch, shuffle=False)
 
     return run.start(blank_nulls(events), sift)
 

@@ -186,7 +186,7 @@ def _probes(rng):
                 latest = rng.choice([None, datetime(1970, 1, 1), time, time - timedelta(hours=5)])
             if rng.random() < 0.03:
                 name = rng.choice([None, "\n", "copy.lgp\n", "20240114000000.lgp\n", f"{time:%Y%m%d%H}0000.lgp\n"])
-            row = {"source": source, "probe_time": time, "status": status, "latest_event_time": latest, "max_file_name": name}
-            rows += [row] * rng.choice([1, 1, 1, 2])
+            row = {"source": source, "probe_time": time, "status": status, "latest_event_time": latest}
+            rows += [row | {"max_file_name": name}] * rng.choice([1, 1, 1, 2])
             time += timedelta(seconds=4000 if rng.random() < 0.003 else rng.choice([1, 1, 30, 59, 60, 60, 61, 121]))
     return rng.sample(rows, len(rows))

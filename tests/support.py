@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from logkeep import schemas
 from logkeep.functions.events import CHANGE, LOGIN
+from logkeep.queries.expected import expected_sql
 
 SCHEMAS = {
     "event_log": schemas.EVENT_LOG,
@@ -118,6 +119,10 @@ class Tables:
             connection.read_parquet(str(self.folder / f"{name}.parquet")).create_view(name)
         return connection
 
+    def expected(self, query):
+        """The rows that a query's SQL gives."""
+        return records(self.duckdb.sql(expected_sql(query)).to_arrow_table())
+
     @cache
     def __getitem__(self, name):
         return records(pq.read_table(self.folder / f"{name}.parquet"))

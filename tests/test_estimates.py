@@ -6,7 +6,7 @@ import pytest
 
 from logkeep.operators.rule_analysis import sample_log
 from logkeep.operators.sketches import TRACKED_ACCOUNTS, heavy_writers
-from tests.support import frame, grouped, records, values
+from tests.support import event, frame, grouped, records, values
 
 
 @pytest.mark.query("active_users_approx")
@@ -50,7 +50,7 @@ def test_heavy_writers(tables, result):
 
 def test_heavy_writers_among_more_accounts_than_are_tracked(spark):
     total = 40 * TRACKED_ACCOUNTS
-    user = "CASE WHEN id % 3 = 0 THEN 'third' WHEN id % 300 = 1 THEN 'busy' WHEN id % 1200 = 2 THEN 'quiet' ELSE string(id) END"
+    user = "IF(id % 3 = 0, 'third', IF(id % 300 = 1, 'busy', IF(id % 1200 = 2, 'quiet', string(id))))"
     log = spark.range(total, numPartitions=5).selectExpr("'shop' AS source", f"{user} AS user_name")
     found = {row["user_name"]: row["estimated_rows"] for row in records(heavy_writers(log))}
     assert found == pytest.approx({"third": total / 3, "busy": total / 300}, abs=0.001 * total)
@@ -60,4 +60,9 @@ def test_sample_does_not_depend_on_row_order(spark, datasets):
     log = datasets["odd"].log
     sample = values(sample_log(frame(spark, log)))
     assert sample == values(sample_log(frame(spark, reversed(log)).repartition(5)))
-    assert sample.total() == pytest.approx(len(log) / 10, rel=0.3)
+    assert sum(row[-1] for row in sample) == pytest.approx(len(log) / 10, rel=0.3)
+
+
+def test_sample_takes_a_tenth_of_a_large_group_of_copies(spark):
+    sample = sample_log(frame(spark, [event(1), event(2)] * 500))
+    assert values(sample, "id", "sampled_copies") == {(1, 50): 1, (2, 50): 1}

@@ -79,6 +79,12 @@ def test_retention_drops_emptied_days_and_rewrites_only_what_it_must(spark, stor
     assert not list(tmp_path.rglob("by_day=2024-01-09/*/*.parquet"))
 
 
+def test_a_purge_for_named_sources_keeps_the_others_rows_in_the_same_folder(spark, store):
+    store.event_log.append(frame(spark, [event(1), event(2, source="other")]))
+    apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '3' AS cutoff")), sources=["shop"])
+    assert column(store.event_log.read(), "id") == [2]
+
+
 def test_deduplicating_again_carries_the_counts_on(spark, store):
     store.event_log.append(frame(spark, [event(1, ingested_at=at("15 12:00")), event(1), event(1, remark="other")]))
     deduplicate(store.event_log)

@@ -41,6 +41,16 @@ def test_a_micro_batch_is_stored_once(spark, open_log):
     assert column(open_log().read(), "id") == [1, 2, 4]
 
 
+def test_a_streams_folders_are_merged_as_they_pile_up(spark, open_log, monkeypatch):
+    monkeypatch.setattr("logkeep.sources.table.MERGE_FOLDERS", 2)
+    table = open_log()
+    for number in range(7):
+        table.append(frame(spark, [event(number)]), Batch("stream", number))
+    assert column(open_log().written_in(Batch("stream", 6)), "id") == [6]
+    assert column(open_log().read(), "id") == list(range(7))
+    assert len(table.folders()) == 3 and table.leftovers() == []
+
+
 def test_the_second_of_two_writers_is_refused(spark, open_log):
     first, second = open_log(), open_log()
     first.append(frame(spark, [event(1)]))
