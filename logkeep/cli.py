@@ -7,18 +7,22 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import cached_property
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logkeep import schemas
 from logkeep.functions.times import yesterday
+from logkeep.models import stall_risk
 from logkeep.operators.backups import backup_verify
 from logkeep.operators.probes import latest_event
 from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, rules_only
+from logkeep.operators.rule_analysis import purge_impact_estimate
 from logkeep.operators.rules import RuleBook
 from logkeep.operators.settings import Settings
-from logkeep.plans import alerts, archive, history, ingest, maintenance, purge
+from logkeep.operators.sketches import active_users
+from logkeep.plans import alerts, archive, history, ingest, maintenance, purge, summaries
 from logkeep.queries.catalog import all_queries
 from logkeep.session import get_spark
 from logkeep.sources.backup import Backup, with_contents
@@ -42,6 +46,7 @@ OPTIONS = {
     "as-of": {"help": "run time in ISO format; UTC unless it names a zone", "type": datetime.fromisoformat},
     "days": {"help": "only these days", "type": date.fromisoformat, "nargs": "+", "required": False},
     "months": {"help": "only these months, as yyyyMM", "type": int, "nargs": "+", "required": False},
+    "model": {"help": "folder of the stall model"},
     "source": {"help": "name of the source"},
     "name": {"help": "name of the query", "choices": all_queries(), "metavar": "NAME"},
     "tables": {"help": "folder of <table>.parquet inputs, which may also be the root of a store"},
@@ -81,18 +86,17 @@ class Context:
     def settings(self) -> Settings:
         return Settings(read_table(self.spark, self.args.settings, schemas.SOURCE_SETTINGS))
 
-    @cached_property
-    def rules(self) -> RuleBook:
-        return RuleBook(read_table(self.spark, self.args.rules, schemas.PURGE_RULES), self.store.event_log.schema)
-
     @property
     def policy(self) -> maintenance.Policy:
-        return maintenance.Policy(self.settings, self.rules)
+        return maintenance.Policy(self.settings, self.rules_for(self.log))
 
     @property
     def log(self) -> DataFrame:
         return self.store.event_log.read()
 
+    def rules_for(self, log: DataFrame) -> RuleBook:
+        return RuleBook(read_table(self.spark, self.args.rules, schemas.PURGE_RULES), log.schema)
+
     def table(self, schema: StructType) -> DataFrame:
         return read_table(self.spark, self.args.input, schema)
 
@@ -201,7 +205,35 @@ def compact_history(job: Context) -> DataFrame:
 @command("store", "months")
 def update_last_changes(job: Context) -> None:
     """Bring the table of who last changed each object up to date."""
-    history.update_last_changes(job.store.change_history, job.store.last_changes, job.args.months)
+    summaries.update_last_changes(job.store.change_history, job.store.last_changes, job.args.months)
+
+
+@command("store", "months", "out")
+def summarise_activity(job: Context) -> DataFrame:
+    """Update the history's daily summaries, and estimate distinct users and objects from them."""
+    table, months = job.store.change_history, job.args.months
+    rows = table.read(table.folders(by_month=months))
+    return active_users(summaries.update_activity_sketches(rows, job.store.activity_sketches, months))
+
+
+@command("store", "out")
+def record_identities(job: Context) -> DataFrame:
+    """Update the lasting record of which identity stood behind each account."""
+    return summaries.record_identity_periods(job.log, job.store)
+
+
+@command("store")
+def sample_log(job: Context) -> None:
+    """Store a tenth of the log for trying rules."""
+    summaries.refresh_sample(job.log, job.store)
+
+
+@command("store", "rules", "out")
+def try_rules(job: Context) -> DataFrame:
+    """Estimate from the stored sample how many rows each rule matches."""
+    table = job.store.log_sample
+    sample = table.read() if table.exists() else summaries.refresh_sample(job.log, job.store)
+    return purge_impact_estimate(sample, job.rules_for(sample.drop("sampled_copies")))
 
 
 @command("store", "settings", "out")
@@ -213,7 +245,7 @@ def apply_retention(job: Context) -> DataFrame:
 @command("store", "rules", "as-of", "out")
 def apply_rules(job: Context) -> DataFrame:
     """Delete yesterday's log rows that match a rule of their source."""
-    return purge.apply_purge(job.store, rules_only(job.rules, [yesterday(job.args.as_of)]))
+    return purge.apply_purge(job.store, rules_only(job.rules_for(job.log), [yesterday(job.args.as_of)]))
 
 
 @command(*SITE, "out")
@@ -264,6 +296,19 @@ def raise_alerts(job: Context) -> DataFrame:
     return alerts.raise_alerts(job.table(schemas.PROBES), job.settings, job.store.alerts)
 
 
+@command("input", "model")
+def fit_stall_model(job: Context) -> None:
+    """Learn from the finished pauses in the input probes which ones grow into stalls."""
+    stall_risk.fit(stall_risk.pause_examples(job.table(schemas.PROBES)).dropna(subset="stalled")).save(job.args.model)
+
+
+@command("input", "model", "out")
+def score_pauses(job: Context) -> DataFrame:
+    """Give the pauses that still last in the input probes their risk of becoming a stall."""
+    lasting = stall_risk.pause_examples(job.table(schemas.PROBES)).where("stalled IS NULL")
+    return stall_risk.score(PipelineModel.load(job.args.model), lasting).drop("stalled")
+
+
 @command(*SITE, "out")
 def removable(job: Context) -> DataFrame:
     """List the log files that are safely archived and can be removed."""
@@ -287,7 +332,8 @@ def stream_exports(job: Context) -> StreamingQuery:
 @command("store", "rules", *STREAM)
 def stream_filtered(job: Context) -> StreamingQuery:
     """Append log rows to the stored log as they arrive, leaving out the noise."""
-    return events.filter_noise(job.event_stream, job.run, job.store, job.rules)
+    rows = job.event_stream
+    return events.filter_noise(rows, job.run, job.store, job.rules_for(rows))
 
 
 @command("store", *STREAM)

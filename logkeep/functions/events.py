@@ -31,3 +31,13 @@ def is_audit_event() -> Column:
 def of_sources(sources: Collection[str] | None) -> Column:
     """A row of one of ``sources``, or any row for None. The stored log is sorted by source, so scans skip the rest."""
     return F.lit(True) if sources is None else F.col("source").isin(list(sources))
+
+
+def id_block() -> Column:
+    """The block of 64 ids that a row's id is in. Ids are counters, so a mask per block holds a set of them tightly."""
+    return F.expr("id >> 6")
+
+
+def id_bit() -> Column:
+    """The bit that stands for a row's id in the mask of its ``id_block``."""
+    return F.expr("1L << CAST(id & 63 AS INT)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkeep.functions.events import COMMIT, ROLLBACK, SESSION_END, is_change, is_login
+from logkeep.functions.events import COMMIT, ROLLBACK, SESSION_END, id_bit, id_block, is_change, is_login
 from logkeep.functions.times import seconds_between
 from logkeep.operators.history import EVENT_KEY, with_history_flag
 
@@ -11,24 +11,26 @@ from logkeep.operators.history import EVENT_KEY, with_history_flag
 def user_sessions(log: DataFrame) -> DataFrame:
     """One row per session: its first user and identity, its span, its events and changes, and whether it ended."""
     session = ["source", "session_id"]
-    events = (
+    # Counting distinct ids by masks shuffles a row per block of ids, not one per event.
+    blocks = (
         log.where("session_id <> 0")
-        .groupBy(*session, "id")
+        .groupBy(*session, id_block())
         .agg(
             F.min(F.struct("event_time", "id", "user_name")).alias("first_row"),
             F.min(F.when(is_login(), F.struct("event_time", "id", "data"))).alias("first_login"),
             F.max("event_time").alias("last_time"),
-            F.bool_or(is_change()).alias("is_change"),
+            F.bit_or(id_bit()).alias("ids"),
+            F.bit_or(F.when(is_change(), id_bit()).otherwise(0)).alias("change_ids"),
             F.bool_or(F.col("event") == SESSION_END).alias("is_end"),
         )
     )
-    return events.groupBy(*session).agg(
+    return blocks.groupBy(*session).agg(
         F.min("first_row")["user_name"].alias("user_name"),
         F.coalesce(F.min("first_login")["data"], F.lit("")).alias("user_ad"),
         F.min("first_row")["event_time"].alias("started_at"),
         F.max("last_time").alias("ended_at"),
-        F.count("*").alias("event_count"),
-        F.count_if("is_change").alias("changes"),
+        F.sum(F.bit_count("ids")).alias("event_count"),
+        F.sum(F.bit_count("change_ids")).alias("changes"),
         F.bool_or("is_end").alias("closed"),
     )
 

@@ -46,22 +46,29 @@ def object_change_trail(history: DataFrame) -> DataFrame:
 
 def change_activity_rollup(history: DataFrame) -> DataFrame:
     """Count changes, users and objects by source, month and kind of object, with a subtotal at each ``grain``."""
-    # The rollup multiplies its input, so repeated work of one user on one object is summed up first.
-    work = (
+    levels = ["source", "event_month", "metadata"]
+    # A rollup multiplies its input, so objects are counted beforehand. An object has one kind, which makes
+    # the counts add up over kinds; over months they add up if it counts only in its first.
+    is_first_month = F.col("event_month") == F.min("event_month").over(Window.partitionBy(*OBJECT))
+    kinds = (
         distinct_changes(history)
-        .groupBy(*OBJECT, "user_name", utc_month().alias("event_month"))
-        .agg(F.count("*").alias("rows"))
-        .withColumns({"account": F.struct("source", "user_name"), "object": F.struct(*OBJECT)})
+        .groupBy(*OBJECT, utc_month().alias("event_month"))
+        .count()
+        .withColumn("is_new", is_first_month)
+        .groupBy(*levels)
+        .agg(F.sum("count").alias("changes"), F.count("*").alias("objects"), F.count_if("is_new").alias("new_objects"))
     )
-    levels = ["source", "event_month", "metadata"]
+    users = history.withColumn("event_month", utc_month()).selectExpr(*levels, "struct(source, user_name) AS account")
     grain = F.lit(["kind", "month", "source", "all"])[F.bit_count(F.grouping_id())]
+    objects = F.when(F.grouping("event_month") == 1, F.sum("new_objects")).otherwise(F.sum("objects"))
     return (
-        work.rollup(*levels)
+        kinds.unionByName(users.distinct(), allowMissingColumns=True)
+        .rollup(*levels)
         .agg(
             grain.alias("grain"),
-            F.sum("rows").alias("changes"),
+            F.sum("changes").alias("changes"),
             F.count_distinct("account").alias("users"),
-            F.count_distinct("object").alias("objects"),
+            objects.alias("objects"),
         )
         .select("grain", *levels, "changes", "users", "objects")
     )

@@ -88,10 +88,7 @@ def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def with_history_flag(events: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``in_history`` to distinct events.
-
-    Spark would move an anti join below the step that removes copies, and send them all to one task.
-    """
+    """Add ``in_history`` to distinct events. The history loses its copies first, so no key of the join is common."""
     recorded = history.select(*EVENT_KEY).distinct().withColumn("in_history", F.lit(True))
     return events.join(recorded, EVENT_KEY, "left").fillna({"in_history": False})
 

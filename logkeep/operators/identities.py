@@ -76,12 +76,13 @@ def change_login_asof(log: DataFrame) -> DataFrame:
     )
 
 
-def identity_periods(log: DataFrame) -> DataFrame:
-    """Cut each account's logins into numbered periods of one identity; the last has no ``valid_to``."""
+def identity_periods(logins: DataFrame) -> DataFrame:
+    """Cut each account's distinct ``auth_events`` into numbered periods of one identity; the last has no end."""
     order = ["event_time", "id", "user_ad"]
-    logins = with_even_slices(auth_events(log).distinct(), ACCOUNT, order).withColumn("home_slice", F.col(SLICE))
-    periods = runs(logins, ACCOUNT, order, same("user_ad")).select(
-        *ACCOUNT, "first", "length", F.col("after.event_time").alias("valid_to"), F.col("first.home_slice").alias(SLICE)
+    sliced = with_even_slices(logins, ACCOUNT, order).withColumn("slice_no", F.col(SLICE))
+    # For the numbering, a period belongs to the slice in which it starts.
+    periods = runs(sliced, ACCOUNT, order, same("user_ad")).selectExpr(
+        *ACCOUNT, "first", "length", "after.event_time AS valid_to", f"first.slice_no AS {SLICE}"
     )
     return preceding(materialize(periods), ACCOUNT, ["first"], earlier=(F.sum, F.lit(1))).selectExpr(
         *ACCOUNT,

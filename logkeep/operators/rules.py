@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkeep.operators.lookup import Lookup
+from logkeep.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -45,9 +46,8 @@ class RuleBook:
             }
         )
         defect = "IF(predicate IS NULL, 'no predicate', defect) AS defect"
-        self.rules = rules.join(F.broadcast(spark.createDataFrame(verdicts)), "predicate", "left").selectExpr(
-            "rule_id", "source", "predicate", "condition", defect
-        )
+        judged = rules.join(F.broadcast(spark.createDataFrame(verdicts)), "predicate", "left")
+        self.rules = materialize(judged.selectExpr("rule_id", "source", "predicate", "condition", defect))
 
     def usable(self) -> DataFrame:
         """The rules that can be applied: ``rule_id``, ``source`` and ``condition``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logkeep.functions.times import yesterday
 from logkeep.models import anomalies
 from logkeep.operators import activity, audit, identities, sketches
-from logkeep.plans.history import update_last_changes
+from logkeep.plans.summaries import record_identity_periods, update_activity_sketches, update_last_changes
 from logkeep.queries.dataset import AS_OF, Dataset
 
 # Words for an agreement, an invoice and "urgent".
@@ -35,8 +35,7 @@ def change_activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small summary per source and day, and estimate distinct users and objects from those alone."""
     data = Dataset(spark, folder)
-    stored = data.new_store().activity_sketches.replace(sketches.activity_sketches(data.change_history))
-    return sketches.active_users(stored)
+    return sketches.active_users(update_activity_sketches(data.change_history, data.new_store().activity_sketches))
 
 
 def top_changed_objects(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +78,7 @@ def identity_map(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> D
 def identity_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Store which identity stood behind each account from when to when; return the table."""
     data = Dataset(spark, folder)
-    return data.new_store().identity_periods.replace(identities.identity_periods(data.event_log), shuffle=False)
+    return record_identity_periods(data.event_log, data.new_store())
 
 
 def identity_attribution_quality(spark: SparkSession, folder: str) -> DataFrame:

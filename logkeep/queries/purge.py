@@ -8,6 +8,7 @@ from logkeep.functions.times import yesterday
 from logkeep.operators import retention, rule_analysis, settings
 from logkeep.operators.retention import Purge, rules_only, with_rule_days
 from logkeep.plans.purge import apply_purge
+from logkeep.plans.summaries import refresh_sample
 from logkeep.queries.dataset import AS_OF, DELIVERIES, Dataset
 from logkeep.streaming.events import filter_noise
 from logkeep.streaming.runner import replay
@@ -82,8 +83,7 @@ def purge_rule_cover(spark: SparkSession, folder: str) -> DataFrame:
 def purge_impact_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Store a tenth of the log, and estimate from it how many rows each rule matches."""
     data = Dataset(spark, folder)
-    sample = data.new_store().log_sample.replace(rule_analysis.sample_log(data.event_log), shuffle=False)
-    return rule_analysis.purge_impact_estimate(sample, data.rules)
+    return rule_analysis.purge_impact_estimate(refresh_sample(data.event_log, data.new_store()), data.rules)
 
 
 def _cutoffs(data: Dataset) -> DataFrame:

@@ -124,6 +124,7 @@ SOURCE_STATUS = schema(
 )
 HOURLY_VOLUME = schema(source=STRING, hour_start=TIMESTAMP, row_count=LONG, changes=LONG, errors=LONG)
 FILTER_COUNTS = schema(source=STRING, event_day=DATE, rows_kept=LONG, rows_filtered=LONG)
+LOGINS = schema(source=STRING, id=LONG, event_time=TIMESTAMP, user_name=STRING, user_ad=STRING)
 IDENTITY_PERIODS = schema(
     source=STRING,
     user_name=STRING,

@@ -36,6 +36,7 @@ from logkeep.sources.folders import LogFolders
 COMPRESSION_LEVEL = 7
 SUPERSEDED_FOLDER = "_superseded"
 
+_SOURCE_IN_NAME = r"(?s)\A(.+)_[0-9]{12}"
 _CONTENTS = schema(contents=ArrayType(schema(member_name=STRING, size_bytes=LONG, sha256=STRING)), error=STRING)
 
 # What reading garbled bytes as a ZIP can raise.
@@ -61,13 +62,12 @@ class Backup:
 
     def archives(self) -> DataFrame:
         """List the archives as they are now, dealt out to all cores for reading."""
-        name = F.col("name")
-        archives = list_files(self.spark, self.root).where(name.endswith(ARCHIVE_SUFFIX))
-        return spread(archives, "name").select(
-            name.alias("archive_name"),
-            F.regexp_extract(name, r"(?s)\A(.+)_[0-9]{12}", 1).alias("source"),
-            F.col("modified_at").alias("stored_at"),
+        archives = list_files(self.spark, self.root).selectExpr(
+            "name AS archive_name",
+            f"nullif(regexp_extract(name, r'{_SOURCE_IN_NAME}'), '') AS source",
+            "modified_at AS stored_at",
         )
+        return materialize(spread(archives.where(archives.archive_name.endswith(ARCHIVE_SUFFIX)), "archive_name"))
 
     def secure(self, bundles: DataFrame, folders: LogFolders) -> DataFrame:
         """Make sure that each bundle (``source``, ``archive_name``, ``members``) has a sound archive.
@@ -163,7 +163,7 @@ def _decide(backup: SharedFolder, logs: SharedFolder, source: str, archive_name:
 def _write(
     drafts: Drafts, logs: SharedFolder, source: str, archive_name: str, members: list[str], outcome: str, claims: int
 ) -> dict:
-    def verify(written: BinaryIO) -> None:
+    def verify_and_make_room(written: BinaryIO) -> None:
         if not _holds(written, logs, source, members):
             raise OSError(f"{archive_name} differs from the files that it was made of")
         if outcome == "rewritten" and drafts.folder.size(archive_name) is not None:
@@ -174,7 +174,7 @@ def _write(
     if claims > 1:
         return {"error": "Another segment has the same archive name."}
     try:
-        with drafts.publish(archive_name, check=verify) as file:
+        with drafts.publish(archive_name, check=verify_and_make_room) as file:
             _pack(file, logs, source, members)
     except OSError as error:
         return {"error": repr(error)}

@@ -142,7 +142,7 @@ def write_files(files: DataFrame, root: SharedFolder, name_columns: Sequence[str
             file.write(content)
 
     with root.drafts() as drafts:
-        for_each_file(spread(files, *name_columns).select(F.array(*name_columns).alias("parts"), "content"), write)
+        for_each_file(spread_if_narrow(files.select(F.array(*name_columns).alias("parts"), "content"), "parts"), write)
 
 
 def list_files(spark: SparkSession, root: SharedFolder) -> DataFrame:

@@ -67,6 +67,7 @@ class Store:
         )
     )
     last_changes = _Stored(Layout(schemas.LAST_CHANGES))
+    logins = _Stored(Layout(schemas.LOGINS))
     identity_periods = _Stored(Layout(schemas.IDENTITY_PERIODS, sort_by=["source", "user_name", "period_no"]))
     activity_sketches = _Stored(Layout(schemas.ACTIVITY_SKETCHES, {"by_month": partial(month_no, "event_day")}))
 

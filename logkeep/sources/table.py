@@ -79,9 +79,10 @@ class Table:
         if not self.exists():
             self._commit(self.schema, [], [])
 
-    def folders(self, **scope: Iterable) -> list[str]:
-        """Return the table's folders, or those with the given partition values: ``folders(by_day=days)``."""
-        wanted = [{f"{name}={value}".lower() for value in values} for name, values in scope.items()]
+    def folders(self, **scope: Iterable | None) -> list[str]:
+        """Return the folders with the given partition values, as in ``folders(by_day=days)``; None allows any."""
+        limits = {name: values for name, values in scope.items() if values is not None}
+        wanted = [{f"{name}={value}".lower() for value in values} for name, values in limits.items()]
         return [folder for folder in self._folders if all(parts & set(folder.split("/")) for parts in wanted)]
 
     def folders_since(self, version: int) -> list[str]:
@@ -104,6 +105,10 @@ class Table:
         depth = len(self.layout.partition_by) + 1
         return F.substring_index(F.substring_index(PATH, "/", -depth - 1), "/", depth)
 
+    def folders_holding(self, rows: DataFrame) -> list[str]:
+        """Return the folders that some located rows came from."""
+        return [folder for (folder,) in rows.select(self.folder_of_path()).distinct().collect()]
+
     def progress(self, stream: str) -> int:
         """Return the number of a stream's latest committed micro-batch, or -1."""
         return self._batches.get(stream, {}).get("number", -1)

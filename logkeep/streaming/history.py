@@ -1,5 +1,8 @@
 """A change history that is kept current as events arrive, in any order."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,15 +19,15 @@ from logkeep.operators.history import (
     identity_enrich,
 )
 from logkeep.operators.lookup import Lookup
-from logkeep.schemas import DATE, STRING, schema
+from logkeep.schemas import CHANGE_HISTORY, DATE, STRING, schema
 from logkeep.sources.parquet import blank_nulls
 from logkeep.sources.store import Store
-from logkeep.sources.table import Batch, Layout
+from logkeep.sources.table import Batch, Layout, Table
 from logkeep.streaming.runner import StreamRun
 
 _IDENTITIES = Layout(
     schema(source=STRING, user_name=STRING, event_day=DATE, user_ad=STRING),
-    {"by_month": lambda: month_no("event_day")},
+    {"by_month": partial(month_no, "event_day")},
     ["event_day"],
 )
 
@@ -32,8 +35,8 @@ _IDENTITIES = Layout(
 def follow_changes(events: DataFrame, run: StreamRun, store: Store) -> StreamingQuery:
     """Keep ``live_history`` equal to the distinct history rows of all events seen so far.
 
-    A change without a known login is stored with ``user_ad`` ``''`` and replaced when one arrives. Rows
-    with an identity are final, so a micro-batch only adds to them.
+    A change without a known login waits with ``user_ad`` ``''`` and is replaced when one arrives. Rows
+    with an identity are final. Stored rows are shuffled only if the micro-batch has something to add to them.
     """
     history = store.live_history
     identities = run.state(store.spark, "identities", _IDENTITIES)
@@ -43,22 +46,23 @@ def follow_changes(events: DataFrame, run: StreamRun, store: Store) -> Streaming
             return
         rows, event_days = materialize_with_days(rows, utc_day())
         days = with_neighbours(event_days, after=1)
+        new_identities = distinct_identities(auth_events(rows)).subtract(_identities_on(identities, days))
+        logged_in = Lookup(identities.append(new_identities, batch), USER_DAY)
 
-        def known_identities() -> DataFrame:
-            return identities.read(identities.folders(by_month=months_of(days))).where(F.col("event_day").isin(days))
+        stored = with_day(history.read(history.folders(by_day=days)))
+        revisited = logged_in.join(stored, "semi").select(*CHANGE_COLUMNS)
+        changes = Lookup(change_events(rows).union(revisited).distinct(), CHANGE_COLUMNS)
+        wanted = identity_enrich(changes.table, _identities_on(identities, days))
+        additions = wanted.join(changes.join(stored, "semi"), CHANGE_HISTORY.names, "anti")
 
-        new_identities = identities.append(distinct_identities(auth_events(rows)).subtract(known_identities()), batch)
-        waiting = history.folders(by_day=days, is_waiting=[True])
-        final = history.read(history.folders(by_day=days, is_waiting=[False]))
-        revisited = Lookup(new_identities, USER_DAY).join(with_day(final), "semi")
-        changes = change_events(rows)
-        for stored in (history.read(waiting), revisited):
-            changes = changes.union(stored.select(*CHANGE_COLUMNS))
-        history.replace(_without(identity_enrich(changes.distinct(), known_identities()), final), waiting, batch)
+        waiting = history.read(history.folders(by_day=days, is_waiting=[True]), located=True)
+        outdated = history.folders_holding(logged_in.join(with_day(waiting), "semi"))
+        still_waiting = logged_in.join(with_day(history.read(outdated)), "anti").drop("event_day")
+        history.replace(additions.unionByName(still_waiting), outdated, batch)
 
     relevant = blank_nulls(events).where(is_change() | is_login()).select(*CHANGE_COLUMNS, "data")
     return run.start(relevant, update)
 
 
-def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(stored, rows.columns, "anti")
+def _identities_on(identities: Table, days: list[date]) -> DataFrame:
+    return identities.read(identities.folders(by_month=months_of(days))).where(F.col("event_day").isin(days))
