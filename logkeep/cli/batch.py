@@ -19,6 +19,7 @@ from logkeep.queries.catalog import all_queries
 from logkeep.sources.backup import with_contents
 from logkeep.sources.exports import from_exporter_table
 from logkeep.sources.parquet import event_log_scan
+from logkeep.sources.table import unused_folders
 
 
 @command()
@@ -213,6 +214,5 @@ def removable(job: Context) -> DataFrame:
 @command("store")
 def leftovers(job: Context) -> None:
     """Print the table folders that are no longer in use and can be removed."""
-    for table in job.store.tables().values():
-        for path in table.leftovers():
-            print(path)
+    for path in unused_folders(job.spark, job.args.store):
+        print(path)

@@ -1,4 +1,4 @@
-"""Judge archives by their unpacked contents, as ``sources.backup.with_contents`` lists them."""
+"""Assess archives by their unpacked contents, as ``sources.backup.with_contents`` lists them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

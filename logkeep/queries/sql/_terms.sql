@@ -26,9 +26,13 @@ settings AS (
 ),
 
 -- The change history.
-changes AS (SELECT *, event_time::DATE AS event_day FROM log WHERE event = 'Данные.Изменение' AND data_presentation <> ''),
+changes AS (
+    SELECT *, event_time::DATE AS event_day FROM log WHERE event = 'Данные.Изменение' AND data_presentation <> ''
+),
 logins AS (SELECT * FROM log WHERE event = 'Сеанс.Аутентификация' AND data <> ''),
-personal_logins AS (SELECT *, lower(trim(data, ' ')) AS user_ad FROM logins WHERE trim(data, ' ') <> '' AND user_name <> ''),
+personal_logins AS (
+    SELECT *, lower(trim(data, ' ')) AS user_ad FROM logins WHERE trim(data, ' ') <> '' AND user_name <> ''
+),
 identities AS (
     SELECT source, user_name, event_time::DATE AS event_day, data AS user_ad FROM logins
     UNION
@@ -54,7 +58,11 @@ history_changes AS (
 dated_names AS (
     SELECT * FROM (
         SELECT file_name, try_strptime(left(file_name, 12), '%Y%m%d%H%M') AS segment_time
-        FROM (SELECT file_name FROM event_log UNION SELECT file_name FROM segment_files UNION SELECT max_file_name FROM probes)
+        FROM (
+            SELECT file_name FROM event_log
+            UNION SELECT file_name FROM segment_files
+            UNION SELECT max_file_name FROM probes
+        )
         WHERE regexp_full_match(file_name, '[0-9]{12}[^.]*[.]lg[px][^.]*')
     ) WHERE strftime(segment_time, '%Y%m%d%H%M') = left(file_name, 12)
 ),
@@ -125,6 +133,12 @@ decisions (source, started_at, probe_no, probe_time, label, restarts, since) AS
     JOIN answers a ON a.source = d.source AND a.started_at = d.started_at AND a.probe_no = d.probe_no + 1
     JOIN policies p ON p.source = a.source
 ),
+probe_labels AS (
+    SELECT source, probe_time,
+        if(d.label = 'FRESH' AND lag(d.label) OVER in_order IN ('STALLED', 'ESCALATE'), 'RECOVERED', d.label) AS label,
+        restarts
+    FROM decisions d WINDOW in_order AS (PARTITION BY source ORDER BY probe_time)
+),
 pauses AS (
     SELECT source, started_at, any_value(latest_event_time) AS stuck_at, max(restarts)::BIGINT AS restarts,
         count(*) FILTER (label = 'ESCALATE') AS escalations, min(probe_time) FILTER (label = 'STALLED') AS alerted_at,

@@ -1,5 +1,5 @@
 SELECT a.* EXCLUDE (line_id),
-    CASE WHEN EXISTS (FROM log l WHERE l.source = a.source AND l.id = a.id) THEN 'replaced' ELSE 'inserted' END AS origin
+    if(EXISTS (FROM log l WHERE l.source = a.source AND l.id = a.id), 'replaced', 'inserted') AS origin
 FROM accepted_lines a
 QUALIFY row_number() OVER (PARTITION BY source, id ORDER BY ingested_at DESC, line_id DESC) = 1
 UNION ALL

@@ -1,6 +1,6 @@
 WITH ticks AS (
     SELECT source,
-        unnest(generate_series(TIMESTAMP '2023-12-17 00:00:00', TIMESTAMP '2024-01-16 03:00:00', INTERVAL 1 HOUR)) AS tick
+        unnest(generate_series(TIMESTAMP '2023-12-17', TIMESTAMP '2024-01-16 03:00:00', INTERVAL 1 HOUR)) AS tick
     FROM (SELECT DISTINCT source FROM log)
 ),
 arrivals AS (

@@ -8,6 +8,7 @@ SELECT source,
     END AS health,
     last_probe, latest_event_time, last_history_day
 FROM settings
-LEFT JOIN (SELECT source, max(probe_time) AS last_probe, arg_max(up, probe_time) AS is_up FROM polls GROUP BY ALL) USING (source)
+LEFT JOIN (SELECT source, max(probe_time) AS last_probe, arg_max(up, probe_time) AS is_up FROM polls GROUP BY ALL)
+    USING (source)
 LEFT JOIN (SELECT source, max(event_time) AS latest_event_time FROM log GROUP BY ALL) USING (source)
 LEFT JOIN (SELECT source, max(event_time)::DATE AS last_history_day FROM history GROUP BY ALL) USING (source)

@@ -1,7 +1 @@
-SELECT source, probe_time,
-    CASE
-        WHEN d.label = 'FRESH' AND lag(d.label) OVER (PARTITION BY source ORDER BY probe_time) IN ('STALLED', 'ESCALATE')
-        THEN 'RECOVERED' ELSE d.label
-    END AS label,
-    restarts
-FROM decisions d
+SELECT * FROM probe_labels

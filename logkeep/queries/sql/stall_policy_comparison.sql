@@ -3,7 +3,8 @@ WITH RECURSIVE expiries (source, started_at, wait_s, expiry_no, probe_no, probe_
     UNION ALL
     SELECT e.source, e.started_at, e.wait_s, e.expiry_no + 1, min(later.probe_no), min(later.probe_time)
     FROM expiries e
-    JOIN answers opening ON opening.source = e.source AND opening.started_at = e.started_at AND opening.probe_no = e.probe_no + 1
+    JOIN answers opening ON opening.source = e.source AND opening.started_at = e.started_at
+        AND opening.probe_no = e.probe_no + 1
     JOIN answers later ON later.source = e.source AND later.started_at = e.started_at
         AND later.probe_time >= opening.probe_time + to_seconds(e.wait_s)
     WHERE e.expiry_no <= 8

@@ -87,7 +87,3 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-
-    def tables(self) -> dict[str, Table]:
-        """Open all tables, by name."""
-        return {name: getattr(self, name) for name, value in vars(Store).items() if isinstance(value, _Stored)}

@@ -11,7 +11,7 @@ names the folders that make up the table::
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -55,7 +55,7 @@ class Table:
 
     Writes that name a ``batch`` are skipped if that micro-batch is already committed, which makes a
     streaming sink exactly-once. Columns beyond the declared ones are kept. Replaced folders are removed
-    from storage if this object wrote them; those of earlier runs are only listed, by ``leftovers``.
+    from storage if this object wrote them; those of earlier runs are only listed, by ``unused_folders``.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -159,11 +159,6 @@ class Table:
         salted = self._with_partitions(rows).withColumn("_salt", F.expr(f"spark_partition_id() % {_WRITE_SALTS}"))
         return salted.hint("rebalance", *keys).drop(*keys)
 
-    def leftovers(self) -> list[str]:
-        """Return the paths of folders that later writes replaced or that a stopped write left behind."""
-        unused = set(self._leaves("*")) - set(self._folders)
-        return [self._uri(folder) for folder in sorted(unused) if _version_of(folder) <= self.version]
-
     def _merge_small_folders(self, folders: Iterable[str]) -> None:
         alike = defaultdict(list)
         for folder in folders:
@@ -190,7 +185,7 @@ class Table:
             rows = self._with_partitions(rows).sortWithinPartitions(*order)
         with timestamps_with_statistics(rows.sparkSession):
             rows.write.parquet(self._uri(name), partitionBy=partitions, compression="zstd")
-        if not (folders := self._leaves(name)):
+        if not (folders := _leaves(self._root, name, len(partitions))):
             self._root.delete(f"data/{name}")
         return folders
 
@@ -212,18 +207,30 @@ class Table:
             self._root.delete(f"data/{folder}")
             self._own_folders.remove(folder)
 
-    def _leaves(self, pattern: str) -> list[str]:
-        levels = [f"{column}=*" for column in self.layout.partition_by]
-        return [name.removeprefix("data/") for name in self._root.glob("/".join(["data", pattern, *levels]))]
-
     def _uri(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
 
 
+def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield the folders of the tables under ``root`` that a later write replaced or a stopped one left behind."""
+    for commits in Folder(spark, root).glob("*/commits"):
+        table = Table(spark, f"{root}/{commits.removesuffix('/commits')}", Layout(StructType()))
+        home, in_use = Folder(spark, table.path), set(table.folders())
+        depths = {folder.partition("/")[0]: folder.count("/") for folder in in_use}
+        # A write beyond the latest commit may still be running.
+        for name in (name for name in _leaves(home, "*", 0) if _version_of(name) <= table.version):
+            unused = set(_leaves(home, name, depths.get(name, 0))) - in_use
+            yield from (f"{table.path}/data/{folder}" for folder in sorted(unused))
+
+
 def partition_of_path(name: str) -> Column:
     """The value, as text, of a partition column for a row's ``PATH``."""
     return F.regexp_extract(PATH, f".*/{name}=([^/]*)/", 1)
 
 
+def _leaves(root: Folder, pattern: str, depth: int) -> list[str]:
+    return [name.removeprefix("data/") for name in root.glob(f"data/{pattern}" + "/*=*" * depth)]
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])

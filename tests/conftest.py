@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone.

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logkeep.sources.store import Store
-from logkeep.sources.table import Batch, ConcurrentWriteError
+from logkeep.sources.table import Batch, ConcurrentWriteError, unused_folders
 from tests.support import column, event, frame, values
 
 
@@ -41,14 +41,15 @@ def test_a_micro_batch_is_stored_once(spark, open_log):
     assert column(open_log().read(), "id") == [1, 2, 4]
 
 
-def test_a_streams_folders_are_merged_as_they_pile_up(spark, open_log, monkeypatch):
+def test_a_streams_folders_are_merged_as_they_pile_up(spark, open_log, tmp_path, monkeypatch):
     monkeypatch.setattr("logkeep.sources.table.MERGE_FOLDERS", 2)
     table = open_log()
     for number in range(7):
         table.append(frame(spark, [event(number)]), Batch("stream", number))
     assert column(open_log().written_in(Batch("stream", 6)), "id") == [6]
     assert column(open_log().read(), "id") == list(range(7))
-    assert len(table.folders()) == 3 and table.leftovers() == []
+    assert len(table.folders()) == 3
+    assert not list(unused_folders(spark, str(tmp_path / "a store")))
 
 
 def test_the_second_of_two_writers_is_refused(spark, open_log):
@@ -72,7 +73,7 @@ def test_only_its_own_replaced_folders_are_removed(spark, open_log, tmp_path):
     table.replace(frame(spark, [event(3)]))
     on_disk = [pq.ParquetFile(path).read()["id"][0].as_py() for path in tmp_path.rglob("part-*.parquet")]
     assert sorted(on_disk) == [1, 3]
-    (leftover,) = table.leftovers()
+    (leftover,) = unused_folders(spark, str(tmp_path / "a store"))
     assert column(spark.read.parquet(leftover), "id") == [1]
 
 
