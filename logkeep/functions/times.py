@@ -79,20 +79,20 @@ def is_midnight() -> Column:
 
 def until_day(last: date) -> Column:
     """Whether ``event_time`` falls on ``last`` or earlier. Like the next two, this reaches the Parquet scan."""
-    return F.expr(f"event_time <= TIMESTAMP '{last} 23:59:59.999999Z'")
+    return F.expr(_until(last))
 
 
 def between_days(first: date, last: date) -> Column:
     """Whether ``event_time`` falls on a day from ``first`` to ``last``."""
-    return F.expr(f"event_time >= TIMESTAMP '{first} 00:00:00Z'") & until_day(last)
+    return F.expr(_between(first, last))
 
 
 def on_days(days: Collection[date]) -> Column:
     """Whether ``event_time`` falls on one of ``days``."""
-    if not days:
-        return F.lit(False)
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return between_days(min(days), max(days)) & F.expr(f"{_utc_day('event_time')} IN ({listed})")
+    numbers = {day.toordinal() for day in days}
+    firsts = sorted({day for day in days if day.toordinal() - 1 not in numbers})
+    lasts = sorted({day for day in days if day.toordinal() + 1 not in numbers})
+    return F.expr(" OR ".join(map(_between, firsts, lasts)) or "false")
 
 
 def utc_from_digits(text: str, *positions: int) -> Column:
@@ -114,3 +114,11 @@ def _period_no(time: str, seconds: int) -> str:
 
 def _utc_day(time: str) -> str:
     return f"date_from_unix_date(CAST({_period_no(time, DAY)} AS INT))"
+
+
+def _until(last: date) -> str:
+    return f"event_time <= TIMESTAMP '{last} 23:59:59.999999Z'"
+
+
+def _between(first: date, last: date) -> str:
+    return f"event_time >= TIMESTAMP '{first} 00:00:00Z' AND {_until(last)}"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,18 @@ class RuleBook:
 
 
 def _choose(texts: Sequence[str], first: int) -> str:
-    """SQL that evaluates the text numbered ``_condition``, finding it by halving."""
+    """SQL that evaluates the text numbered ``_condition``, finding it by halving.
+
+    Each text stands in a branch, from which Spark moves no part of it elsewhere.
+    """
     if len(texts) == 1:
-        return f"({texts[0]}\n)"
+        return f"IF(_condition = {first}, ({texts[0]}\n), false)"
     half = len(texts) // 2
     return f"IF(_condition < {first + half}, {_choose(texts[:half], first)}, {_choose(texts[half:], first + half)})"
 
 
 def _empty_log(spark: SparkSession, log_schema: StructType) -> DataFrame:
-    no_rows = spark.range(0).select().to(log_schema.toNullable())
+    no_rows = spark.createDataFrame([], log_schema)
     if "user" not in map(str.lower, log_schema.names):
         # Spark reads an unknown column `user` as the current user, so `user <> ''` would match every
         # row. Two columns of that name make it an error instead.
@@ -94,15 +98,15 @@ def _empty_log(spark: SparkSession, log_schema: StructType) -> DataFrame:
 
 
 def _defect(text: str, no_rows: DataFrame) -> str | None:
-    """Let Spark's analyzer say why ``text`` is not a repeatable condition on one log row."""
+    """Let Spark say why ``text`` is not a repeatable condition on one log row, without running anything."""
     try:
         # Alone, a text cannot close parentheses that it did not open; within them, a dangling word is no
         # alias. The lambda rules out subqueries, and max rules out aggregates, windows and random values.
-        probe = no_rows.agg(
-            F.max(F.array(F.expr(text))), F.expr(f"max(transform(array(0), _ -> {_choose([text], 0)}))")
-        )
-        defect = None if probe.dtypes[0][1] == "array<boolean>" else "not a boolean condition"
-    except PySparkException as error:
+        trial = no_rows.agg(F.max(F.array(F.expr(text))), F.expr(f"max(transform(array(0), _condition -> ({text}\n)))"))
+        # Asking for the files optimizes the plan, which fails on constants such as a malformed date.
+        trial.inputFiles()
+        defect = None if trial.dtypes[0][1] == "array<boolean>" else "not a boolean condition"
+    except (PySparkException, Py4JJavaError) as error:
         defect = str(error).strip().splitlines()[0]
     if defect:
         logger.warning("Skipping the rule %r: %s", text, defect)

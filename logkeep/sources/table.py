@@ -201,11 +201,15 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.") from error
         self.version, self.schema, self._folders, self._batches = version, schema, folders, batches
-
         self._own_folders.update(added)
+        self._remove_own(replaced)
+
+    def _remove_own(self, replaced: Collection[str]) -> None:
         for folder in self._own_folders.intersection(replaced):
-            self._root.delete(f"data/{folder}")
             self._own_folders.remove(folder)
+            write = folder.partition("/")[0]
+            is_last_of_write = not any(other.startswith(write) for other in self._own_folders)
+            self._root.delete(f"data/{write if is_last_of_write else folder}")
 
     def _uri(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"

@@ -43,11 +43,18 @@ def test_a_rule_that_fails_on_a_row_neither_matches_it_nor_stops_the_others(spar
     assert surviving_ids(spark, log, ["1 / id = 1", "remark = 7"]) == [0, 2]
 
 
+def test_a_lone_rule_may_fail_in_a_part_that_spark_computes_once(spark):
+    log = [event(1, remark="text"), event(2, remark="7")]
+    matched = rule_book(spark, ["CAST(remark AS INT) BETWEEN 1 AND 9"]).match(frame(spark, log))
+    assert values(matched, "id", "matches") == {(1, ()): 1, (2, (0,)): 1}
+
+
 def test_only_repeatable_conditions_on_one_row_are_usable(spark):
     usable = ["id = 1 -- a note", "EVENT_LOG.Id IN (1, 2)", "exists(array(1), x -> x = id)", "remark = 'it''s)'"]
     unusable = [None, "", "id", "'true'", "NULL", "id = 1 AND", "id = 1) OR (true", "id = 1; SELECT 1", "true, true"]
     unusable += ["user <> ''", "missing = 1", "missing(id)", "rand() < 2", "count(*) > 0", "id IN (SELECT 1)"]
     unusable += ["row_number() OVER (ORDER BY id) = 1", "explode(array(true))", "id = :id"]
+    unusable += ["event_time > '15.01.2024'", "id = 'one'", "id > 1 / 0"]
     book = rule_book(spark, usable + unusable)
     assert column(book.usable(), "rule_id") == list(range(len(usable)))
     assert column(book.match(frame(spark, [event(1)])).selectExpr("size(matches) AS found"), "found") == [3]
