@@ -32,15 +32,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text at once."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a new file appear with all of its text at once. Return False if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            self.rename(draft, name)
+        except FileExistsError:
+            self.delete(draft)
+            return False
+        return True
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""

@@ -24,10 +24,13 @@ from logkeep.session import timestamps_with_statistics
 from logkeep.sources.hadoop import Folder
 
 PATH = "_path"
-# A stream's folders in one partition are merged when there are this many of one generation.
+# The folders that appends leave in a partition are merged when there are this many of one generation.
 MERGE_FOLDERS = 32
+# A long-running job keeps this many of its commit files, for readers that are just opening the table.
+KEPT_COMMITS = 10
 # The rows of one partition are dealt out to this many writers; adaptive execution adds more by size.
 _WRITE_SALTS = 8
+_COMMITS = "commits/*.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -63,12 +66,13 @@ class Table:
         self.layout = layout
         self._root = Folder(spark, path)
         self.path = self._root.uri
-        latest = self._root.last("commits/*.json")
+        latest = self._root.last(_COMMITS)
         commit = json.loads(self._root.read_text(latest)) if latest else {}
         self.version: int = commit.get("version", 0)
         self.schema = StructType.fromJson(commit["schema"]) if commit else layout.schema
         self._folders: list[str] = commit.get("folders", [])
         self._batches: dict[str, dict] = commit.get("batches", {})
+        self._opened_at = self.version
         self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
@@ -147,8 +151,7 @@ class Table:
         if check:
             check(stored)
         self._commit(schema, written, self._folders if folders is None else folders, batch)
-        if batch:
-            self._merge_small_folders(set(self._folders) - set(written))
+        self._merge_small_folders(set(self._folders) - set(written))
         return stored
 
     def grouped(self, rows: DataFrame) -> DataFrame:
@@ -196,10 +199,9 @@ class Table:
         folders = sorted(set(self._folders).difference(replaced).union(added))
         batches = self._batches | ({batch.stream: {"number": batch.number, "version": version}} if batch else {})
         commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "batches": batches}
-        try:
-            self._root.create_text(f"commits/{version:012d}.json", json.dumps(commit))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.") from error
+        is_next = (self._root.last(_COMMITS) or "") < _commit_file(version)
+        if not (is_next and self._root.create_text(_commit_file(version), json.dumps(commit))):
+            raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.")
         self.version, self.schema, self._folders, self._batches = version, schema, folders, batches
         self._own_folders.update(added)
         self._remove_own(replaced)
@@ -210,6 +212,8 @@ class Table:
             write = folder.partition("/")[0]
             is_last_of_write = not any(other.startswith(write) for other in self._own_folders)
             self._root.delete(f"data/{write if is_last_of_write else folder}")
+        if self.version - KEPT_COMMITS > self._opened_at:
+            self._root.delete(_commit_file(self.version - KEPT_COMMITS))
 
     def _uri(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
@@ -232,6 +236,10 @@ def partition_of_path(name: str) -> Column:
     return F.regexp_extract(PATH, f".*/{name}=([^/]*)/", 1)
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
 def _leaves(root: Folder, pattern: str, depth: int) -> list[str]:
     return [name.removeprefix("data/") for name in root.glob(f"data/{pattern}" + "/*=*" * depth)]
 

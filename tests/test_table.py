@@ -52,12 +52,16 @@ def test_a_streams_folders_are_merged_as_they_pile_up(spark, open_log, tmp_path,
     assert not list(unused_folders(spark, str(tmp_path / "a store")))
 
 
-def test_the_second_of_two_writers_is_refused(spark, open_log):
+@pytest.mark.parametrize("writes", [1, 3])
+def test_the_second_of_two_writers_is_refused(spark, open_log, tmp_path, monkeypatch, writes):
+    monkeypatch.setattr("logkeep.sources.table.KEPT_COMMITS", 1)
     first, second = open_log(), open_log()
-    first.append(frame(spark, [event(1)]))
+    for _ in range(writes):
+        first.append(frame(spark, [event(1)]))
     with pytest.raises(ConcurrentWriteError):
         second.replace(frame(spark, [event(2)]))
-    assert column(open_log().read(), "id") == [1]
+    assert column(open_log().read(), "id") == [1] * writes
+    assert len(list(tmp_path.rglob("commits/*.json"))) == 1
 
 
 def test_new_columns_are_kept(spark, open_log):
