@@ -21,7 +21,7 @@ _HABIT = ["source", "user_name", "trait", "value"]
 
 def learn_habits(history: DataFrame) -> DataFrame:
     """Count each user's ``changes`` per ``trait`` (hours, computer, identity, object kind) and ``value``."""
-    return _traits(history).groupBy(*_HABIT).agg(F.count_distinct("id", "event_time").alias("changes"))
+    return _traits(history).groupBy(*_HABIT).agg(F.count("*").alias("changes"))
 
 
 def score_changes(rows: DataFrame, habits: DataFrame) -> DataFrame:
@@ -58,15 +58,16 @@ def change_anomaly_scores(log: DataFrame, history: DataFrame, day: date) -> Data
 
 
 def _traits(rows: DataFrame) -> DataFrame:
+    """One row per change, ``trait`` and ``value``, however often the history repeats the change."""
     first_hour = F.pmod(period_no("event_time", HOURS_PER_BAND * HOUR) * HOURS_PER_BAND, F.lit(24))
     traits = {
-        "hours": F.format_string("%02d-%02d UTC", first_hour, first_hour + HOURS_PER_BAND),
-        "computer": F.col("computer"),
-        "identity": F.lower(F.trim("user_ad")),
-        "object_kind": F.col("metadata"),
+        "hours": F.array(F.format_string("%02d-%02d UTC", first_hour, first_hour + HOURS_PER_BAND)),
+        "computer": F.collect_set("computer"),
+        "identity": F.collect_set(F.lower(F.trim("user_ad"))),
+        "object_kind": F.array("metadata"),
     }
-    distinct = rows.select(*CHANGE, "computer", "user_ad").distinct()
-    return distinct.withColumns(traits).unpivot(CHANGE, list(traits), "trait", "value")
+    changes = rows.groupBy(*CHANGE).agg(*[values.alias(name) for name, values in traits.items()])
+    return changes.unpivot(CHANGE, list(traits), "trait", "value").withColumn("value", F.explode("value"))
 
 
 def _surprises(observed: DataFrame, habits: DataFrame) -> DataFrame:

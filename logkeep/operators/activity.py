@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.functions.events import COMMIT, ROLLBACK, SESSION_END, id_bit, id_block, is_change, is_login
-from logkeep.functions.times import seconds_between
+from logkeep.functions.times import on_days, seconds_between, utc_day
+from logkeep.operators.days import materialize_with_days
 from logkeep.operators.history import EVENT_KEY, with_history_flag
 
 
@@ -49,8 +50,11 @@ def transaction_outcomes(log: DataFrame, history: DataFrame) -> DataFrame:
         F.min("event_time").alias("started_at"),
         seconds_between("min(event_time)", "max(event_time)").alias("duration_seconds"),
     )
-    changes = with_history_flag(rows.where(is_change()).select(*EVENT_KEY, "transaction_id").distinct(), history)
-    counts = changes.groupBy(*transaction).agg(
-        F.count("*").alias("changes"), F.count_if("in_history").alias("changes_in_history")
+    changes = rows.where(is_change()).select(*EVENT_KEY, "transaction_id").distinct()
+    changes, days = materialize_with_days(changes, utc_day())
+    counts = (
+        with_history_flag(changes, history.where(on_days(days)))
+        .groupBy(*transaction)
+        .agg(F.count("*").alias("changes"), F.count_if("in_history").alias("changes_in_history"))
     )
     return outcomes.join(counts, transaction, "left").fillna(0, ["changes", "changes_in_history"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logkeep.functions.events import is_change, is_login
 from logkeep.functions.times import instant, load_day, on_days, until_day, utc_day, with_neighbours, yesterday
-from logkeep.operators.days import SOURCE_DAY, day_presence, with_day
+from logkeep.operators.days import SOURCE_DAY, day_presence, days_in, with_day
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.settings import Settings
 from logkeep.schemas import CHANGE_HISTORY
@@ -79,12 +79,12 @@ def missed_rows(log: DataFrame, history: DataFrame, as_of: datetime) -> DataFram
 def late_rows(log: DataFrame, history: DataFrame) -> DataFrame:
     """What completing the loaded days adds: their changes that the history lacks, each once."""
     on_loaded_days = _loaded_days(history).join(with_day(change_events(log)), "semi").select(*CHANGE_COLUMNS)
-    return identity_enrich(not_in_history(on_loaded_days, history), distinct_identities(auth_events(log)))
+    return identity_enrich(not_in_history(on_loaded_days.distinct(), history), distinct_identities(auth_events(log)))
 
 
-def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows whose (``source``, ``id``, ``event_time``) the history does not have."""
-    return with_history_flag(rows.distinct(), history).where("NOT in_history").select(*rows.columns)
+def not_in_history(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Of distinct events, those whose (``source``, ``id``, ``event_time``) the history does not have."""
+    return with_history_flag(events, history).where("NOT in_history").select(*events.columns)
 
 
 def with_history_flag(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def history_reconciliation(log: DataFrame, history: DataFrame, as_of: datetime)
     past = log.where(until_day(yesterday(as_of)))
     logged_days = Lookup(day_presence(past), SOURCE_DAY)
     in_log = change_events(past).select(*EVENT_KEY, F.lit(True).alias("from_log"))
-    in_history = logged_days.join(with_day(history), "semi").select(*EVENT_KEY, F.lit(False).alias("from_log"))
+    recent = with_day(history.where(on_days(days_in(logged_days.table))))
+    in_history = logged_days.join(recent, "semi").select(*EVENT_KEY, F.lit(False).alias("from_log"))
     events = in_log.unionByName(in_history).groupBy(*EVENT_KEY)
     counts = (
         with_day(events.agg(F.bool_or("from_log").alias("logged"), F.bool_or(~F.col("from_log")).alias("loaded")))

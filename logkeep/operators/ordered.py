@@ -40,8 +40,9 @@ def preceding(
         rows.groupBy(*keys, SLICE)
         .agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
         .withColumns({name: fold(name).over(earlier_slices) for name, (fold, _) in totals.items()})
+        .dropna(how="all", subset=list(totals))
     )
-    return rows.join(carried, [*keys, SLICE]).withColumns(
+    return rows.join(carried, [*keys, SLICE], "left").withColumns(
         {name: _COMBINE[fold](name, fold(value).over(earlier_rows)) for name, (fold, value) in totals.items()}
     )
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType
 
 from logkeep.functions.events import is_change
 from logkeep.functions.names import name_time, retention_cutoff
-from logkeep.functions.times import is_midnight, utc_day
-from logkeep.operators.days import days_in
+from logkeep.functions.times import is_midnight, on_days, utc_day
+from logkeep.operators.days import days_in, materialize_with_days
 from logkeep.operators.history import EVENT_KEY, not_in_history
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.rules import RuleBook
@@ -86,7 +86,8 @@ def rules_only(rules: RuleBook, days: Sequence[date]) -> Purge:
 def purge_loss_check(log: DataFrame, history: DataFrame, purge: Purge) -> DataFrame:
     """The changes that ``purge`` would delete although the history lacks them, with the ``cause``."""
     doomed = purge.mark(log.where(is_change())).select(*EVENT_KEY, "file_name", F.col(CAUSE).alias("cause"))
-    return not_in_history(doomed.dropna(subset="cause"), history)
+    changes, days = materialize_with_days(doomed.dropna(subset="cause").distinct(), utc_day())
+    return not_in_history(changes, history.where(on_days(days)))
 
 
 def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_DEPTHS) -> DataFrame:
