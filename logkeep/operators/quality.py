@@ -32,9 +32,11 @@ def event_log_quality(log: DataFrame) -> DataFrame:
         "untitled_changes": (F.col("event") == CHANGE) & (F.col("data_presentation") == ""),
     }
     sums = [F.sum(name).alias(name) for name in ("row_count", *defects)]
+    # The hash only has to tell apart the few events of one id, and keeps their text out of the shuffle.
+    content = F.xxhash64(*log.drop(*ARRIVAL_COLUMNS, "copies").columns)
     events = (
         log.withColumn("named_at", name_time())
-        .groupBy(*log.drop(*ARRIVAL_COLUMNS, "copies").columns)
+        .groupBy("source", "id", content)
         .agg(F.count("*").alias("row_count"), *[F.count_if(test).alias(name) for name, test in defects.items()])
     )
     ids = events.groupBy("source", "id").agg(F.count("*").alias("events"), *sums)
