@@ -1,4 +1,4 @@
-"""The kinds of log events that the jobs tell apart."""
+"""Expressions on log rows: the kind of event, the source and the id."""
 
 from collections.abc import Collection
 

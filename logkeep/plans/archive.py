@@ -25,9 +25,9 @@ class Site:
     folders: LogFolders
     backup: Backup
 
-    def catalog(self) -> DataFrame:
-        """List and classify the files that are in the log folders now."""
-        return segment_catalog(self.folders.files())
+    def catalog(self, sources: DataFrame | None = None) -> DataFrame:
+        """List and classify the files that are now in the folders of ``sources``, or of all."""
+        return segment_catalog(self.folders.files(sources))
 
 
 def archive_segments(site: Site, segments: DataFrame, catalog: DataFrame, run: str | None = None) -> DataFrame:

@@ -150,14 +150,15 @@ def list_files(spark: SparkSession, root: SharedFolder) -> DataFrame:
     return _list(_top(spark), root, fs.FileType.File).drop("folder")
 
 
-def list_subfolders(spark: SparkSession, root: SharedFolder) -> DataFrame:
-    """List the files one level down, each with its ``folder``; the subfolders are listed in parallel.
+def list_subfolders(spark: SparkSession, root: SharedFolder, names: DataFrame | None = None) -> DataFrame:
+    """List the files of all subfolders, or of those with the given ``names``, in parallel; adds ``folder``.
 
     Spark's own file source would skip empty files and hold the whole listing in one process.
     """
-    folders = _list(_top(spark), root, fs.FileType.Directory).selectExpr("name AS folder")
-    finished = folders.where(~folders.folder.startswith(DRAFTS_PREFIX))
-    return _list(spread(finished, "folder"), root, fs.FileType.File)
+    if names is None:
+        found = _list(_top(spark), root, fs.FileType.Directory).select("name")
+        names = found.where(~found.name.startswith(DRAFTS_PREFIX))
+    return _list(spread(names.toDF("folder"), "folder").distinct(), root, fs.FileType.File)
 
 
 def _top(spark: SparkSession) -> DataFrame:

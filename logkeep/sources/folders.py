@@ -21,9 +21,9 @@ class LogFolders:
         self.spark = spark
         self.root = SharedFolder(spark, root)
 
-    def files(self) -> DataFrame:
-        """List every file as it is now, empty ones included: ``source``, ``file_name`` and ``size_bytes``."""
-        listing = list_subfolders(self.spark, self.root)
+    def files(self, sources: DataFrame | None = None) -> DataFrame:
+        """List the files of ``sources``, or of all, as they are now: ``source``, ``file_name`` and ``size_bytes``."""
+        listing = list_subfolders(self.spark, self.root, None if sources is None else sources.select("source"))
         return materialize(listing.selectExpr("folder AS source", "name AS file_name", "size_bytes"))
 
     def checksums(self) -> DataFrame:
