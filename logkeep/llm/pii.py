@@ -120,7 +120,7 @@ def fit_pii_tagger(
     """
     sample = bounded_sample(examples.select(whole_text().alias("text"), "spans"), max_examples, max_bytes)
     rows = sorted(
-        (text, sorted((span.start, span.end, span.kind) for span in spans or [] if span and None not in span))
+        (text, sorted((span.start, span.end, span.kind) for span in spans or [] if span and None not in tuple(span)))
         for text, spans in sample.collect()
     )
     kinds = sorted({kind for _, spans in rows for _, _, kind in spans})
