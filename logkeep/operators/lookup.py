@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from logkeep.session import materialize, materialize_and_measure
 
@@ -11,9 +12,7 @@ from logkeep.session import materialize, materialize_and_measure
 BROADCAST_BYTES = ("spark.logkeep.broadcastBytes", str(64 << 20))
 ROWS_PER_SALT = ("spark.logkeep.rowsPerSalt", "2000000")
 
-_SIZE = "coalesce(sum(octet_length(to_json(struct(`{}`)))), 0)"
 _SAMPLED_ROWS_PER_SALT = 100
-_MOST_SALTED_KEYS = 10_000
 
 
 class Lookup:
@@ -25,7 +24,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("source",)):
-        self.table, size = materialize_and_measure(table, F.expr(_SIZE.format("`, `".join(table.columns))))
+        self.table, size = materialize_and_measure(table, F.expr(f"coalesce(sum({_size(table.schema)}), 0)"))
         self.keys = list(keys)
         self.is_empty = size == 0
         self._fits_broadcast = size <= int(table.sparkSession.conf.get(*BROADCAST_BYTES))
@@ -43,9 +42,22 @@ class Lookup:
         return left.drop("_salts").join(right.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _salted_keys(self, rows: DataFrame) -> DataFrame:
-        """Find the most common keys from a sample. Keys that it misses are joined all the same, unsalted."""
+        """Find the most common keys from a sample. Keys that it misses are joined all the same, unsalted.
+
+        A salted key stands for millions of rows, which bounds the length of this list.
+        """
         rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int")
         counted = rows.select(*self.keys).sample(fraction, seed=0).groupBy(*self.keys).agg(salts.alias("_salts"))
-        return materialize(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS))
+        return materialize(counted.where("_salts > 1"))
+
+
+def _size(kind: DataType, path: Sequence[str] = ()) -> str:
+    """SQL for about the bytes that the value at ``path`` takes in a row."""
+    value = ".".join(f"`{name.replace('`', '``')}`" for name in path)
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_size(field.dataType, [*path, field.name]) for field in kind)])
+    if isinstance(kind, ArrayType | MapType):
+        return f"IF({value} IS NULL, 8, 24 + 8L * size({value}) + octet_length(string({value})))"
+    return f"8 + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8"

@@ -87,7 +87,7 @@ def runs(
         "after": F.expr(f"coalesce(after, lead(first) {in_lane})"),
     }
     pieces = (
-        _pieces(rows, keys, order, opens, min_length)
+        _pieces(rows, keys, order, opens, head_size or "1", min_length)
         .withColumn("_lane", F.expr(f"IF(before IS NULL OR after IS NULL, NULL, {SLICE})"))
         .withColumns(neighbours)
         .withColumn("_run", F.expr(f"count_if({opens}) {in_lane}"))
@@ -107,7 +107,9 @@ def runs(
     return whole.where(f"length >= {min_length} OR after IS NULL")
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str, min_length: int) -> DataFrame:
+def _pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], opens: str, head_size: str, min_length: int
+) -> DataFrame:
     """Cut each slice, as a sorted array, into runs. Copies vanish before the shuffle, short runs right after it."""
     others = [column for column in rows.columns if column not in (*keys, *order, SLICE)]
     is_cut = f"zip_with(array_prepend(_rows, NULL), _rows, (before, first) -> first IS NULL OR {opens})"
@@ -117,7 +119,7 @@ def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], opens: s
         struct(
             i AS _start, j - i AS length,
             get(_rows, i - 1) AS before, _rows[i] AS first, _rows[j - 1] AS last, get(_rows, j) AS after,
-            transform(sequence(i, j - 1), k -> _rows[k].{order[0]}) AS head
+            transform(sequence(i, int(least(j, i + ({head_size}))) - 1), k -> _rows[k].{order[0]}) AS head
         ),
         NULL
     ))"""
