@@ -86,18 +86,21 @@ def sample_log(log: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """Take each row with a chance of one in ``one_in``, by a hash of its content, so that row order plays no part.
 
     Returns distinct rows with the number of their ``sampled_copies``. Two copies go together. Of a larger
-    group the due share is taken, because taking all or none of it could sway an estimate at will.
+    group the due share is taken, because taking all or none of it could sway an estimate at will. Such groups
+    are found from three narrow columns; only their rows and the sampled ones are hashed and shuffled whole.
     """
-    hashed = log.withColumn("_hash", F.xxhash64(*log.columns))
-    large_groups = Lookup(hashed.groupBy("_hash").agg(F.count("*").alias("_size")).where("_size > 2"), ["_hash"])
-    draw = f"pmod(_hash, {one_in})"
+    keyed = log.withColumn("_key", F.xxhash64("source", "id", "event_time"))
+    repeated = Lookup(keyed.groupBy("_key").agg(F.expr("count(*) > 2 AS _repeated")).where("_repeated"), ["_key"])
+    draw = F.pmod(F.when(F.col("_repeated"), F.xxhash64(*log.columns)).otherwise(F.col("_key")), F.lit(one_in))
+    due_share = f"IF(_copies > 2, (_copies + _draw) DIV {one_in}, IF(_draw = 0, _copies, 0))"
     return (
-        large_groups.join(hashed)
-        .where(f"{draw} = 0 OR _size IS NOT NULL")
-        .groupBy(*hashed.columns, "_size")
-        .agg(F.expr(f"coalesce((_size + {draw}) DIV {one_in}, count(*)) AS sampled_copies"))
+        repeated.join(keyed)
+        .where(f"_repeated OR pmod(_key, {one_in}) = 0")
+        .groupBy(*log.columns, draw.alias("_draw"))
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("sampled_copies", F.expr(due_share))
         .where("sampled_copies > 0")
-        .drop("_hash", "_size")
+        .drop("_draw", "_copies")
     )
 
 
