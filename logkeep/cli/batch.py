@@ -10,16 +10,15 @@ from logkeep.cli.context import POLICY, SITE, Context, command
 from logkeep.functions.times import yesterday
 from logkeep.models import stall_risk
 from logkeep.operators.backups import backup_verify
-from logkeep.operators.probes import latest_event
 from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, rules_only
 from logkeep.operators.rule_analysis import purge_impact_estimate
 from logkeep.operators.sketches import active_users
-from logkeep.plans import alerts, archive, history, ingest, maintenance, purge, summaries
+from logkeep.plans import alerts, archive, history, ingest, maintenance, purge, summaries, upkeep
 from logkeep.queries.catalog import all_queries
 from logkeep.sources.backup import with_contents
 from logkeep.sources.exports import from_exporter_table
 from logkeep.sources.parquet import event_log_scan
-from logkeep.sources.table import unused_folders
+from logkeep.sources.store import in_months
 
 
 @command()
@@ -107,8 +106,8 @@ def update_last_changes(job: Context) -> None:
 @command("store", "months", "out")
 def summarise_activity(job: Context) -> DataFrame:
     """Update the history's daily summaries, and estimate distinct users and objects from them."""
-    table, months = job.store.change_history, job.args.months
-    rows = table.read(table.folders(by_month=months))
+    months = job.args.months
+    rows = job.store.change_history.read(in_months(months))
     return active_users(summaries.update_activity_sketches(rows, job.store.activity_sketches, months))
 
 
@@ -183,7 +182,7 @@ def roll_over(job: Context) -> DataFrame:
 @command("store", "as-of", "out")
 def probe(job: Context) -> DataFrame:
     """Probe every source of the stored log once, and record the answers."""
-    return job.store.probes.append(latest_event(job.log, job.args.as_of))
+    return alerts.take_probes(job.store, job.args.as_of)
 
 
 @command("store", "input", "settings", "out")
@@ -208,11 +207,18 @@ def score_pauses(job: Context) -> DataFrame:
 @command(*SITE, "out")
 def removable(job: Context) -> DataFrame:
     """List the log files that are safely archived and can be removed."""
-    return archive.removable_files(job.site)
+    return archive.removable_files(job.site.folders, job.backup, ingest_border(job.log))
+
+
+@command("store")
+def merge_small_files(job: Context) -> None:
+    """Merge the small files that many appends have left in the stored tables."""
+    for table in job.store.tables():
+        upkeep.merge_small_folders(table, at_least=2)
 
 
 @command("store")
 def leftovers(job: Context) -> None:
     """Print the table folders that are no longer in use and can be removed."""
-    for path in unused_folders(job.spark, job.args.store):
+    for path in upkeep.unused_folders(job.spark, job.args.store):
         print(path)

@@ -1,6 +1,4 @@
-"""Expressions on log rows: the kind of event, the source and the id."""
-
-from collections.abc import Collection
+"""Expressions on log rows: the kind of event and the id."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,11 +26,6 @@ def is_audit_event() -> Column:
     return F.expr(f"event IN ('{CHANGE}', '{LOGIN}')")
 
 
-def of_sources(sources: Collection[str] | None) -> Column:
-    """A row of one of ``sources``, or any row for None. The stored log is sorted by source, so scans skip the rest."""
-    return F.lit(True) if sources is None else F.col("source").isin(list(sources))
-
-
 def id_block() -> Column:
     """The block of 64 ids that a row's id is in. Ids are counters, so a mask per block holds a set of them tightly."""
     return F.expr("id >> 6")

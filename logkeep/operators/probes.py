@@ -10,7 +10,7 @@ from logkeep.functions.times import HOUR, instant, period_no
 from logkeep.operators.ordered import SLICE, runs, same
 from logkeep.schemas import PROBES
 
-STATUS_OK = 200
+STATUS_OK, STATUS_UNREADABLE = 200, 500
 
 
 def is_up(status: str = "status") -> Column:

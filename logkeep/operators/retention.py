@@ -3,33 +3,33 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from logkeep.functions.events import is_change
 from logkeep.functions.names import name_time, retention_cutoff
 from logkeep.functions.times import is_midnight, on_days, utc_day
-from logkeep.operators.days import days_in, materialize_with_days
+from logkeep.operators.days import materialize_with_days
 from logkeep.operators.history import EVENT_KEY, not_in_history
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.rules import RuleBook
+from logkeep.operators.rules import OUTCOMES, RuleBook, is_noise
 from logkeep.operators.settings import Settings
-from logkeep.schemas import DATE, STRING, schema
+from logkeep.schemas import STRING, TIMESTAMP, schema
 from logkeep.session import materialize
 
 CAUSE = "_cause"
 COMPARED_DEPTHS = (1, 7, 14, 20, 30)
 
-_ORDERS = schema(source=STRING, cutoff=STRING, rule_days=ArrayType(DATE))
+_ORDERS = schema(source=STRING, cutoff=STRING, ingested_until=TIMESTAMP)
 
 
-def ingest_border(log: DataFrame) -> DataFrame:
+def ingest_border(log: DataFrame, *totals: Column) -> DataFrame:
     """Each source's greatest file name and its time, the ``border``: the segment now being ingested.
 
     If that name is invalid the border is null, and nothing is archived or deleted for the source.
+    Further ``totals`` per source are computed in the same pass.
     """
-    greatest = log.groupBy("source").agg(F.max("file_name").alias("max_file_name"))
+    greatest = log.groupBy("source").agg(F.max("file_name").alias("max_file_name"), *totals)
     return greatest.withColumn("border", name_time("max_file_name"))
 
 
@@ -44,43 +44,40 @@ def retention_cutoffs(borders: DataFrame, settings: Settings) -> DataFrame:
 class Purge:
     """A decision about which rows to delete, which can be previewed or applied.
 
-    ``orders`` has one row per ``source`` and either or both of two columns. Rows whose file name sorts
-    before the ``cutoff`` go. So do rows that match one of the ``rules`` on a day in the list ``rule_days``,
-    except those exactly at midnight.
+    ``orders`` has one row for each ``source`` to purge. Its rows go if their file name sorts before the
+    ``cutoff``, or if they match one of the ``rules`` on one of the ``rule_days``, except exactly at midnight.
+    Rows that were ingested after ``ingested_until`` stay. Both columns may be null or absent.
     """
 
-    def __init__(self, orders: DataFrame, rules: RuleBook | None = None):
+    def __init__(self, orders: DataFrame, rules: RuleBook | None = None, rule_days: Sequence[date] = ()):
         self.rules = rules
-        self.has_retention = "cutoff" in orders.columns
-        self._orders = Lookup(orders.to(_ORDERS).selectExpr("source", "struct(cutoff, rule_days) AS _order"))
+        self.rule_days = rule_days
+        order = "struct(cutoff, ingested_until) AS _order"
+        self._orders = Lookup(orders.to(_ORDERS).selectExpr("source", order))
 
-    def days_with_rules(self) -> list[date]:
-        """Return the days on which any source's rules apply."""
-        return days_in(self._orders.table, F.explode("_order.rule_days")) if self.rules else []
+    def latest_cutoffs(self, bucket: Column) -> dict[int, str | None]:
+        """Return the greatest cutoff for each ``bucket`` of sources that has an order."""
+        return dict(self._orders.table.groupBy(bucket).agg(F.max("_order.cutoff")).collect())
 
-    def mark(self, log: DataFrame, apply_rules: bool = True) -> DataFrame:
-        """Add the column ``CAUSE``: ``retention``, else ``rule``, or null for a row that stays."""
+    def mark(self, log: DataFrame) -> DataFrame:
+        """Add the rules' ``OUTCOMES`` and the ``CAUSE``: ``retention``, else ``rule``, or null for a row that stays."""
         rows = self._orders.join(log)
-        cause = F.when(F.expr("file_name < _order.cutoff"), "retention")
-        if self.rules and apply_rules:
-            is_due = F.array_contains("_order.rule_days", utc_day()) & ~is_midnight()
-            rows = self.rules.match(rows, where=is_due, name="_matches")
-            cause = cause.when(F.expr("size(_matches) > 0"), "rule")
-        return rows.withColumn(CAUSE, cause).drop("_order", "_matches")
+        is_due = F.expr("_order IS NOT NULL AND (ingested_at > _order.ingested_until) IS NOT TRUE")
+        if self.rules:
+            rows = self.rules.judge(rows, where=is_due & on_days(self.rule_days) & ~is_midnight())
+        else:
+            rows = rows.withColumn(OUTCOMES, F.lit(None).cast("array<int>"))
+        is_expired = is_due & F.expr("file_name < _order.cutoff")
+        return rows.withColumn(CAUSE, F.when(is_expired, "retention").when(is_noise(), "rule")).drop("_order")
 
     def survivors(self, log: DataFrame) -> DataFrame:
         """The rows that stay, unchanged."""
-        return self.mark(log).where(f"{CAUSE} IS NULL").drop(CAUSE)
-
-
-def with_rule_days(orders: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Order the rules of every source to be applied on the same ``days``."""
-    return orders.withColumn("rule_days", F.lit(list(days)).cast("array<date>"))
+        return self.mark(log).where(f"{CAUSE} IS NULL").drop(CAUSE, OUTCOMES)
 
 
 def rules_only(rules: RuleBook, days: Sequence[date]) -> Purge:
     """The purge that applies every source's rules on ``days``, and no retention."""
-    return Purge(with_rule_days(rules.usable().select("source").distinct(), days), rules)
+    return Purge(rules.usable().select("source").distinct(), rules, days)
 
 
 def purge_loss_check(log: DataFrame, history: DataFrame, purge: Purge) -> DataFrame:

@@ -1,53 +1,48 @@
 """Purge rules: hand-written Spark SQL conditions that mark some of a source's events as noise."""
 
-import logging
 from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkeep.operators.lookup import Lookup
-from logkeep.session import materialize
+from logkeep.operators.rule_trials import find_defects
+from logkeep.session import in_utc, materialize
 
-logger = logging.getLogger(__name__)
+# A row's list of outcomes has the number n of each condition that is true, and -n - 2 for each that failed.
+OUTCOMES = "_outcomes"
+# Conditions are numbered in groups of this many. A row passes over the groups in which its source has none.
+GROUP_SIZE = 32
 
-# Different rule texts become part of the query plan, which cannot grow without end. Any number of sources
-# and rules may share them.
-MOST_TEXTS = 20_000
+_NO_MATCH = -1
 
 
 class RuleBook:
     """The rules of all sources (``rule_id``, ``source``, ``predicate``), checked against the log's columns.
 
     Every different usable text is compiled once and gets a number, its ``condition``. A log row is tested
-    only against the conditions of its own source. ``rules`` is the given table with each rule's
-    ``condition`` or, if it is unusable, its ``defect``.
+    only against the conditions of its own source, and always in UTC. ``rules`` is the given table with each
+    rule's ``condition`` or, if it is unusable, its ``defect``.
     """
 
     def __init__(self, rules: DataFrame, log_schema: StructType):
         spark = rules.sparkSession
-        texts = sorted(text for (text,) in rules.select("predicate").dropna().distinct().take(MOST_TEXTS + 1))
-        if len(texts) > MOST_TEXTS:
-            raise ValueError(f"More than {MOST_TEXTS} different rule texts; split the sources over several runs.")
-
-        no_rows = _empty_log(spark, log_schema)
-        defects = {text: _defect(text, no_rows) for text in texts}
-        self._usable = [text for text in texts if defects[text] is None]
+        texts = sorted(text for (text,) in rules.select("predicate").dropna().distinct().collect())
+        defects = find_defects(spark, texts, log_schema)
+        self._usable = [text for text, defect in zip(texts, defects) if defect is None]
         numbers = {text: number for number, text in enumerate(self._usable)}
         verdicts = pa.table(
             {
                 "predicate": pa.array(texts, pa.string()),
-                "condition": pa.array([numbers.get(text) for text in texts], pa.int32()),
-                "defect": pa.array([defects[text] for text in texts], pa.string()),
+                "condition": pa.array(map(numbers.get, texts), pa.int32()),
+                "defect": pa.array(defects, pa.string()),
             }
         )
         defect = "IF(predicate IS NULL, 'no predicate', defect) AS defect"
-        judged = rules.join(F.broadcast(spark.createDataFrame(verdicts)), "predicate", "left")
+        judged = rules.join(spark.createDataFrame(verdicts), "predicate", "left")
         self.rules = materialize(judged.selectExpr("rule_id", "source", "predicate", "condition", defect))
 
     def usable(self) -> DataFrame:
@@ -58,56 +53,58 @@ class RuleBook:
         """The rules that are skipped, each with its ``defect``."""
         return self.rules.where("condition IS NULL").drop("condition")
 
-    def match(self, log: DataFrame, where: Column | None = None, name: str = "matches") -> DataFrame:
-        """Add the list of its source's conditions that are true for each row; it is empty outside ``where``."""
-        if not self._usable:
-            return log.withColumn(name, F.array().cast("array<int>"))
-        # try_to_binary turns any error in its argument into null. So a rule that fails on a row, as by
-        # dividing by zero, does not match that row and does not stop the job for all other sources.
-        holds = f"try_to_binary(IF({_choose(self._usable, 0)}, '', NULL), 'utf-8') IS NOT NULL"
-        matches = F.expr(f"filter(_conditions, _condition -> {holds})")
+    def judge(self, log: DataFrame, where: Column | None = None) -> DataFrame:
+        """Add each row's ``OUTCOMES``, which ``is_noise`` and ``failed_conditions`` read; none outside ``where``."""
+        groups = [_group_outcomes(self._usable, first) for first in range(0, len(self._usable), GROUP_SIZE)]
+        if not groups:
+            return log.withColumn(OUTCOMES, F.array().cast("array<int>"))
+        outcomes = F.expr(f"concat({', '.join(groups)})")
         if where is not None:
-            matches = F.when(where, matches)
+            outcomes = F.when(where, outcomes).otherwise(F.array())
         rows = self._conditions.join(log).alias("event_log")
-        return rows.withColumn(name, F.coalesce(matches, F.array())).drop("_conditions")
+        return in_utc(rows, lambda rows: rows.withColumn(OUTCOMES, outcomes)).drop("_conditions", "_groups")
+
+    def match(self, log: DataFrame) -> DataFrame:
+        """Add ``matches``, the list of its source's conditions that are true for each row."""
+        in_order = f"sort_array(array_append({OUTCOMES}, {_NO_MATCH}), false)"
+        without_failures = f"slice({in_order}, 1, int(array_position({in_order}, {_NO_MATCH})) - 1)"
+        matches = F.expr(f"IF(array_min({OUTCOMES}) < 0, {without_failures}, {OUTCOMES})")
+        return self.judge(log).withColumn("matches", matches).drop(OUTCOMES)
+
+    def failing(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Turn numbers of ``rows`` by ``source`` and ``failed`` conditions into each rule's ``failed_rows``."""
+        outcomes = counts.select("source", *keys, "rows", F.explode("failed").alias("outcome")).where("outcome < 0")
+        failures = outcomes.groupBy("source", F.expr("-outcome - 2 AS condition"), *keys)
+        totals = failures.agg(F.sum("rows").alias("failed_rows"))
+        return self.rules.join(totals, ["source", "condition"]).drop("condition", "defect")
 
     @cached_property
     def _conditions(self) -> Lookup:
-        conditions = F.sort_array(F.collect_set("condition"))
-        return Lookup(self.usable().groupBy("source").agg(conditions.alias("_conditions")))
+        conditions, groups = F.collect_set("condition"), F.collect_set(F.expr(f"int(condition DIV {GROUP_SIZE})"))
+        return Lookup(self.usable().groupBy("source").agg(conditions.alias("_conditions"), groups.alias("_groups")))
+
+
+def is_noise() -> Column:
+    """Whether any rule matches a judged row."""
+    return F.expr(f"(array_max({OUTCOMES}) >= 0) IS TRUE")
+
+
+def failed_conditions() -> Column:
+    """A judged row's outcomes if any rule failed on it, else null."""
+    return F.expr(f"IF(array_min({OUTCOMES}) < 0, {OUTCOMES}, NULL)")
+
+
+def _group_outcomes(texts: Sequence[str], first: int) -> str:
+    """SQL for the outcomes of the group of conditions that starts with the number ``first``."""
+    outcomes = ", ".join(_outcome(text, number) for number, text in enumerate(texts[first : first + GROUP_SIZE], first))
+    return f"IF(array_contains(_groups, {first // GROUP_SIZE}), array_remove(array({outcomes}), {_NO_MATCH}), array())"
 
 
-def _choose(texts: Sequence[str], first: int) -> str:
-    """SQL that evaluates the text numbered ``_condition``, finding it by halving.
+def _outcome(text: str, number: int) -> str:
+    """SQL for one condition. It stands in a branch, from which Spark moves no part of it elsewhere.
 
-    Each text stands in a branch, from which Spark moves no part of it elsewhere.
+    try_to_binary turns any error in its argument into null. So a rule that fails on a row, as by dividing
+    by zero, does not match that row and does not stop the job for all other sources.
     """
-    if len(texts) == 1:
-        return f"IF(_condition = {first}, ({texts[0]}\n), false)"
-    half = len(texts) // 2
-    return f"IF(_condition < {first + half}, {_choose(texts[:half], first)}, {_choose(texts[half:], first + half)})"
-
-
-def _empty_log(spark: SparkSession, log_schema: StructType) -> DataFrame:
-    no_rows = spark.createDataFrame([], log_schema)
-    if "user" not in map(str.lower, log_schema.names):
-        # Spark reads an unknown column `user` as the current user, so `user <> ''` would match every
-        # row. Two columns of that name make it an error instead.
-        no_rows = no_rows.selectExpr("*", "0 AS user", "1 AS user")
-    return no_rows.alias("event_log")
-
-
-def _defect(text: str, no_rows: DataFrame) -> str | None:
-    """Let Spark say why ``text`` is not a repeatable condition on one log row, without running anything."""
-    try:
-        # Alone, a text cannot close parentheses that it did not open; within them, a dangling word is no
-        # alias. The lambda rules out subqueries, and max rules out aggregates, windows and random values.
-        trial = no_rows.agg(F.max(F.array(F.expr(text))), F.expr(f"max(transform(array(0), _condition -> ({text}\n)))"))
-        # Asking for the files optimizes the plan, which fails on constants such as a malformed date.
-        trial.inputFiles()
-        defect = None if trial.dtypes[0][1] == "array<boolean>" else "not a boolean condition"
-    except (PySparkException, Py4JJavaError) as error:
-        defect = str(error).strip().splitlines()[0]
-    if defect:
-        logger.warning("Skipping the rule %r: %s", text, defect)
-    return defect
+    holds = f"length(try_to_binary(IF(({text}\n), 'x', ''), 'utf-8'))"
+    return f"IF(array_contains(_conditions, {number}), coalesce({holds}, -1) * {number + 1} - 1, {_NO_MATCH})"

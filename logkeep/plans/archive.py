@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logkeep.functions.names import SHARED_FILE
 from logkeep.operators.backups import restorable_members, with_verdict
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.segments import archive_manifest, closed_segments, segment_catalog, valid_segments
+from logkeep.operators.segments import archive_manifest, closed_segments, newest_segment, segment_catalog
 from logkeep.schemas import BUNDLES, UNSOUND_ARCHIVES
 from logkeep.session import materialize
 from logkeep.sources.backup import Backup, unpack, with_contents
@@ -35,12 +35,16 @@ def archive_segments(site: Site, segments: DataFrame, catalog: DataFrame, run: s
 
     Returns the segments with their bundle's ``outcome`` (see ``Backup.secure``) and ``status``:
     ``archived``, ``blocked`` or ``failed``. Sound archives are kept, so a rerun finishes a stopped run.
+    A bundle whose files are unchanged since it was recorded is neither opened nor recorded again.
     """
+    recorded = site.store.bundles.read("status = 'archived'").groupBy(*FILE)
+    known = recorded.agg(F.collect_set("stamp").alias("known_stamps"))
+    manifest = archive_manifest(segments, catalog).join(known, FILE, "left")
     status = F.when(F.col("blocked"), "blocked").when(F.col("error").isNull(), "archived").otherwise("failed")
-    bundles = site.backup.secure(archive_manifest(segments, catalog), site.folders).withColumns(
+    bundles = site.backup.secure(manifest, site.folders).withColumns(
         {"status": status, "run": F.lit(run or uuid.uuid4().hex)}
     )
-    site.store.bundles.append(bundles.select(*BUNDLES.names))
+    site.store.bundles.append(bundles.where("array_contains(known_stamps, stamp) IS NOT TRUE").select(*BUNDLES.names))
     site.folders.release(_originals(bundles.where("status = 'archived'")))
     return bundles
 
@@ -51,13 +55,22 @@ def archive_closed(site: Site, borders: DataFrame) -> DataFrame:
     return archive_segments(site, closed_segments(catalog, borders.select("source", "border")), catalog)
 
 
-def removable_files(site: Site) -> DataFrame:
-    """The files (``source``, ``file_name``) that are archived and still on disk with the size they had then."""
-    catalog = site.catalog()
-    archived = site.store.bundles.read().where("status = 'archived'")
-    on_disk = archive_manifest(valid_segments(catalog), catalog)
-    bundles = on_disk.join(archived, [*FILE, "members", "freed_bytes"], "semi")
-    return _originals(bundles).select("source", F.explode("file_names").alias("file_name"))
+def removable_files(folders: LogFolders, backup: Backup, borders: DataFrame) -> DataFrame:
+    """List the segments and sidecars whose bytes, as they are now, lie in a sound archive. No record is trusted.
+
+    A segment counts once the log or the folder has moved past it. It is ``unconfirmed`` if only the folder
+    has, so that the log may lack some of its events. A source without a border has nothing to remove.
+    """
+    catalog = segment_catalog(folders.files())
+    limits = newest_segment(catalog).join(borders.dropna(subset="border"), "source")
+    passed = closed_segments(catalog, limits, before="greatest(border, newest_segment)")
+    bundles = backup.verified(archive_manifest(passed, catalog), folders).selectExpr(
+        "source",
+        f"explode(array_remove(members, '{SHARED_FILE}')) AS file_name",
+        "archive_name",
+        "segment_time >= border AS unconfirmed",
+    )
+    return bundles.join(catalog, FILE).select(*FILE, "archive_name", "size_bytes", "unconfirmed")
 
 
 def restore(archives: DataFrame, target: LogFolders, store: Store, backup: Backup | None = None) -> DataFrame:

@@ -1,32 +1,35 @@
 """The whole upkeep, always in this order: archive, load the history, apply retention, apply the rules.
 
 Each stage commits before the next begins, and a stage that fails ends the run. So no log row is deleted
-before the history has been loaded from it.
+before the history has been loaded from it. Both stages work on one snapshot of the log, so rows that
+another job appends meanwhile are left for the next cycle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logkeep.functions.times import instant, load_day, utc_day, yesterday
-from logkeep.operators.days import SOURCE_DAY, with_day
+from logkeep.functions.events import is_change
+from logkeep.functions.times import instant, load_day, on_days, utc_day, yesterday
+from logkeep.operators.days import SOURCE_DAY, days_in, with_day
 from logkeep.operators.lookup import Lookup
-from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs, with_rule_days
+from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs
 from logkeep.operators.rules import RuleBook
 from logkeep.operators.segments import ingest_lag, rollover_segments
 from logkeep.operators.settings import Settings
 from logkeep.operators.stalls import pauses, stalled_sources
 from logkeep.plans.archive import Site, archive_closed, archive_segments
 from logkeep.plans.history import backfill, load_days
-from logkeep.plans.purge import PURGE_COUNTS, apply_purge
-from logkeep.session import materialize
-from logkeep.sources.store import Store
+from logkeep.plans.purge import DELETED, apply_purge, purge_snapshot
+from logkeep.session import materialize, materialize_and_measure
+from logkeep.sources.store import Store, log_days
+from logkeep.sources.table import Snapshot, redo_on_conflict
 
-# Up to this many sources are named in the scans of the log, which can then skip the rows of all others.
-FEW_SOURCES = 100
+_ROWS_LEFT = f"log_rows - {' - '.join(DELETED)} AS rows_left"
 
 
 @dataclass(frozen=True)
@@ -47,20 +50,23 @@ def plan_cycles(triggers: DataFrame, settings: Settings) -> DataFrame:
     return materialize(cycles.withColumn("load_day", day).drop("offset_s"))
 
 
-def load_and_purge(
-    store: Store, cycles: DataFrame, rules: RuleBook, count_all_sources: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Do the table work of planned cycles; return the history rows added and the counts of ``apply_purge``.
+def run_in_order(store: Store, cycles: DataFrame, rules: RuleBook) -> None:
+    """Do the table work of any number of planned cycles, with the same result as doing them one by one.
+
+    A source's cycles that share their run day and load day amount to one load and one purge. The first such
+    groups of all sources are done together in one wave, then the second ones, and so on.
 
-    Several cycles of one source are done together: all their days are loaded before anything is deleted.
+    If the cycles have a column ``ingested_until``, each sees only the log rows that were ingested by then.
     """
-    active = cycles.dropna(subset="cutoff")
-    sources = None if count_all_sources else _sources_if_few(active)
-    days = active.selectExpr("source", "load_day AS event_day").distinct()
-    added = load_days(store.event_log, store.change_history, days, sources)
-    yesterdays = F.collect_set(F.date_sub(utc_day("run_time"), 1))
-    orders = active.groupBy("source").agg(F.max("cutoff").alias("cutoff"), yesterdays.alias("rule_days"))
-    return added, apply_purge(store, Purge(orders, rules), sources)
+    in_turn = Window.partitionBy("source", "rule_day").orderBy("load_day")
+    dated = cycles.dropna(subset="cutoff").withColumn("rule_day", F.date_sub(utc_day("run_time"), 1))
+    numbered = dated.withColumn("turn", F.dense_rank().over(in_turn))
+    numbered, waves = materialize_and_measure(numbered, F.collect_set(F.struct("rule_day", "turn")))
+    for day, turn in sorted((date.fromisoformat(wave["rule_day"]), wave["turn"]) for wave in waves):
+        wave = numbered.where((F.col("rule_day") == day) & (F.col("turn") == turn))
+        if "ingested_until" in wave.columns:
+            wave = _skip_to_first_change(store, wave, rules, day)
+        _run_wave(store, store.event_log.snapshot(), wave, rules, day)
 
 
 def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
@@ -70,10 +76,10 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     even if the rules have since deleted the rows that it came from. A source with a failed bundle is not
     noted as finished, so the next run tries again.
     """
-    store = site.store
+    store, log = site.store, site.store.event_log.snapshot()
     border = F.coalesce("pending", "border")
     known = materialize(
-        ingest_border(store.event_log.read())
+        ingest_border(log.read(), F.count("*").alias("log_rows"))
         .join(store.borders.read(), "source", "full")
         .withColumns({"border": border, "pending": F.when(~border.eqNullSafe(F.col("finished")), border)})
     )
@@ -82,7 +88,7 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     due = known.dropna(subset="pending").select("source", "border")
     bundles = archive_closed(site, due)
     cycles = plan_cycles(due.withColumn("run_time", instant(as_of)), policy.settings)
-    added, purged = load_and_purge(store, cycles, policy.rules, count_all_sources=True)
+    added, purged = _run_wave(store, log, cycles, policy.rules, yesterday(as_of))
 
     tallies = bundles.selectExpr(
         "source",
@@ -94,8 +100,8 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     report = materialize(known.join(counts, "source", "left").fillna(0))
     finished = F.coalesce(F.when(F.col("failed") == 0, F.col("pending")), "finished")
     store.borders.replace(report.select("source", finished.alias("finished")), shuffle=False)
-    return report.dropna(subset="max_file_name").select(
-        "source", "border", "archived", "blocked", "history_added", *PURGE_COUNTS
+    return report.dropna(subset="max_file_name").selectExpr(
+        "source", "border", "archived", "blocked", "history_added", *DELETED, _ROWS_LEFT
     )
 
 
@@ -106,28 +112,71 @@ def stall_rollover(site: Site, policy: Policy, probes: DataFrame, as_of: datetim
     counts from the log's border, so that the time of the stall is not lost from the depth.
     """
     stalled = stalled_sources(pauses(probes, policy.settings)).select("source")
-    borders = ingest_border(site.store.event_log.read()).join(stalled, "source")
+    log = site.store.event_log.snapshot()
+    borders = ingest_border(log.read()).join(stalled, "source")
     catalog = site.catalog()
     behind = materialize(ingest_lag(catalog, borders).where("is_behind"))
     bundles = archive_segments(site, rollover_segments(catalog, behind), catalog)
     triggers = behind.select("source", "border", instant(as_of).alias("run_time"))
-    load_and_purge(site.store, plan_cycles(triggers, policy.settings), policy.rules)
+    _run_wave(site.store, log, plan_cycles(triggers, policy.settings), policy.rules, yesterday(as_of))
     return bundles
 
 
 def catch_up(store: Store, policy: Policy, as_of: datetime) -> DataFrame:
     """After downtime, load all missed days and apply the rules to all past days; report per source and day."""
-    log = store.event_log
-    cutoffs = Lookup(retention_cutoffs(ingest_border(log.read()), policy.settings).dropna(subset="cutoff"))
-    added = backfill(cutoffs.join(log.read(), "semi"), store.change_history, as_of)
-    past = [day for day in map(date.fromisoformat, log.partition_values("by_day")) if day <= yesterday(as_of)]
-    purged = apply_purge(store, Purge(with_rule_days(cutoffs.table, past), policy.rules))
-    return _sums(SOURCE_DAY, _as_counts(added), purged)
+    log = store.event_log.snapshot()
+    totals = F.count("*").alias("log_rows"), F.max("file_name").alias("file_name")
+    sizes = materialize(with_day(log.read()).groupBy(*SOURCE_DAY).agg(*totals))
+    cutoffs = Lookup(retention_cutoffs(ingest_border(sizes), policy.settings).dropna(subset="cutoff"))
+    purge = Purge(cutoffs.table, policy.rules, [day for day in days_in(sizes) if day <= yesterday(as_of)])
+    added, purged = _load_then_purge(
+        store, log, lambda log: backfill(cutoffs.join(log.read(), "semi"), store.change_history, as_of), purge
+    )
+    report = _sums(SOURCE_DAY, _as_counts(added), purged, sizes.drop("file_name"))
+    return report.selectExpr(*SOURCE_DAY, "history_added", *DELETED, _ROWS_LEFT)
+
+
+def _run_wave(
+    store: Store, log: Snapshot, cycles: DataFrame, rules: RuleBook, rule_day: date
+) -> tuple[DataFrame, DataFrame]:
+    """Do cycles that have one load day per source; return the history rows added and the numbers deleted."""
+    active = cycles.dropna(subset="cutoff")
+    first = [F.min(name).alias(name) for name in ("load_day", "ingested_until") if name in cycles.columns]
+    days = active.groupBy("source").agg(*first).withColumnRenamed("load_day", "event_day")
+    purge = _purge_of(active, rules, rule_day)
+    return _load_then_purge(store, log, lambda log: load_days(log, store.change_history, days), purge)
+
+
+def _load_then_purge(
+    store: Store, log: Snapshot, load: Callable[[Snapshot], DataFrame], purge: Purge
+) -> tuple[DataFrame, DataFrame]:
+    """If another job rewrites the log meanwhile, both stages are done again on the log as it then stands."""
+    added = []
+
+    def attempt() -> DataFrame:
+        current = store.event_log.snapshot() if added else log
+        added.append(load(current))
+        return purge_snapshot(store, current, purge)
+
+    purged = redo_on_conflict(attempt)
+    return reduce(DataFrame.union, added), purged
+
+
+def _purge_of(cycles: DataFrame, rules: RuleBook, rule_day: date) -> Purge:
+    last = [F.max(name).alias(name) for name in ("cutoff", "ingested_until") if name in cycles.columns]
+    return Purge(cycles.groupBy("source").agg(*last), rules, [rule_day])
 
 
-def _sources_if_few(cycles: DataFrame) -> list[str] | None:
-    sources = [source for (source,) in cycles.select("source").distinct().take(FEW_SOURCES + 1)]
-    return sources if len(sources) <= FEW_SOURCES else None
+def _skip_to_first_change(store: Store, wave: DataFrame, rules: RuleBook, rule_day: date) -> DataFrame:
+    """Do the cycles that ran before their day's first change came in, and so only purge; return the others."""
+    days = days_in(wave, "load_day")
+    changes = store.event_log.read(log_days(days) & on_days(days) & is_change())
+    arrivals = changes.groupBy("source", utc_day().alias("load_day")).agg(F.min("ingested_at").alias("first_change"))
+    is_early = F.expr("(ingested_until < first_change) IS TRUE")
+    wave, any_early = materialize_and_measure(wave.join(arrivals, ["source", "load_day"], "left"), F.bool_or(is_early))
+    if any_early:
+        apply_purge(store, _purge_of(wave.where(is_early), rules, rule_day))
+    return wave.where(~is_early)
 
 
 def _as_counts(added: DataFrame) -> DataFrame:

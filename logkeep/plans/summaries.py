@@ -1,6 +1,7 @@
 """Jobs that keep small tables derived from the log and the history."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,20 +10,22 @@ from logkeep.operators.history import auth_events
 from logkeep.operators.identities import identity_periods
 from logkeep.operators.rule_analysis import sample_log
 from logkeep.operators.sketches import activity_sketches
-from logkeep.sources.store import Store
+from logkeep.sources.store import Store, in_months
 from logkeep.sources.table import Table
 
 
-def update_last_changes(history: Table, last_changes: Table, months: Iterable[int] | None = None) -> None:
+def update_last_changes(history: Table, last_changes: Table, months: Collection[int] | None = None) -> None:
     """Upsert ``months`` of the history (by default all), one at a time, into the table of last changes."""
-    for month in map(int, history.partition_values("by_month")) if months is None else months:
-        rows = history.read(history.folders(by_month=[month]))
-        last_changes.replace(merge_last_changes(last_changes.read(), rows, month), shuffle=False)
+    stored = history.snapshot()
+    if months is None:
+        months = sorted(month for (month,) in stored.scan.select("by_month").distinct().collect())
+    for month in months:
+        last_changes.rewrite(partial(_with_month, stored.read(in_months([month])), month), shuffle=False)
 
 
-def update_activity_sketches(history: DataFrame, sketches: Table, months: Iterable[int] | None = None) -> DataFrame:
+def update_activity_sketches(history: DataFrame, sketches: Table, months: Collection[int] | None = None) -> DataFrame:
     """Summarise ``history``, which is all of it or just ``months``, by source and day; return all summaries."""
-    sketches.replace(activity_sketches(history), sketches.folders(by_month=months))
+    sketches.rewrite(lambda _: activity_sketches(history), in_months(months))
     return sketches.read()
 
 
@@ -35,3 +38,7 @@ def record_identity_periods(log: DataFrame, store: Store) -> DataFrame:
 def refresh_sample(log: DataFrame, store: Store) -> DataFrame:
     """Replace ``log_sample``, on which rules can be tried cheaply, and return it."""
     return store.log_sample.replace(sample_log(log), shuffle=False)
+
+
+def _with_month(history: DataFrame, month: int, last_changes: DataFrame) -> DataFrame:
+    return merge_last_changes(last_changes, history, month)

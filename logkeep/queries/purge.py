@@ -1,15 +1,17 @@
 """Retention and purge rules: the deletes, and previews to run before them."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logkeep.functions.times import yesterday
 from logkeep.operators import retention, rule_analysis, settings
-from logkeep.operators.retention import Purge, rules_only, with_rule_days
+from logkeep.operators.retention import Purge, rules_only
 from logkeep.plans.purge import apply_purge
 from logkeep.plans.summaries import refresh_sample
 from logkeep.queries.dataset import AS_OF, DELIVERIES, Dataset
+from logkeep.session import side_by_side
 from logkeep.streaming.events import filter_noise
 from logkeep.streaming.runner import replay
 
@@ -17,13 +19,13 @@ from logkeep.streaming.runner import replay
 def retention_purge(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the rows of segments older than their source's depth; return the log that is left."""
     data = Dataset(spark, folder)
-    return _purged_log(data, Purge(_cutoffs(data)))
+    return _purged_log(data, lambda: Purge(_cutoffs(data)))
 
 
 def rule_purge(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Delete yesterday's rows that match a rule of their source; return the log that is left."""
     data = Dataset(spark, folder)
-    return _purged_log(data, rules_only(data.rules, [yesterday(as_of)]))
+    return _purged_log(data, lambda: rules_only(data.rules, [yesterday(as_of)]))
 
 
 def rule_filter_stream(spark: SparkSession, folder: str, deliveries: int = DELIVERIES) -> DataFrame:
@@ -52,7 +54,7 @@ def retention_depth_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def purge_loss_check(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The changes that purging now would lose for good, because the history lacks them."""
     data = Dataset(spark, folder)
-    purge = Purge(with_rule_days(_cutoffs(data), [yesterday(as_of)]), data.rules)
+    purge = Purge(_cutoffs(data), data.rules, [yesterday(as_of)])
     return retention.purge_loss_check(data.event_log, data.change_history, purge)
 
 
@@ -90,7 +92,7 @@ def _cutoffs(data: Dataset) -> DataFrame:
     return retention.retention_cutoffs(retention.ingest_border(data.event_log), data.settings)
 
 
-def _purged_log(data: Dataset, purge: Purge) -> DataFrame:
-    store = data.new_store("event_log")
+def _purged_log(data: Dataset, decide: Callable[[], Purge]) -> DataFrame:
+    store, purge = side_by_side(data.spark, lambda: data.new_store("event_log"), decide)
     apply_purge(store, purge)
     return store.event_log.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkeep.operators import backups, segments
 from logkeep.operators.retention import ingest_border
-from logkeep.plans.archive import archive_closed, restore
+from logkeep.plans import archive
 from logkeep.queries.dataset import Dataset
 from logkeep.session import scratch_folder
 from logkeep.sources.backup import with_contents
@@ -16,7 +16,7 @@ def segment_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle every closed segment into a ZIP and remove the originals; return the members as read back."""
     data = Dataset(spark, folder)
     site = data.new_site()
-    bundles = archive_closed(site, ingest_border(data.event_log))
+    bundles = archive.archive_closed(site, ingest_border(data.event_log))
     written = bundles.where("status = 'archived'").select("source", "archive_name")
     return with_contents(written, site.backup).selectExpr("source", "archive_name", "inline(contents)")
 
@@ -27,15 +27,23 @@ def archive_resume(spark: SparkSession, folder: str) -> DataFrame:
     site = data.new_site()
     write_files(data.backup_archives, site.backup.root, ["archive_name"])
     outcome = "IF(status = 'failed', status, outcome) AS outcome"
-    bundles = archive_closed(site, ingest_border(data.event_log))
+    bundles = archive.archive_closed(site, ingest_border(data.event_log))
     return bundles.selectExpr("source", "file_name", "archive_name", outcome)
 
 
+def removable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The log files that are soundly archived and still on disk, for the owner of the folder to remove."""
+    data = Dataset(spark, folder)
+    site = data.new_site()
+    write_files(data.backup_archives, site.backup.root, ["archive_name"])
+    return archive.removable_files(site.folders, site.backup, ingest_border(data.event_log))
+
+
 def backup_restore(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack the sound archives into new log folders; return the files as read back."""
     data = Dataset(spark, folder)
     target = LogFolders(spark, scratch_folder(spark, "restored"))
-    return restore(_archives(data), target, data.new_store())
+    return archive.restore(_archives(data), target, data.new_store())
 
 
 def backup_verify(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,7 @@ PURGE_RULES = schema(rule_id=LONG, source=STRING, predicate=STRING)
 
 QUARANTINE = widened(EXPORT_LINES, schema(reason=STRING))
 UNUSABLE_RULES = widened(PURGE_RULES, schema(defect=STRING))
+FAILING_RULES = widened(PURGE_RULES, schema(event_day=DATE, failed_rows=LONG))
 BORDERS = schema(source=STRING, finished=TIMESTAMP, pending=TIMESTAMP)
 BUNDLES = schema(
     source=STRING,
@@ -93,6 +94,7 @@ BUNDLES = schema(
     outcome=STRING,
     error=STRING,
     run=STRING,
+    stamp=STRING,
 )
 UNSOUND_ARCHIVES = schema(archive_name=STRING, source=STRING, verdict=STRING, error=STRING)
 CYCLES = schema(

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A micro-batch of the larger streams generates more code than Spark's default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -65,6 +67,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
+def in_utc(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` as if the session's time zone were UTC, without changing that zone for anyone else.
+
+    An expression keeps the zone of the session that resolved it, so a copy of the session resolves this step.
+    """
+    spark, zone = rows.sparkSession, "spark.sql.session.timeZone"
+    if spark.conf.get(zone) == "UTC":
+        return step(rows)
+    copy = spark._jsparkSession.cloneSession()
+    copy.conf().set(zone, "UTC")
+
+    def moved(frame: DataFrame, session: Any) -> DataFrame:
+        plan = frame._jdf.queryExecution().analyzed()
+        return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
+
+    return moved(step(moved(rows, copy)), spark._jsparkSession)
+
+
 @contextmanager
 def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
     """Write timestamps as integers for a while; Spark's default has no statistics for time filters to use."""

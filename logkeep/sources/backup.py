@@ -37,6 +37,8 @@ COMPRESSION_LEVEL = 7
 SUPERSEDED_FOLDER = "_superseded"
 
 _SOURCE_IN_NAME = r"(?s)\A(.+)_[0-9]{12}"
+_BUNDLE = ["source", "archive_name", "members"]
+_DECISION, _RESULT = schema(outcome=STRING, originals=STRING), schema(error=STRING, stamp=STRING)
 _CONTENTS = schema(contents=ArrayType(schema(member_name=STRING, size_bytes=LONG, sha256=STRING)), error=STRING)
 
 # What reading garbled bytes as a ZIP can raise.
@@ -75,18 +77,26 @@ class Backup:
         Adds ``outcome``: ``blocked`` without the shared file, ``kept`` if a sound archive holds the same
         bytes, else ``written`` or ``rewritten``; and the ``error`` if that write failed. An archive that
         is rewritten is not destroyed but set aside in a subfolder.
+
+        Also adds a ``stamp`` of the archive and its originals. If that is among the bundle's ``known_stamps``,
+        nothing has changed since it was last verified, and no file is opened.
         """
-        bundle = ["source", "archive_name", "members"]
         # Source names and stems may both contain `_`, so two bundles could claim one archive name.
         claims = F.count("*").over(Window.partitionBy("archive_name"))
         bundles = spread(bundles, "archive_name").withColumn("claims", claims)
         decide = partial(_decide, self.root, folders.root)
         # Deciding first keeps the outcome right when a task that has already written is run again.
-        decided = materialize(per_file(bundles, decide, bundle, schema(outcome=STRING)))
+        decided = materialize(per_file(bundles, decide, [*_BUNDLE, "known_stamps"], _DECISION))
         with self.root.drafts() as drafts:
             write = partial(_write, drafts, folders.root)
-            written = per_file(decided, write, [*bundle, "outcome", "claims"], schema(error=STRING))
-            return materialize(written.drop("claims"))
+            written = per_file(decided, write, [*_BUNDLE, *_DECISION.names, "claims"], _RESULT)
+            return materialize(written.drop("claims", "originals"))
+
+    def verified(self, bundles: DataFrame, folders: LogFolders) -> DataFrame:
+        """Keep the bundles whose archive is sound and holds, byte for byte, what is on disk now."""
+        complete = bundles.withColumn("members", F.array_union("members", F.array(F.lit(SHARED_FILE))))
+        decide = partial(_decide, self.root, folders.root)
+        return per_file(spread(complete, "archive_name"), decide, _BUNDLE, _DECISION).where("outcome = 'kept'")
 
 
 def with_contents(archives: DataFrame, backup: Backup | None = None) -> DataFrame:
@@ -151,17 +161,37 @@ def _holds(file: BinaryIO, logs: SharedFolder, source: str, members: list[str])
         return False
 
 
-def _decide(backup: SharedFolder, logs: SharedFolder, source: str, archive_name: str, members: list[str]) -> dict:
+def _decide(
+    backup: SharedFolder,
+    logs: SharedFolder,
+    source: str,
+    archive_name: str,
+    members: list[str],
+    known_stamps: list[str] | None = None,
+) -> dict:
+    # Originals are stamped before they are read, so one that changes meanwhile is looked at again next time.
+    originals = " ".join(logs.stamp(source, name) for name in members if name != SHARED_FILE)
     if SHARED_FILE not in members:
-        return {"outcome": "blocked"}
-    if backup.size(archive_name) is None:
-        return {"outcome": "written"}
-    with backup.open(archive_name) as file:
-        return {"outcome": "kept" if _holds(file, logs, source, members) else "rewritten"}
+        outcome = "blocked"
+    elif backup.size(archive_name) is None:
+        outcome = "written"
+    elif f"{originals} {backup.stamp(archive_name)}" in (known_stamps or []):
+        outcome = "kept"
+    else:
+        with backup.open(archive_name) as file:
+            outcome = "kept" if _holds(file, logs, source, members) else "rewritten"
+    return {"outcome": outcome, "originals": originals}
 
 
 def _write(
-    drafts: Drafts, logs: SharedFolder, source: str, archive_name: str, members: list[str], outcome: str, claims: int
+    drafts: Drafts,
+    logs: SharedFolder,
+    source: str,
+    archive_name: str,
+    members: list[str],
+    outcome: str,
+    originals: str,
+    claims: int,
 ) -> dict:
     def verify_and_make_room(written: BinaryIO) -> None:
         if not _holds(written, logs, source, members):
@@ -169,16 +199,15 @@ def _write(
         if outcome == "rewritten" and drafts.folder.size(archive_name) is not None:
             drafts.folder.move([archive_name], [SUPERSEDED_FOLDER, uuid.uuid4().hex, archive_name])
 
-    if outcome in ("blocked", "kept"):
-        return {}
-    if claims > 1:
-        return {"error": "Another segment has the same archive name."}
-    try:
-        with drafts.publish(archive_name, check=verify_and_make_room) as file:
-            _pack(file, logs, source, members)
-    except OSError as error:
-        return {"error": repr(error)}
-    return {}
+    if outcome in ("written", "rewritten"):
+        if claims > 1:
+            return {"error": "Another segment has the same archive name."}
+        try:
+            with drafts.publish(archive_name, check=verify_and_make_room) as file:
+                _pack(file, logs, source, members)
+        except OSError as error:
+            return {"error": repr(error)}
+    return {"stamp": f"{originals} {drafts.folder.stamp(archive_name)}"}
 
 
 def _pack(file: BinaryIO, logs: SharedFolder, source: str, members: list[str]) -> None:

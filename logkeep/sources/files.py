@@ -44,6 +44,11 @@ class SharedFolder:
         """Return a file's size, or None if there is no such file."""
         return self.fs.get_file_info(self.path(*parts)).size
 
+    def stamp(self, *parts: str) -> str:
+        """Return a file's size and time of change, which tell that it is unchanged without opening it."""
+        info = self.fs.get_file_info(self.path(*parts))
+        return f"{info.size}@{info.mtime_ns}"
+
     def open(self, *parts: str) -> BinaryIO:
         return self.fs.open_input_file(self.path(*parts))
 
@@ -99,12 +104,12 @@ def measure(stream: BinaryIO) -> tuple[int, str]:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores. A row that stands for a file is tiny, so Spark would give one task them all."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(_task_slots(rows.sparkSession), *keys)
 
 
 def spread_if_narrow(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer parts than there are cores. A larger one is not worth shuffling its bytes."""
-    is_narrow = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = rows.rdd.getNumPartitions() < _task_slots(rows.sparkSession)
     return spread(rows, *keys) if is_narrow else rows
 
 
@@ -161,6 +166,12 @@ def list_subfolders(spark: SparkSession, root: SharedFolder, names: DataFrame |
     return _list(spread(names.toDF("folder"), "folder").distinct(), root, fs.FileType.File)
 
 
+def _task_slots(spark: SparkSession) -> int:
+    """A cluster that grows on demand may have few cores yet, so there the number of shuffle partitions counts."""
+    grows = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(spark.sparkContext.defaultParallelism, grows * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _top(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).selectExpr("CAST(NULL AS STRING) AS folder")
 

@@ -1,5 +1,6 @@
 """Small file operations through Spark's own file system, with its schemes and credentials."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,10 +42,12 @@ class Folder:
         finally:
             stream.close()
         try:
-            self.rename(draft, name)
+            # A rename refuses a taken name on HDFS, but replaces the file on POSIX, where a hard link refuses.
+            (self._link if self.uri.startswith("file:") else self.rename)(draft, name)
         except FileExistsError:
-            self.delete(draft)
             return False
+        finally:
+            self.delete(draft)
         return True
 
     def rename(self, name: str, new_name: str) -> None:
@@ -57,6 +60,11 @@ class Folder:
     def delete(self, name: str) -> None:
         self._fs.delete(self._child(name), True)
 
+    def _link(self, name: str, new_name: str) -> None:
+        old, new = (f"{self.uri.removeprefix('file:')}/{part}" for part in (name, new_name))
+        os.makedirs(os.path.dirname(new), exist_ok=True)
+        os.link(old, new)
+
     def _child(self, name: str):
         return self._path(f"{self.uri}/{name}")
 

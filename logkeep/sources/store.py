@@ -1,5 +1,7 @@
 """The tables that the jobs keep under one root folder, and how each is laid out."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, SparkSession
@@ -7,10 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkeep import schemas
-from logkeep.functions.times import month_no, utc_day, utc_month
-from logkeep.sources.table import Layout, Table
+from logkeep.functions.times import month_no, utc_day, utc_month, with_neighbours
+from logkeep.sources.table import BUCKET, Layout, Table
 
-CORES_PER_SHARD = 64
+SEGMENT_DAY = "by_segment_day"
+
+
+def log_days(days: Collection[date]) -> Column:
+    """The partitions of the log that can hold events of ``days``."""
+    return F.isnull(SEGMENT_DAY) | F.col(SEGMENT_DAY).isin(with_neighbours(days, before=1, after=1))
+
+
+def segments_before(cutoff: str) -> Column:
+    """The partitions of the log that can hold file names below a retention cutoff."""
+    return F.isnull(SEGMENT_DAY) | (F.col(SEGMENT_DAY) <= F.to_date(F.lit(cutoff[:8]), "yyyyMMdd"))
+
+
+def log_buckets(buckets: Collection[int]) -> Column:
+    """The partitions of the log for these buckets of sources."""
+    return F.col(BUCKET).isin(list(buckets))
+
+
+def in_months(months: Collection[int] | None) -> Column | None:
+    """The partitions of a monthly table for ``months`` (yyyyMM), or None for all."""
+    return None if months is None else F.col("by_month").isin(list(months))
 
 
 def _by_day(schema: StructType, time: str) -> Layout:
@@ -21,13 +43,15 @@ def _by_month(schema: StructType, time: str) -> Layout:
     return Layout(schema, {"by_month": partial(utc_month, time)}, [time])
 
 
-def _source_shard() -> Column:
-    """Spread a day of the log over folders by source, so that purging one source rewrites a part of the day.
+def _segment_day() -> Column:
+    """The day that a row's file name begins with, since retention goes by file name.
 
-    Nothing relies on the number of shards, so it simply grows with the cluster that writes.
+    The few rows whose name has no day, or whose event is over a day away from it, lie apart under null. So the
+    same partitions also serve the jobs that go by event time.
     """
-    shards = max(1, SparkSession.active().sparkContext.defaultParallelism // CORES_PER_SHARD)
-    return F.pmod(F.xxhash64("source"), F.lit(shards))
+    parts = [f"try_cast(substr(file_name, {start}, {size}) AS INT)" for start, size in [(1, 4), (5, 2), (7, 2)]]
+    named = F.expr(f"date(try_make_timestamp_ntz({', '.join(parts)}, 0, 0, 0))")
+    return F.when(F.col("file_name").rlike("^[0-9]{8}") & (F.abs(F.datediff(named, utc_day())) <= 1), named)
 
 
 class _Stored:
@@ -48,9 +72,7 @@ class _Stored:
 class Store:
     """The tables under ``root``. One that was never written reads as empty."""
 
-    event_log = _Stored(
-        Layout(schemas.EVENT_LOG, {"by_day": utc_day, "by_shard": _source_shard}, ["source", "event_time"])
-    )
+    event_log = _Stored(Layout(schemas.EVENT_LOG, {SEGMENT_DAY: _segment_day}, ["source", "event_time"], bucketed=True))
     quarantine = _Stored(_by_day(schemas.QUARANTINE, "received_at"))
     log_sample = _Stored(Layout(schemas.EVENT_LOG))
     source_status = _Stored(Layout(schemas.SOURCE_STATUS))
@@ -76,6 +98,7 @@ class Store:
     borders = _Stored(Layout(schemas.BORDERS))
     cycles = _Stored(_by_month(schemas.CYCLES, "run_time"))
     unusable_rules = _Stored(Layout(schemas.UNUSABLE_RULES))
+    failing_rules = _Stored(Layout(schemas.FAILING_RULES))
 
     probes = _Stored(_by_day(schemas.PROBES, "probe_time"))
     alerts = _Stored(_by_month(schemas.ALERTS, "alert_time"))
@@ -87,3 +110,6 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+
+    def tables(self) -> list[Table]:
+        return [getattr(self, name) for name, value in vars(Store).items() if isinstance(value, _Stored)]

@@ -1,19 +1,23 @@
-"""Parquet tables whose writes take effect whole or not at all.
+"""Partitioned Parquet tables whose writes take effect whole or not at all.
 
 A plain Parquet folder cannot be changed safely: an interrupted append leaves half a day behind, and an
-interrupted overwrite loses rows. So Spark writes to new folders every time, and a small commit file then
-names the folders that make up the table::
+interrupted overwrite loses rows. So every write goes to a new partition, and a small commit file then names
+the folders that make up the table. Finding and pruning partitions is left to Spark::
 
-    <table>/data/<version>-<times merged>-<id>/<partition>=<value>/part-*.parquet
+    <table>/data/by_write=<time>-<id>/<partition>=<value>/part-*.parquet
     <table>/commits/<version>.json
 """
 
+import dataclasses
 import json
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import cached_property
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +27,22 @@ from logkeep.schemas import widened
 from logkeep.session import timestamps_with_statistics
 from logkeep.sources.hadoop import Folder
 
-PATH = "_path"
-# The folders that appends leave in a partition are merged when there are this many of one generation.
-MERGE_FOLDERS = 32
-# A long-running job keeps this many of its commit files, for readers that are just opening the table.
-KEPT_COMMITS = 10
+# Session settings and their defaults.
+SOURCE_BUCKETS = ("spark.logkeep.sourceBuckets", "4")
+KEEP_REPLACED_SECONDS = ("spark.logkeep.keepReplacedSeconds", "21600")
+
+WRITE, BUCKET = "by_write", "by_bucket"
+COMMITS = "commits/*.json"
+
 # The rows of one partition are dealt out to this many writers; adaptive execution adds more by size.
 _WRITE_SALTS = 8
-_COMMITS = "commits/*.json"
+_ATTEMPTS = 5
+
+T = TypeVar("T")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after it was opened."""
+    """Another job has replaced folders that this one was about to replace."""
 
 
 class Batch(NamedTuple):
@@ -46,76 +54,117 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the derived values that divide it into folders, and the order within its files."""
+    """A table's columns, the derived columns that partition it, and the order within its files.
+
+    A ``bucketed`` table is also partitioned by a hash of the source. Its first commit fixes the number of buckets.
+    """
 
     schema: StructType
     partition_by: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
+    bucketed: bool = False
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table, or some of its folders, as of one commit.
+
+    ``folders`` gives for each the latest version that added any of its rows. ``batches`` gives for each stream
+    the number of its latest micro-batch and the name of that write.
+    """
+
+    table: "Table"
+    version: int
+    schema: StructType
+    buckets: int
+    folders: Mapping[str, int] = field(default_factory=dict)
+    batches: Mapping[str, tuple[int, str]] = field(default_factory=dict)
+
+    @cached_property
+    def scan(self) -> DataFrame:
+        """The rows with their partition columns, which ``location`` names."""
+        no_rows = self.table.spark.range(0).select().to(self.schema).withColumns({WRITE: F.lit("")} | self.partitions)
+        if not self.folders:
+            return no_rows.limit(0)
+        data = f"{self.table.path}/data"
+        reader = self.table.spark.read.schema(no_rows.schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{folder}" for folder in sorted(self.folders)))
+
+    @cached_property
+    def partitions(self) -> dict[str, Column]:
+        """How each partition column derives from a row."""
+        layout = self.table.layout
+        bucket = {BUCKET: F.expr(f"int(pmod(xxhash64(source), {self.buckets}))")} if layout.bucketed else {}
+        return {name: derive() for name, derive in layout.partition_by.items()} | bucket
+
+    @property
+    def location(self) -> list[str]:
+        return [WRITE, *self.partitions]
+
+    def read(self, where: Column | str | None = None) -> DataFrame:
+        """Read the rows that meet ``where``, which may name partition columns."""
+        return (self.scan if where is None else self.scan.where(where)).drop(*self.location)
+
+    def folder_name(self) -> Column:
+        """The folder that a row's ``location`` spells."""
+        parts = (f"'{name}=' || coalesce(string({name}), '__HIVE_DEFAULT_PARTITION__')" for name in self.location)
+        return F.expr(f"concat_ws('/', {', '.join(parts)})")
+
+    def only(self, folders: Iterable[str]) -> "Snapshot":
+        return dataclasses.replace(self, folders={name: self.folders.get(name, self.version) for name in folders})
+
+    def holding(self, rows: DataFrame) -> "Snapshot":
+        """The folders that some rows of ``scan`` came from."""
+        return self.only(name for (name,) in rows.select(self.location).distinct().select(self.folder_name()).collect())
+
+    def since(self, version: int) -> "Snapshot":
+        """The folders with rows that were added after ``version``. Purging or merging a folder adds none."""
+        return self.only(name for name, added_in in self.folders.items() if added_in > version)
 
 
 class Table:
-    """A table as of its latest commit when it was opened, plus the writes made through this object.
+    """A table that any number of jobs may read and write. Every call sees the latest commit.
 
-    Writes that name a ``batch`` are skipped if that micro-batch is already committed, which makes a
-    streaming sink exactly-once. Columns beyond the declared ones are kept. Replaced folders are removed
-    from storage if this object wrote them; those of earlier runs are only listed, by ``unused_folders``.
+    Writes conflict only if both replace the same folder. Writes that name a ``batch`` are skipped if that
+    micro-batch is already committed, which makes a streaming sink exactly-once. Columns beyond the declared
+    ones are kept. What this object both wrote and replaced is removed from storage once readers have had
+    ``KEEP_REPLACED_SECONDS`` to finish; nothing else is ever removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
-        self._root = Folder(spark, path)
-        self.path = self._root.uri
-        latest = self._root.last(_COMMITS)
-        commit = json.loads(self._root.read_text(latest)) if latest else {}
-        self.version: int = commit.get("version", 0)
-        self.schema = StructType.fromJson(commit["schema"]) if commit else layout.schema
-        self._folders: list[str] = commit.get("folders", [])
-        self._batches: dict[str, dict] = commit.get("batches", {})
-        self._opened_at = self.version
-        self._own_folders: set[str] = set()
+        self.root = Folder(spark, path)
+        self.path = self.root.uri
+        self._latest: Snapshot | None = None
+        self._own: set[str] = set()
+        self._retired: deque[tuple[float, str]] = deque()
+
+    def snapshot(self) -> Snapshot:
+        """The table as it stands now."""
+        name, known = self.root.last(COMMITS), self._latest
+        if name is None:
+            return Snapshot(self, 0, self.layout.schema, int(self.spark.conf.get(*SOURCE_BUCKETS)))
+        if known is None or name != _commit_file(known.version):
+            commit = json.loads(self.root.read_text(name))
+            known = self._latest = Snapshot(self, **commit | {"schema": StructType.fromJson(commit["schema"])})
+        return known
 
     def exists(self) -> bool:
-        return self.version > 0
+        return self.snapshot().version > 0
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(self.schema, [], [])
-
-    def folders(self, **scope: Iterable | None) -> list[str]:
-        """Return the folders with the given partition values, as in ``folders(by_day=days)``; None allows any."""
-        limits = {name: values for name, values in scope.items() if values is not None}
-        wanted = [{f"{name}={value}".lower() for value in values} for name, values in limits.items()]
-        return [folder for folder in self._folders if all(parts & set(folder.split("/")) for parts in wanted)]
-
-    def folders_since(self, version: int) -> list[str]:
-        """Return the folders that were written after ``version``."""
-        return [folder for folder in self._folders if _version_of(folder) > version]
-
-    def partition_values(self, name: str) -> list[str]:
-        """Return the values that a partition column takes, as text and in order."""
-        parts = {part for folder in self._folders for part in folder.split("/")}
-        return sorted(part.removeprefix(f"{name}=") for part in parts if part.startswith(f"{name}="))
-
-    def read(self, folders: Collection[str] | None = None, located: bool = False) -> DataFrame:
-        """Read the table or some of its folders. With ``located``, the column ``PATH`` names each row's file."""
-        folders = self._folders if folders is None else folders
-        rows = self._read(folders, self.schema)
-        return rows.withColumn(PATH, F.expr("_metadata.file_path" if folders else "''")) if located else rows
-
-    def folder_of_path(self) -> Column:
-        """The folder that a row's ``PATH`` lies in."""
-        depth = len(self.layout.partition_by) + 1
-        return F.substring_index(F.substring_index(PATH, "/", -depth - 1), "/", depth)
-
-    def folders_holding(self, rows: DataFrame) -> list[str]:
-        """Return the folders that some located rows came from."""
-        return [folder for (folder,) in rows.select(self.folder_of_path()).distinct().collect()]
+            self._commit(self.snapshot().only([]), [])
+
+    def read(self, where: Column | str | None = None) -> DataFrame:
+        """Read the rows that meet ``where``, which may name partition columns."""
+        return self.snapshot().read(where)
 
     def progress(self, stream: str) -> int:
         """Return the number of a stream's latest committed micro-batch, or -1."""
-        return self._batches.get(stream, {}).get("number", -1)
+        return self.snapshot().batches.get(stream, [-1])[0]
 
     def has(self, batch: Batch) -> bool:
         """Tell whether a micro-batch has been committed to this table."""
@@ -123,12 +172,12 @@ class Table:
 
     def written_in(self, batch: Batch) -> DataFrame:
         """Read what a stream's latest micro-batch wrote."""
-        version = self._batches[batch.stream]["version"]
-        return self.read([folder for folder in self._folders if _version_of(folder) == version])
+        snapshot = self.snapshot()
+        return snapshot.only(self._leaves(snapshot.batches[batch.stream][1])).read()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> DataFrame:
         """Add ``rows``, creating the table if it is absent, and return them as stored."""
-        return self.replace(rows, folders=[], batch=batch)
+        return self.replace(rows, [], batch, shuffle)
 
     def replace(
         self,
@@ -136,113 +185,106 @@ class Table:
         folders: Collection[str] | None = None,
         batch: Batch | None = None,
         shuffle: bool = True,
+        adds_rows: bool = True,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Put ``rows`` in the place of ``folders``, or of the whole table, and return them as stored.
 
-        ``shuffle=False`` is for rows that are already ``grouped``, as the filtered rows of this table
-        are. ``check`` sees the written rows before they take effect and stops the write by raising.
+        ``shuffle=False`` is for rows that are already ``grouped``, as the filtered rows of this table are, and
+        ``adds_rows=False`` for rows that all come from ``folders``. ``check`` sees the written rows before they
+        take effect and stops the write by raising.
         """
         if batch and self.has(batch):
             return self.written_in(batch)
-        written = self._write(self.grouped(rows) if shuffle else rows)
-        schema = widened(self.schema, rows.schema)
-        stored = self._read(written, schema)
+        before, name = self.snapshot(), f"{WRITE}={int(time.time())}-{uuid.uuid4().hex[:12]}"
+        self._write(self.grouped(rows) if shuffle else rows, name, before.partitions)
+        written = dataclasses.replace(
+            before.only(self._leaves(name)),
+            schema=widened(before.schema, rows.schema),
+            batches={batch.stream: (batch.number, name)} if batch else {},
+        )
         if check:
-            check(stored)
-        self._commit(schema, written, self._folders if folders is None else folders, batch)
-        self._merge_small_folders(set(self._folders) - set(written))
-        return stored
+            check(written.read())
+        self._commit(written, before.folders if folders is None else folders, adds_rows)
+        return written.read()
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], where: Column | str | None = None, **options) -> DataFrame:
+        """Replace the folders that have rows meeting ``where``, or all, by ``change`` of all their rows."""
+
+        def attempt() -> DataFrame:
+            whole = self.snapshot()
+            part = whole if where is None or not whole.folders else whole.holding(whole.scan.where(where))
+            return self.replace(change(part.read()), part.folders, **options)
+
+        return redo_on_conflict(attempt)
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition gets few files and a large one is split over many tasks."""
-        if not self.layout.partition_by:
+        if not (partitions := self.snapshot().partitions):
             return rows.hint("rebalance")
-        keys = [*self.layout.partition_by, "_salt"]
-        salted = self._with_partitions(rows).withColumn("_salt", F.expr(f"spark_partition_id() % {_WRITE_SALTS}"))
-        return salted.hint("rebalance", *keys).drop(*keys)
-
-    def _merge_small_folders(self, folders: Iterable[str]) -> None:
-        alike = defaultdict(list)
-        for folder in folders:
-            name, _, partition = folder.partition("/")
-            alike[partition, int(name.split("-")[1])].append(folder)
-        for (_, times_merged), group in alike.items():
-            if len(group) >= MERGE_FOLDERS:
-                self._commit(self.schema, self._write(self.read(group).hint("rebalance"), times_merged + 1), group)
-
-    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select().to(schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._uri, sorted(folders)))
-
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
-        if taken := self.layout.partition_by.keys() & rows.columns:
-            raise ValueError(f"These column names are reserved for partitions: {sorted(taken)}")
-        return rows.withColumns({column: derive() for column, derive in self.layout.partition_by.items()})
-
-    def _write(self, rows: DataFrame, times_merged: int = 0) -> list[str]:
-        name = f"{self.version + 1:012d}-{times_merged}-{uuid.uuid4().hex[:12]}"
-        partitions = list(self.layout.partition_by)
+        keys = partitions | {"_salt": F.expr(f"spark_partition_id() % {_WRITE_SALTS}")}
+        return _with_reserved(rows, keys).hint("rebalance", *keys).drop(*keys)
+
+    def _write(self, rows: DataFrame, name: str, partitions: dict[str, Column]) -> None:
+        rows = _with_reserved(rows, partitions)
         if order := [*partitions, *self.layout.sort_by]:
-            rows = self._with_partitions(rows).sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order)
         with timestamps_with_statistics(rows.sparkSession):
-            rows.write.parquet(self._uri(name), partitionBy=partitions, compression="zstd")
-        if not (folders := _leaves(self._root, name, len(partitions))):
-            self._root.delete(f"data/{name}")
-        return folders
-
-    def _commit(
-        self, schema: StructType, added: Collection[str], replaced: Collection[str], batch: Batch | None = None
-    ) -> None:
-        version = self.version + 1
-        folders = sorted(set(self._folders).difference(replaced).union(added))
-        batches = self._batches | ({batch.stream: {"number": batch.number, "version": version}} if batch else {})
-        commit = {"version": version, "schema": schema.jsonValue(), "folders": folders, "batches": batches}
-        is_next = (self._root.last(_COMMITS) or "") < _commit_file(version)
-        if not (is_next and self._root.create_text(_commit_file(version), json.dumps(commit))):
-            raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.")
-        self.version, self.schema, self._folders, self._batches = version, schema, folders, batches
-        self._own_folders.update(added)
-        self._remove_own(replaced)
-
-    def _remove_own(self, replaced: Collection[str]) -> None:
-        for folder in self._own_folders.intersection(replaced):
-            self._own_folders.remove(folder)
-            write = folder.partition("/")[0]
-            is_last_of_write = not any(other.startswith(write) for other in self._own_folders)
-            self._root.delete(f"data/{write if is_last_of_write else folder}")
-        if self.version - KEPT_COMMITS > self._opened_at:
-            self._root.delete(_commit_file(self.version - KEPT_COMMITS))
-
-    def _uri(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-
-def unused_folders(spark: SparkSession, root: str) -> Iterator[str]:
-    """Yield the folders of the tables under ``root`` that a later write replaced or a stopped one left behind."""
-    for commits in Folder(spark, root).glob("*/commits"):
-        table = Table(spark, f"{root}/{commits.removesuffix('/commits')}", Layout(StructType()))
-        home, in_use = Folder(spark, table.path), set(table.folders())
-        depths = {folder.partition("/")[0]: folder.count("/") for folder in in_use}
-        # A write beyond the latest commit may still be running.
-        for name in (name for name in _leaves(home, "*", 0) if _version_of(name) <= table.version):
-            unused = set(_leaves(home, name, depths.get(name, 0))) - in_use
-            yield from (f"{table.path}/data/{folder}" for folder in sorted(unused))
-
-
-def partition_of_path(name: str) -> Column:
-    """The value, as text, of a partition column for a row's ``PATH``."""
-    return F.regexp_extract(PATH, f".*/{name}=([^/]*)/", 1)
+            rows.write.parquet(f"{self.path}/data/{name}", partitionBy=list(partitions), compression="zstd")
+        if partitions and not self.root.last(f"data/{name}/*=*"):
+            self.root.delete(f"data/{name}")
+
+    def _leaves(self, write: str) -> list[str]:
+        depth = len(self.layout.partition_by) + self.layout.bucketed
+        return [name.removeprefix("data/") for name in self.root.glob(f"data/{write}" + "/*=*" * depth)]
+
+    def _commit(self, written: Snapshot, replaced: Collection[str], adds_rows: bool = True) -> None:
+        """Publish the next version. If another job gets there first, build on its version instead."""
+        replaced = set(replaced)
+        while True:
+            latest = self.snapshot()
+            if not replaced <= latest.folders.keys() or (self.layout.bucketed and written.buckets != latest.buckets):
+                raise ConcurrentWriteError(f"{self.path} was rewritten by another job.")
+            version = latest.version + 1
+            added_in = version if adds_rows else max(map(latest.folders.get, replaced), default=0)
+            kept = {name: since for name, since in latest.folders.items() if name not in replaced}
+            commit = {
+                "version": version,
+                "schema": widened(latest.schema, written.schema).jsonValue(),
+                "buckets": latest.buckets,
+                "folders": kept | dict.fromkeys(written.folders, added_in),
+                "batches": latest.batches | written.batches,
+            }
+            if self.root.create_text(_commit_file(version), json.dumps(commit)):
+                break
+        self._own.update([_commit_file(version), *_writes(written.folders)])
+        self._retire({_commit_file(latest.version), *_writes(replaced) - _writes(commit["folders"])})
+
+    def _retire(self, unused: set[str]) -> None:
+        now = time.monotonic()
+        self._retired.extend((now, name) for name in unused & self._own)
+        self._own -= unused
+        while self._retired and now - self._retired[0][0] >= int(self.spark.conf.get(*KEEP_REPLACED_SECONDS)):
+            self.root.delete(self._retired.popleft()[1])
+
+
+def redo_on_conflict(step: Callable[[], T]) -> T:
+    """Run a step that reads and then replaces folders, again if another job replaced them in between."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentWriteError):
+            return step()
+    return step()
+
+
+def _with_reserved(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    if taken := {WRITE, *columns} & set(rows.columns):
+        raise ValueError(f"These column names are reserved for partitions: {sorted(taken)}")
+    return rows.withColumns(columns)
+
+
+def _writes(folders: Iterable[str]) -> set[str]:
+    return {f"data/{folder.partition('/')[0]}" for folder in folders}
 
 
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"
-
-
-def _leaves(root: Folder, pattern: str, depth: int) -> list[str]:
-    return [name.removeprefix("data/") for name in root.glob(f"data/{pattern}" + "/*=*" * depth)]
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])

@@ -1,5 +1,7 @@
 """Jobs over a stream of log rows. None uses a watermark, so a row counts however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from logkeep.functions.events import is_audit_event
 from logkeep.functions.names import name_time
 from logkeep.functions.times import utc_day
 from logkeep.operators.days import SOURCE_DAY, materialize_with_days, with_day
-from logkeep.operators.rules import RuleBook
+from logkeep.operators.rules import OUTCOMES, RuleBook, is_noise
 from logkeep.operators.volume import hourly_volume
 from logkeep.session import materialize
 from logkeep.sources.parquet import blank_nulls
@@ -36,7 +38,7 @@ def track_freshness(events: DataFrame, run: StreamRun, store: Store) -> Streamin
         unchanged = store.source_status.read().join(updates, "source", "anti")
         store.source_status.replace(unchanged.unionByName(updates), batch=batch)
 
-    return run.start(totals, upsert, mode="update")
+    return run.start(totals, upsert, store, mode="update")
 
 
 def count_hourly(events: DataFrame, run: StreamRun, store: Store) -> StreamingQuery:
@@ -45,10 +47,9 @@ def count_hourly(events: DataFrame, run: StreamRun, store: Store) -> StreamingQu
 
     def add(rows: DataFrame, batch: Batch) -> None:
         counts, days = materialize_with_days(hourly_volume(rows), utc_day("hour_start"))
-        folders = table.folders(by_day=days)
-        table.replace(_added_up(table.read(folders), counts, ["source", "hour_start"]), folders, batch)
+        table.rewrite(partial(_added_up, counts, keys=["source", "hour_start"]), F.col("by_day").isin(days), batch=batch)
 
-    return run.start(blank_nulls(events), add)
+    return run.start(blank_nulls(events), add, store)
 
 
 def filter_noise(events: DataFrame, run: StreamRun, store: Store, rules: RuleBook) -> StreamingQuery:
@@ -59,17 +60,16 @@ def filter_noise(events: DataFrame, run: StreamRun, store: Store, rules: RuleBoo
     store.unusable_rules.replace(rules.unusable(), shuffle=False)
 
     def sift(rows: DataFrame, batch: Batch) -> None:
-        judged = rules.match(rows, where=~is_audit_event(), name="_matches")
-        kept = store.event_log.append(judged.where("size(_matches) = 0").drop("_matches"), batch)
+        judged = rules.judge(rows, where=~is_audit_event())
+        kept = store.event_log.append(judged.where(~is_noise()).drop(OUTCOMES), batch)
         # Counting what came and what was stored spares a second pass of the rules.
         came = with_day(rows).selectExpr(*SOURCE_DAY, "0 AS rows_kept", "1 AS rows_filtered")
         stayed = with_day(kept).selectExpr(*SOURCE_DAY, "1 AS rows_kept", "-1 AS rows_filtered")
-        tally = _added_up(store.filter_counts.read(), came.union(stayed), SOURCE_DAY)
-        store.filter_counts.replace(tally, batch=batch, shuffle=False)
+        store.filter_counts.rewrite(partial(_added_up, came.union(stayed), keys=SOURCE_DAY), batch=batch, shuffle=False)
 
-    return run.start(blank_nulls(events), sift)
+    return run.start(blank_nulls(events), sift, store)
 
 
-def _added_up(stored: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+def _added_up(counts: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
     return stored.unionByName(counts).groupBy(*keys).agg(*sums)

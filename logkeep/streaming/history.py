@@ -21,7 +21,7 @@ from logkeep.operators.history import (
 from logkeep.operators.lookup import Lookup
 from logkeep.schemas import CHANGE_HISTORY, DATE, STRING, schema
 from logkeep.sources.parquet import blank_nulls
-from logkeep.sources.store import Store
+from logkeep.sources.store import Store, in_months
 from logkeep.sources.table import Batch, Layout, Table
 from logkeep.streaming.runner import StreamRun
 
@@ -49,20 +49,21 @@ def follow_changes(events: DataFrame, run: StreamRun, store: Store) -> Streaming
         new_identities = distinct_identities(auth_events(rows)).subtract(_identities_on(identities, days))
         logged_in = Lookup(identities.append(new_identities, batch), USER_DAY)
 
-        stored = with_day(history.read(history.folders(by_day=days)))
+        before, on_those_days = history.snapshot(), F.col("by_day").isin(days)
+        stored = with_day(before.read(on_those_days))
         revisited = logged_in.join(stored, "semi").select(*CHANGE_COLUMNS)
         changes = Lookup(change_events(rows).union(revisited).distinct(), CHANGE_COLUMNS)
         wanted = identity_enrich(changes.table, _identities_on(identities, days))
         additions = wanted.join(changes.join(stored, "semi"), CHANGE_HISTORY.names, "anti")
 
-        waiting = history.read(history.folders(by_day=days, is_waiting=[True]), located=True)
-        outdated = history.folders_holding(logged_in.join(with_day(waiting), "semi"))
-        still_waiting = logged_in.join(with_day(history.read(outdated)), "anti").drop("event_day")
-        history.replace(additions.unionByName(still_waiting), outdated, batch)
+        waiting = before.scan.where(on_those_days & F.col("is_waiting"))
+        outdated = before.holding(logged_in.join(with_day(waiting), "semi"))
+        still_waiting = logged_in.join(with_day(outdated.read()), "anti").drop("event_day")
+        history.replace(additions.unionByName(still_waiting), outdated.folders, batch)
 
     relevant = blank_nulls(events).where(is_change() | is_login()).select(*CHANGE_COLUMNS, "data")
-    return run.start(relevant, update)
+    return run.start(relevant, update, store)
 
 
 def _identities_on(identities: Table, days: list[date]) -> DataFrame:
-    return identities.read(identities.folders(by_month=months_of(days))).where(F.col("event_day").isin(days))
+    return identities.read(in_months(months_of(days)) & F.col("event_day").isin(days))

@@ -1,13 +1,11 @@
-import os
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from logkeep.queries.catalog import all_queries
 from logkeep.session import get_spark
 from tests.odd_tables import odd_tables
-from tests.support import Tables, records, write_tables
+from tests.support import records, sample_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     return {
-        "sample": Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "sample": sample_tables("sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
     }
 

@@ -1,5 +1,6 @@
 """Row builders and comparisons that the tests share. All names and identities in them are made up."""
 
+import os
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from logkeep import schemas
@@ -134,6 +136,12 @@ class Tables:
         return [row | {name: row[name] or "" for name in texts} for row in self["event_log"]]
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}.", pytrace=False)
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def write_tables(folder, **rows):
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():

@@ -1,5 +1,6 @@
 """Archival on real files. Their contents, damaged or not, are made up for these tests."""
 
+import os
 import random
 import zipfile
 from pathlib import Path
@@ -39,6 +40,10 @@ def borders(spark, *sources):
     return frame(spark, rows, schema(source=STRING, border=TIMESTAMP))
 
 
+def removable(spark, site):
+    return column(removable_files(site.folders, site.backup, borders(spark)), "file_name")
+
+
 @pytest.fixture
 def site(spark, tmp_path):
     return new_site(spark, tmp_path, ARCHIVED | STAYING)
@@ -88,10 +93,38 @@ def test_files_in_someone_elses_folders_are_listed_but_not_removed(spark, site):
     for outcome in ("written", "kept"):
         assert column(archive_closed(site, borders(spark, "shop_1")), "outcome") == [outcome]
     assert contents(site.folders.root) == ARCHIVED | STAYING
-    assert column(removable_files(site), "file_name") == [f"{OLD}.lgp", f"{OLD}.lgx"]
+    assert removable(spark, site) == [f"{OLD}.lgp", f"{OLD}.lgx"]
 
     Path(site.folders.root.path("shop_1", f"{OLD}.lgx")).write_bytes(b"grown since")
-    assert column(removable_files(site), "file_name") == []
+    assert removable(spark, site) == []
+
+
+@pytest.mark.parametrize("harm", ["junk archive", "no archive", "other bytes"])
+def test_a_file_without_a_sound_backup_is_not_removable(spark, site, tmp_path, harm):
+    site = Site(site.store, LogFolders(spark, site.folders.root.uri), site.backup)
+    archive_closed(site, borders(spark))
+    archive, segment = tmp_path / "backup" / f"shop_1_{OLD}.zip", Path(site.folders.root.path("shop_1", f"{OLD}.lgp"))
+    if harm == "junk archive":
+        archive.write_bytes(bytes(archive.stat().st_size))
+    elif harm == "no archive":
+        archive.unlink()
+    else:
+        segment.write_bytes(segment.read_bytes()[::-1])
+    assert removable(spark, site) == []
+
+
+def test_a_second_run_opens_only_the_archives_that_have_changed(spark, site, tmp_path):
+    site = Site(site.store, LogFolders(spark, site.folders.root.uri), site.backup)
+    archive_closed(site, borders(spark, "shop_1"))
+    archive = tmp_path / "backup" / f"shop_1_{OLD}.zip"
+    before = archive.stat()
+    archive.write_bytes(bytes(before.st_size))
+    os.utime(archive, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert column(archive_closed(site, borders(spark, "shop_1")), "outcome") == ["kept"]
+    assert site.store.bundles.read().count() == 1
+
+    archive.touch()
+    assert column(archive_closed(site, borders(spark, "shop_1")), "outcome") == ["rewritten"]
 
 
 def test_restoring_never_overwrites_a_file(spark, site):

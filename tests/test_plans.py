@@ -32,6 +32,11 @@ def test_event_filters_reach_the_scan_of_the_stored_log(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(event,", text)
 
 
+def test_spark_prunes_the_months_of_the_history(plan):
+    text = plan(lambda *inputs: Dataset(*inputs).new_store("change_history").change_history.read("by_month = 202401"))
+    assert re.search(r"PartitionFilters: .*by_month#\d+ = 202401", text)
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert "ReadSchema: struct<source:string,file_name:string>" in plan(purge.retention_cutoffs)
     assert "remark" not in plan(lambda *inputs: change_events(Dataset(*inputs).event_log))

@@ -1,14 +1,15 @@
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from logkeep.operators.retention import Purge, rules_only
-from logkeep.operators.rules import RuleBook
-from logkeep.plans.purge import apply_purge, deduplicate
+from logkeep.operators.rules import GROUP_SIZE, RuleBook
+from logkeep.plans.purge import apply_purge, count_causes, deduplicate
 from logkeep.schemas import EVENT_LOG, PURGE_RULES
-from logkeep.sources.store import Store
-from tests.support import at, column, event, frame, values
+from logkeep.sources.store import Store, log_days
+from tests.support import at, column, event, frame, session_settings, values
 
 YESTERDAY = [date(2024, 1, 15)]
 
@@ -22,6 +23,11 @@ def surviving_ids(spark, log, predicates):
     return column(rules_only(rule_book(spark, predicates), YESTERDAY).survivors(frame(spark, log)), "id")
 
 
+def folders_near(store, days):
+    log = store.event_log.snapshot()
+    return log.holding(log.scan.where(log_days(days))).folders
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
@@ -54,14 +60,44 @@ def test_only_repeatable_conditions_on_one_row_are_usable(spark):
     unusable = [None, "", "id", "'true'", "NULL", "id = 1 AND", "id = 1) OR (true", "id = 1; SELECT 1", "true, true"]
     unusable += ["user <> ''", "missing = 1", "missing(id)", "rand() < 2", "count(*) > 0", "id IN (SELECT 1)"]
     unusable += ["row_number() OVER (ORDER BY id) = 1", "explode(array(true))", "id = :id"]
-    unusable += ["event_time > '15.01.2024'", "id = 'one'", "id > 1 / 0"]
+    unusable += ["event_time > '15.01.2024'", "id = 'one'", "id > 1 / 0", "id = 5 AND remark RLIKE '('"]
+    unusable += ["event_time < now()", "date(event_time) < current_date", "unix_timestamp() > id", "uuid() = remark"]
+    unusable += ["event_time < TIMESTAMP 'today'", "event_time < 'yesterday'", "EXISTS (SELECT 1)"]
     book = rule_book(spark, usable + unusable)
     assert column(book.usable(), "rule_id") == list(range(len(usable)))
     assert column(book.match(frame(spark, [event(1)])).selectExpr("size(matches) AS found"), "found") == [3]
 
 
+def test_trials_of_bad_rules_print_no_stack_traces(spark, capfd):
+    rule_book(spark, ["missing = 1", "missing(id)", "id ="])
+    assert not re.search("stacktrace|Traceback|Call stack", "".join(capfd.readouterr()))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Moscow", "America/St_Johns"])
+def test_rules_read_times_as_utc_in_any_session(spark, zone):
+    log = [event(hour, f"15 {hour:02}:00") for hour in range(5, 15)]
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        left = surviving_ids(spark, log, ["hour(event_time) = 10", "event_time > '2024-01-15 12:30:00'"])
+        assert spark.conf.get("spark.sql.session.timeZone") == zone
+    assert left == [5, 6, 7, 8, 9, 11, 12]
+
+
+def test_rules_may_call_registered_functions(spark):
+    spark.udf.register("is_even", lambda number: number % 2 == 0, "boolean")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION is_large(number BIGINT) RETURNS BOOLEAN RETURN number > 4")
+    assert surviving_ids(spark, map(event, range(7)), ["is_even(id)", "is_large(id)"]) == [1, 3]
+
+
+def test_rules_that_fail_on_rows_are_reported(spark, store):
+    store.event_log.append(frame(spark, [event(0, remark="7"), event(1, remark="a"), event(2, remark="b")]))
+    apply_purge(store, rules_only(rule_book(spark, ["1 / id = 1", "remark = 7", "id > 5"]), YESTERDAY))
+    assert column(store.event_log.read(), "id") == [2]
+    assert values(store.failing_rules.read(), "predicate", "failed_rows") == {("1 / id = 1", 1): 1, ("remark = 7", 2): 1}
+
+
 def test_each_of_many_texts_is_matched_as_its_own(spark):
     predicates = [f"id = {number}" for number in range(0, 150, 2)]
+    assert len(predicates) > 2 * GROUP_SIZE
     assert surviving_ids(spark, map(event, range(150)), predicates) == list(range(1, 150, 2))
 
 
@@ -73,23 +109,51 @@ def test_unknown_columns_can_be_named_and_survive_and_bad_rules_are_listed(spark
     assert column(store.unusable_rules.read(), "predicate") == ["host = 1"]
 
 
-def test_retention_drops_emptied_days_and_rewrites_only_what_it_must(spark, store, tmp_path):
+def test_retention_drops_emptied_days_and_rewrites_only_what_it_must(spark, store):
     files = {"09 12:00": "20240109000000.lgp", "10 22:30": "20240110220000.lgp", "10 23:30": "20240110230000.lgp"}
     log = [event(1), *(event(0, time, file_name=name) for time, name in files.items())]
     store.event_log.append(frame(spark, log))
-    untouched = store.event_log.folders(by_day=YESTERDAY)
+    untouched = folders_near(store, YESTERDAY)
     purge = Purge(spark.sql("SELECT 'shop' AS source, '20240110230000.lgp' AS cutoff"))
     for deleted in (2, 0):
         assert sum(column(apply_purge(store, purge), "retention_deleted")) == deleted
     assert column(store.event_log.read(), "file_name") == ["20240110230000.lgp", "20240115000000.lgp"]
-    assert store.event_log.folders(by_day=YESTERDAY) == untouched
-    assert not list(tmp_path.rglob("by_day=2024-01-09/*/*.parquet"))
-
-
-def test_a_purge_for_named_sources_keeps_the_others_rows_in_the_same_folder(spark, store):
-    store.event_log.append(frame(spark, [event(1), event(2, source="other")]))
-    apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '3' AS cutoff")), sources=["shop"])
-    assert column(store.event_log.read(), "id") == [2]
+    assert folders_near(store, YESTERDAY) == untouched
+    assert not folders_near(store, [date(2024, 1, 8)])
+
+
+def test_a_purge_of_one_source_keeps_the_others_rows_in_the_same_folder(spark, store):
+    others = [event(2, source=f"other {number}") for number in range(30)]
+    store.event_log.append(frame(spark, [event(1), *others]))
+    apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '20240116230000.lgp' AS cutoff")))
+    assert column(store.event_log.read(), "id") == [2] * 30
+
+
+def test_a_purge_opens_only_its_sources_bucket_up_to_the_cutoff(spark, store, tmp_path):
+    rows = [
+        event(day, f"{day} 10:00", source=source, file_name=f"202401{day}000000.lgp")
+        for source in ["shop", *(f"other {number}" for number in range(12))]
+        for day in (10, 11, 12)
+    ]
+    store.event_log.append(frame(spark, [*rows, event(13, file_name="")]))
+    log = store.event_log.snapshot()
+    needed = log.holding(log.scan.where("source = 'shop' AND id IN (10, 13)")).folders
+    # Every other file is overwritten with made-up junk, so opening it would fail the job.
+    for folder in log.folders.keys() - needed.keys():
+        for path in (tmp_path / "event_log/data" / folder).glob("*.parquet"):
+            path.write_bytes(b"junk")
+    deleted = apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '20240110230000.lgp' AS cutoff")))
+    assert sum(column(deleted, "retention_deleted")) == 2
+
+
+def test_a_purge_pushes_its_filters_to_the_scan_and_needs_no_lambda(spark, store, capsys):
+    store.event_log.append(frame(spark, [event(1)]))
+    orders = spark.sql("SELECT 'shop' AS source, '20240110230000.lgp' AS cutoff")
+    count_causes(store.event_log.snapshot(), Purge(orders, rule_book(spark, ["id = 1"]), YESTERDAY)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*by_bucket.* <= 2024-01-10", plan)
+    assert re.search(r"PushedFilters: .*LessThan\(file_name,20240110230000.lgp\)", plan)
+    assert "lambda" not in plan
 
 
 def test_deduplicating_again_carries_the_counts_on(spark, store):

@@ -1,12 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logkeep.plans.upkeep import merge_small_folders, unused_folders
+from logkeep.sources.hadoop import Folder
 from logkeep.sources.store import Store
-from logkeep.sources.table import Batch, ConcurrentWriteError, unused_folders
-from tests.support import column, event, frame, values
+from logkeep.sources.table import KEEP_REPLACED_SECONDS, SOURCE_BUCKETS, Batch, ConcurrentWriteError
+from tests.support import column, event, frame, session_settings, values
 
 
 @pytest.fixture
@@ -41,27 +44,69 @@ def test_a_micro_batch_is_stored_once(spark, open_log):
     assert column(open_log().read(), "id") == [1, 2, 4]
 
 
-def test_a_streams_folders_are_merged_as_they_pile_up(spark, open_log, tmp_path, monkeypatch):
-    monkeypatch.setattr("logkeep.sources.table.MERGE_FOLDERS", 2)
+def test_merging_small_folders_keeps_the_rows_and_adds_none(spark, open_log):
     table = open_log()
-    for number in range(7):
+    for number in range(4):
         table.append(frame(spark, [event(number)]), Batch("stream", number))
-    assert column(open_log().written_in(Batch("stream", 6)), "id") == [6]
-    assert column(open_log().read(), "id") == list(range(7))
-    assert len(table.folders()) == 3
-    assert not list(unused_folders(spark, str(tmp_path / "a store")))
-
-
-@pytest.mark.parametrize("writes", [1, 3])
-def test_the_second_of_two_writers_is_refused(spark, open_log, tmp_path, monkeypatch, writes):
-    monkeypatch.setattr("logkeep.sources.table.KEPT_COMMITS", 1)
-    first, second = open_log(), open_log()
-    for _ in range(writes):
-        first.append(frame(spark, [event(1)]))
+    table.append(frame(spark, [event(4, file_name="")]))
+    merge_small_folders(table, at_least=2)
+    assert column(open_log().written_in(Batch("stream", 3)), "id") == [3]
+    assert column(open_log().read(), "id") == list(range(5))
+    assert len(table.snapshot().folders) == 2 and not table.snapshot().since(5).folders
+
+
+def test_appends_of_separate_jobs_never_conflict(spark, open_log):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda number: open_log().append(frame(spark, [event(number)])), range(8)))
+    assert column(open_log().read(), "id") == list(range(8))
+
+
+def test_only_one_of_many_writers_creates_a_file(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        created = list(pool.map(lambda number: folder.create_text(f"commits/{number // 8}", str(number)), range(64)))
+    winners = [number for number in range(64) if created[number]]
+    assert [int(folder.read_text(f"commits/{name}")) for name in range(8)] == winners
+
+
+def test_a_rewrite_keeps_rows_appended_meanwhile_but_two_rewrites_conflict(spark, open_log):
+    open_log().append(frame(spark, [event(1)]))
+    before = open_log().snapshot()
+    open_log().append(frame(spark, [event(2)]))
+    open_log().replace(frame(spark, [event(3)]), before.folders)
     with pytest.raises(ConcurrentWriteError):
-        second.replace(frame(spark, [event(2)]))
-    assert column(open_log().read(), "id") == [1] * writes
-    assert len(list(tmp_path.rglob("commits/*.json"))) == 1
+        open_log().replace(frame(spark, [event(4)]), before.folders)
+    assert column(open_log().read(), "id") == [2, 3]
+
+
+def test_a_rewrite_that_loses_a_race_is_done_again(spark, open_log):
+    open_log().append(frame(spark, [event(1)]))
+    rivals = [lambda: open_log().replace(frame(spark, [event(10)]))]
+
+    def add_one(rows):
+        if rivals:
+            rivals.pop()()
+        return rows.withColumn("id", F.col("id") + 1)
+
+    open_log().rewrite(add_one)
+    assert column(open_log().read(), "id") == [11]
+
+
+def test_a_reader_that_began_before_a_rewrite_finishes(spark, open_log):
+    table = open_log()
+    table.append(frame(spark, [event(1)]))
+    earlier = open_log().read()
+    for number in (2, 3):
+        table.replace(frame(spark, [event(number)]))
+    assert column(earlier, "id") == [1]
+
+
+def test_the_first_commit_fixes_the_number_of_buckets(spark, open_log):
+    rows = frame(spark, [event(1, source=f"shop {number}") for number in range(40)])
+    with session_settings(spark, {SOURCE_BUCKETS[0]: "2"}):
+        open_log().append(rows)
+    open_log().append(rows)
+    assert set(column(open_log().snapshot().scan, "by_bucket")) == {0, 1}
 
 
 def test_new_columns_are_kept(spark, open_log):
@@ -74,7 +119,9 @@ def test_only_its_own_replaced_folders_are_removed(spark, open_log, tmp_path):
     open_log().append(frame(spark, [event(1)]))
     table = open_log()
     table.append(frame(spark, [event(2)]))
-    table.replace(frame(spark, [event(3)]))
+    with session_settings(spark, {KEEP_REPLACED_SECONDS[0]: "0"}):
+        table.replace(frame(spark, [event(3)]))
+    assert len(list(tmp_path.rglob("commits/*.json"))) == 2
     on_disk = [pq.ParquetFile(path).read()["id"][0].as_py() for path in tmp_path.rglob("part-*.parquet")]
     assert sorted(on_disk) == [1, 3]
     (leftover,) = unused_folders(spark, str(tmp_path / "a store"))
@@ -83,7 +130,7 @@ def test_only_its_own_replaced_folders_are_removed(spark, open_log, tmp_path):
 
 def test_the_history_is_divided_by_month_and_ordered_by_time(spark, datasets, tmp_path):
     history = Store(spark, str(tmp_path)).change_history
-    history.append(frame(spark, datasets["odd"]["change_history"], history.schema))
+    history.append(frame(spark, datasets["odd"]["change_history"], history.layout.schema))
     files = list(Path(tmp_path).rglob("part-*.parquet"))
     assert len(files) > 1
     for path in files:
