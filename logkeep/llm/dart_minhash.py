@@ -16,7 +16,7 @@ from logkeep.llm.arrays import combine, owners, ranges
 _POISSON_BOUNDS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)]) * 2.0**64).astype(np.uint64)
 # A dart's 64 bits give, from the top, its rank within its cell, its weight within its cell, and its coordinate.
 _RANK_BITS, _WEIGHT_BITS, _COORDINATE_BITS = 36, 12, 16
-_UNHIT = np.iinfo(np.uint64).max
+_UNHIT = ~np.uint64(0)
 
 
 def dart_signatures(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:

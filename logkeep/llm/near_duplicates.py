@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from logkeep.llm.arrays import combine, count_per_row, ranges
 from logkeep.llm.columns import batch_function, list_array, whole_text, with_fields
 from logkeep.llm.dart_minhash import band_keys, dart_signatures
+from logkeep.llm.links import components_of
 from logkeep.llm.words import shingles
-from logkeep.operators.components import connected_components
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.ordered import top_per_group
 from logkeep.session import materialize
@@ -101,10 +101,10 @@ def _rows_and_classes(documents: DataFrame, likeness: Likeness) -> tuple[DataFra
     texts = candidates.join(documents.select(_node(), whole_text().alias("text")), "semi")
     texts = materialize(texts.distinct())
 
-    linked = Lookup(connected_components(_verified(_pairs_with_centres(members), texts, likeness)), ["node"])
+    linked = components_of(_verified(_pairs_with_centres(members), texts, likeness))
     unsettled = materialize(texts.join(_unsettled(_in_components(members, linked)), "node"))
     links = _verified(_possible_pairs(unsettled, likeness), unsettled, likeness)
-    joined = Lookup(connected_components(links.selectExpr("component_a AS a", "component_b AS b")), ["node"])
+    joined = components_of(links.selectExpr("component_a AS a", "component_b AS b"))
 
     nodes = signed.groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     once = _in_components(nodes, linked).selectExpr("node AS own", "component AS node", "least", "rows")
