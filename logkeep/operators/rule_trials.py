@@ -23,8 +23,8 @@ _OF_THE_MOMENT = re.compile(r"Current\w+|CurDate\w*|Now|LocalTimestamp")
 _SUBQUERY = re.compile(r"\w*Subquery|Exists|ListQuery")
 _TAKES_PATTERN = re.compile(r"RLike|RegExp\w+|StringSplit")
 # Words that Spark reads as a time relative to the clock, in a typed literal or under a cast.
-_DAY_WORD = r"\s*(now|today|tomorrow|yesterday)\s*"
-_RELATIVE_TIME = re.compile(rf"""\b(date|timestamp\w*)\s*['"]{_DAY_WORD}['"]|cast\('{_DAY_WORD}' as (date|time)""", re.I)
+_WORD = r"\s*(now|today|tomorrow|yesterday)\s*"
+_RELATIVE_TIME = re.compile(rf"""\b(date|timestamp\w*)\s*['"]{_WORD}['"]|cast\('{_WORD}' as (date|time)""", re.I)
 
 _TRIAL_THREAD = "rule-trial"
 _TRIALS_AT_ONCE = 4

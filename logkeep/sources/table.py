@@ -208,7 +208,9 @@ class Table:
         self._commit(written, before.folders if folders is None else folders, adds_rows)
         return written.read()
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], where: Column | str | None = None, **options) -> DataFrame:
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], where: Column | str | None = None, **options
+    ) -> DataFrame:
         """Replace the folders that have rows meeting ``where``, or all, by ``change`` of all their rows."""
 
         def attempt() -> DataFrame:

@@ -47,7 +47,8 @@ def count_hourly(events: DataFrame, run: StreamRun, store: Store) -> StreamingQu
 
     def add(rows: DataFrame, batch: Batch) -> None:
         counts, days = materialize_with_days(hourly_volume(rows), utc_day("hour_start"))
-        table.rewrite(partial(_added_up, counts, keys=["source", "hour_start"]), F.col("by_day").isin(days), batch=batch)
+        with_counts = partial(_added_up, counts, keys=["source", "hour_start"])
+        table.rewrite(with_counts, F.col("by_day").isin(days), batch=batch)
 
     return run.start(blank_nulls(events), add, store)
 

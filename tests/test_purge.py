@@ -92,7 +92,8 @@ def test_rules_that_fail_on_rows_are_reported(spark, store):
     store.event_log.append(frame(spark, [event(0, remark="7"), event(1, remark="a"), event(2, remark="b")]))
     apply_purge(store, rules_only(rule_book(spark, ["1 / id = 1", "remark = 7", "id > 5"]), YESTERDAY))
     assert column(store.event_log.read(), "id") == [2]
-    assert values(store.failing_rules.read(), "predicate", "failed_rows") == {("1 / id = 1", 1): 1, ("remark = 7", 2): 1}
+    failing = values(store.failing_rules.read(), "predicate", "failed_rows")
+    assert failing == {("1 / id = 1", 1): 1, ("remark = 7", 2): 1}
 
 
 def test_each_of_many_texts_is_matched_as_its_own(spark):
@@ -149,7 +150,8 @@ def test_a_purge_opens_only_its_sources_bucket_up_to_the_cutoff(spark, store, tm
 def test_a_purge_pushes_its_filters_to_the_scan_and_needs_no_lambda(spark, store, capsys):
     store.event_log.append(frame(spark, [event(1)]))
     orders = spark.sql("SELECT 'shop' AS source, '20240110230000.lgp' AS cutoff")
-    count_causes(store.event_log.snapshot(), Purge(orders, rule_book(spark, ["id = 1"]), YESTERDAY)).explain("formatted")
+    purge = Purge(orders, rule_book(spark, ["id = 1"]), YESTERDAY)
+    count_causes(store.event_log.snapshot(), purge).explain("formatted")
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*by_bucket.* <= 2024-01-10", plan)
     assert re.search(r"PushedFilters: .*LessThan\(file_name,20240110230000.lgp\)", plan)
