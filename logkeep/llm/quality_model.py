@@ -10,10 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logkeep.llm.arrays import combine, count_per_row, owners, run_starts
 from logkeep.llm.columns import batch_function, list_array, whole_text, with_fields
-from logkeep.llm.training import bounded_sample, labelled_texts, minimize, sigmoid
+from logkeep.llm.training import Examples, minimize, sigmoid
 from logkeep.llm.words import WORDS_AND_SYMBOLS, Characters
 
 
@@ -63,11 +64,10 @@ def fit_quality_model(
         rows, *columns = _features(texts.to_pylist(), buckets)
         return [list_array(np.bincount(rows, minlength=len(texts)), column) for column in columns]
 
-    rated = labelled_texts(documents, ratings, grade).drop("doc_id").toDF("text", "grade")
-    sample = bounded_sample(rated, max_examples, max_bytes)
+    sample = Examples(documents, ratings, F.col(grade).cast("double")).sample(max_examples, max_bytes)
     features = batch_function("buckets array<int>, values array<float>", lambda: encode)("text")
-    examples = with_fields(sample, features).drop("text").toArrow()
-    grades, levels = np.unique(examples["grade"].to_numpy().astype(float), return_inverse=True)
+    examples = with_fields(sample, features).drop("text").toArrow().sort_by("doc_id")
+    grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(buckets))
 

@@ -18,7 +18,7 @@ from logkeep.llm.quality_rules import apply_quality_rules, fit_log_ratios
 from logkeep.llm.token_files import read_token_files, write_token_files
 from logkeep.llm.tokens import vocabulary_path
 from logkeep.llm.toxicity import fit_toxicity_model
-from logkeep.llm.training import labelled_texts
+from logkeep.operators.lookup import Lookup
 from logkeep.session import scratch_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -106,7 +106,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict. The trusted texts are those that are labelled good."""
     documents = read_documents(spark, folder)
-    trusted = labelled_texts(documents, read_labels(spark, folder).where(F.col("quality") >= GOOD_GRADE), "quality")
+    good = Lookup(read_labels(spark, folder).where(F.col("quality") >= GOOD_GRADE).select("doc_id"), ["doc_id"])
+    trusted = good.join(documents, "semi")
     return apply_quality_rules(documents.select("doc_id", "text"), fit_log_ratios(documents, trusted)).drop("text")
 
 

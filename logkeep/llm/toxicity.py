@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from logkeep.llm.arrays import count_per_row, find, offsets, owners
 from logkeep.llm.block_max import BlockMaxIndex
 from logkeep.llm.columns import batch_function, list_array, whole_text, with_fields
-from logkeep.llm.training import bounded_sample, labelled_texts, minimize, sigmoid
+from logkeep.llm.training import Examples, minimize, sigmoid
 from logkeep.llm.words import WORDS, Characters
 
 # The term for all other words, and what stands in for its inverse document frequency, which is zero.
@@ -134,14 +134,11 @@ def fit_toxicity_model(
     index holds a sample of at most ``max_examples`` texts and ``max_bytes`` of text, which bounds what is sent
     to the executors. Copies of a text count once, and a text with both labels counts for both.
     """
-    marks = labels.select("doc_id", F.col(label).cast("boolean").alias("toxic"))
-    copies = labelled_texts(documents, marks, "toxic").groupBy(F.md5("text"), "toxic")
-    examples = labelled_texts(documents, copies.agg(F.min("doc_id").alias("doc_id")), "toxic")
-
+    examples = Examples(documents, labels, F.col(label).cast("boolean"))
     words = _telling_words(examples, min_log_likelihood, max_words)
     vectorizer = Vectorizer(words, _inverse_frequencies(documents, words))
-    sample = with_fields(bounded_sample(examples, max_examples, max_bytes), _vector_of(vectorizer)("text"))
-    columns = sample.select("terms", "weights", "doc_id", "toxic").toArrow().to_pydict().values()
+    sample = with_fields(examples.sample(max_examples, max_bytes), _vector_of(vectorizer)("text"))
+    columns = sample.select("terms", "weights", "doc_id", "label").toArrow().to_pydict().values()
     labelled = [((tuple(terms), tuple(weights)), *rest) for terms, weights, *rest in zip(*columns)]
     neighbours = Neighbours(labelled, len(vectorizer.idf), k)
     return ToxicityModel(vectorizer, neighbours, *_platt_scaling(*neighbours.held_out_votes().T))
@@ -160,7 +157,7 @@ def _vector_of(vectorizer: Vectorizer) -> Callable[..., Column]:
     return batch_function("terms array<int>, weights array<double>", lambda: vectors)
 
 
-def _telling_words(examples: DataFrame, min_log_likelihood: float, max_words: int) -> np.ndarray:
+def _telling_words(examples: Examples, min_log_likelihood: float, max_words: int) -> np.ndarray:
     def different_words(texts: pa.Array) -> list[pa.Array]:
         rows, hashes, _ = count_per_row(*_words(texts.to_pylist()))
         return [list_array(np.bincount(rows, minlength=len(texts)), hashes)]
@@ -168,14 +165,15 @@ def _telling_words(examples: DataFrame, min_log_likelihood: float, max_words: in
     def against(count: Column, share: float) -> Column:
         return F.zeroifnull(count * F.log(count / (F.col("texts") * share)))
 
-    chance = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    chance = examples.table.agg(F.avg(F.col("label").cast("int"))).first()[0]
     if chance in (None, 0, 1):
         return np.zeros(0, np.int64)
     words = batch_function("words array<long>", lambda: different_words)("text")["words"]
     chosen = (
-        examples.select("toxic", F.explode(words).alias("word"))
+        examples.texts()
+        .select("label", "repeats", F.explode(words).alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.count_if("toxic").alias("hits"))
+        .agg(F.expr("rint(sum(1 / repeats)) AS texts"), F.expr("rint(sum(int(label) / repeats)) AS hits"))
         .withColumn("ratio", against(F.col("hits"), chance) + against(F.expr("texts - hits"), 1 - chance))
         .where((F.col("hits") >= max(0.5, chance) * F.col("texts")) & (F.col("ratio") >= min_log_likelihood))
         .orderBy(F.desc("ratio"), "word")

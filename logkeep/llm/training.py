@@ -4,19 +4,41 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.llm.columns import whole_text
 from logkeep.operators.lookup import Lookup
+from logkeep.session import materialize
 
 _REMEMBERED_STEPS = 8
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Each ``doc_id`` and ``text`` with every different ``label`` of that id. Null ids and labels match nothing."""
-    given = Lookup(labels.select("doc_id", label).dropna().distinct(), ["doc_id"])
-    return given.join(documents.select("doc_id", whole_text().alias("text")), "inner")
+class Examples:
+    """The different pairs of a text and a ``label`` that a table of labels by ``doc_id`` gives.
+
+    Null ids and labels match nothing. The least id stands for all copies of a text, and a text with several
+    labels is an example of each. Texts are told apart by a digest, so that none is shuffled for it.
+    """
+
+    def __init__(self, documents: DataFrame, labels: DataFrame, label: Column):
+        text = whole_text()
+        self._texts = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("digest"))
+        digests = self._texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
+        given = Lookup(labels.select("doc_id", label.alias("label")).dropna().distinct(), ["doc_id"])
+        rows = given.join(digests, "inner").groupBy("digest", "label", "size", "doc_id").count()
+        first = rows.groupBy("digest", "label", "size").agg(F.min("doc_id"), F.min_by("count", "doc_id"))
+        self.table = materialize(first.toDF("digest", "label", "size", "doc_id", "repeats"))
+
+    def texts(self) -> DataFrame:
+        """All examples: ``doc_id``, ``text`` and ``label``. A row that is repeated comes its number of ``repeats``."""
+        return Lookup(self.table, ["doc_id", "digest"]).join(self._texts, "inner").drop("digest", "size")
+
+    def sample(self, max_rows: int, max_bytes: int) -> DataFrame:
+        """Like ``bounded_sample``, with each chosen example once."""
+        lots = self.table.select("doc_id", "digest", "label", "size", F.xxhash64("digest", "label").alias("lot"))
+        chosen = Lookup(_lowest_lots(lots, max_rows, max_bytes), ["doc_id", "digest"])
+        return chosen.join(self._texts, "inner").select("doc_id", "text", "label").distinct()
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -25,11 +47,8 @@ def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     Rows are taken in the order of a hash of their values, so the sample does not depend on partitioning.
     A text that would take over a quarter of the bytes is passed over, not cut.
     """
-    size = F.octet_length("text")
-    fitting, lot = rows.where(size <= max_bytes // 4), F.xxhash64(*rows.columns)
-    first = fitting.select(lot.alias("lot"), size.alias("size")).distinct().orderBy("lot").take(max_rows)
-    taken = np.searchsorted(np.cumsum([row.size for row in first]), max_bytes, "right")
-    return fitting.where(lot <= first[taken - 1].lot).distinct() if taken else rows.limit(0)
+    lots = rows.select("*", F.xxhash64(*rows.columns).alias("lot"), F.octet_length("text").alias("size"))
+    return _lowest_lots(lots, max_rows, max_bytes).distinct()
 
 
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
@@ -55,6 +74,13 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _lowest_lots(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    fitting = rows.where(F.col("size") <= max_bytes // 4)
+    first = fitting.select("lot", "size").distinct().orderBy("lot").take(max_rows)
+    taken = np.searchsorted(np.cumsum([row.size for row in first]), max_bytes, "right")
+    return (fitting.where(F.col("lot") <= first[taken - 1].lot) if taken else rows.limit(0)).drop("lot", "size")
+
+
 def _scaled_by_curvature(gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     if not history:
         return gradient / max(1.0, np.linalg.norm(gradient))
