@@ -2,8 +2,8 @@
 
 Abuse is a few words of a text, so neighbours by all its words would share only its language and topic. As is
 usual for nearest-neighbour text classifiers (Yang and Pedersen, 1997), the vocabulary is therefore chosen by a
-test against the labels. All other words count as one further term, so that a stray hit in a long text weighs
-less than in a short one.
+test against the labels. Its candidates are words and their beginnings, which also catch forms of a word that no
+example has. One further term counts every word, so that a stray hit in a long text weighs less than in a short one.
 """
 
 from collections import defaultdict
@@ -21,30 +21,40 @@ from logkeep.llm.columns import batch_function, list_array, whole_text, with_fie
 from logkeep.llm.training import Examples, minimize, sigmoid
 from logkeep.llm.words import WORDS, Characters
 
-# The term for all other words, and what stands in for its inverse document frequency, which is zero.
-OTHER_WORDS, OTHER_WORDS_WEIGHT = 0, 0.2
+# The term that counts every word, and what stands in for its inverse document frequency, which is zero.
+ANY_WORD, ANY_WORD_WEIGHT = 0, 0.2
+# The lengths of the beginnings of words that may be terms, and the least share of toxic texts among a term's.
+STEM_LENGTHS = (4, 5, 6)
+LEAST_TOXIC_SHARE = 0.75
 # Added to every cosine distance, so that the vote of an identical example stays finite.
 LEAST_DISTANCE = 0.02
 SHOWN_NEIGHBOURS = 3
 
 _SCORES = "score double, evidence array<struct<doc_id: long, similarity: double, toxic_share: double>>"
+_LOW_BITS = (1 << 20) - 1
 _Vector = tuple[tuple[int, ...], tuple[float, ...]]
 
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """The sorted hashes of the chosen ``words``, which are the terms from 1 on, and the ``idf`` of every term."""
+    """The sorted ``hashes`` of the chosen terms, which are numbered from 1, and the ``idf`` of every term."""
 
-    words: np.ndarray
+    hashes: np.ndarray
     idf: np.ndarray
 
     def vectors(self, texts: Sequence[str]) -> list[_Vector]:
         """The terms of each text and their weights: the root of the count times the idf, scaled to length 1."""
-        rows, hashes = _words(texts)
-        terms = find(self.words, hashes) + 1
-        # One other word more gives even an empty text a direction.
-        at = np.searchsorted(rows, np.arange(len(texts)))
-        rows, terms, counts = count_per_row(np.insert(rows, at, range(len(texts))), np.insert(terms, at, OTHER_WORDS))
+        n_words, rows, hashes = _candidates(texts)
+        # Nearly all candidates can be ruled out by their lowest bits, which is much quicker than a search.
+        possible = np.zeros(_LOW_BITS + 1, bool)
+        possible[self.hashes & _LOW_BITS] = True
+        likely = np.flatnonzero(possible[hashes & _LOW_BITS])
+        terms = find(self.hashes, hashes[likely]) + 1
+        # Every text has the term for any word, and once more than it has words, so even an empty one has a direction.
+        cells = np.concatenate([rows[likely] * len(self.idf) + terms, np.arange(len(texts)) * len(self.idf)])
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, terms = np.divmod(cells, len(self.idf))
+        counts[terms == ANY_WORD] = n_words + 1
         weights = np.sqrt(counts) * self.idf[terms]
         weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
         bounds, terms, weights = offsets(np.bincount(rows)).tolist(), terms.tolist(), weights.tolist()
@@ -95,7 +105,7 @@ class Neighbours:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Vectors, their labelled neighbours, and the logistic curve that turns a vote into a probability."""
+    """Vectors, their labelled neighbours, and the logistic curve that turns the root of a vote into a probability."""
 
     vectorizer: Vectorizer
     neighbours: Neighbours
@@ -105,14 +115,14 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add each text's ``score``, its probability of being toxic, and its nearest examples as ``evidence``.
 
-        An empty text scores like any text without chosen words. Without toxic examples, every score is 0.
+        An empty text scores like any text without chosen terms. Without toxic examples, every score is 0.
         """
 
         def judge(texts: pa.Array) -> tuple[np.ndarray, Sequence]:
             vectors = self.vectorizer.vectors(texts.to_pylist())
             results = {vector: self.neighbours.vote(vector) for vector in set(vectors)}
             votes, evidence = zip(*map(results.get, vectors))
-            return sigmoid(self.slope * np.array(votes) + self.intercept), evidence
+            return sigmoid(self.slope * np.sqrt(votes) + self.intercept), evidence
 
         return with_fields(documents, batch_function(_SCORES, lambda: judge)(whole_text()))
 
@@ -122,32 +132,40 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     k: int = 15,
-    min_log_likelihood: float = 6.0,
-    max_words: int = 50_000,
+    min_log_likelihood: float = 4.0,
+    max_terms: int = 50_000,
     max_examples: int = 30_000,
     max_bytes: int = 96 << 20,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id`` and the column ``label``, in which 0 or false is clean).
 
-    Words are chosen from all labelled texts: at most ``max_words`` that occur mostly in toxic ones, with a log
+    Terms are chosen from all labelled texts: at most ``max_terms`` that occur mostly in toxic ones, with a log
     likelihood ratio of ``min_log_likelihood`` against chance. Document frequencies come from all documents. The
     index holds a sample of at most ``max_examples`` texts and ``max_bytes`` of text, which bounds what is sent
     to the executors. Copies of a text count once, and a text with both labels counts for both.
     """
     examples = Examples(documents, labels, F.col(label).cast("boolean"))
-    words = _telling_words(examples, min_log_likelihood, max_words)
-    vectorizer = Vectorizer(words, _inverse_frequencies(documents, words))
+    hashes = _telling_terms(examples, min_log_likelihood, max_terms)
+    vectorizer = Vectorizer(hashes, _inverse_frequencies(documents, hashes))
     sample = with_fields(examples.sample(max_examples, max_bytes), _vector_of(vectorizer)("text"))
     columns = sample.select("terms", "weights", "doc_id", "label").toArrow().to_pydict().values()
     labelled = [((tuple(terms), tuple(weights)), *rest) for terms, weights, *rest in zip(*columns)]
     neighbours = Neighbours(labelled, len(vectorizer.idf), k)
-    return ToxicityModel(vectorizer, neighbours, *_platt_scaling(*neighbours.held_out_votes().T))
+    votes, is_toxic, counts = neighbours.held_out_votes().T
+    return ToxicityModel(vectorizer, neighbours, *_platt_scaling(np.sqrt(votes), is_toxic, counts))
 
 
-def _words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of words, and the row and hash of every word and of every stem of a longer word."""
     characters = Characters(texts, lower=True)
-    words = characters.tokens(WORDS)
-    return words.rows, characters.hashes(words.starts, words.ends).view(np.int64)
+    rows, starts, ends = characters.tokens(WORDS)
+    longer = [np.flatnonzero(ends - starts > length) for length in STEM_LENGTHS]
+    stemmed = np.concatenate(longer)
+    stem_ends = starts[stemmed] + np.repeat(STEM_LENGTHS, list(map(len, longer)))
+    hashes = characters.hashes(np.append(starts, starts[stemmed]), np.append(ends, stem_ends)).view(np.int64)
+    # A stem is another term than the word that is spelt the same.
+    hashes[len(rows) :] ^= 1
+    return np.bincount(rows, minlength=len(texts)), np.append(rows, rows[stemmed]), hashes
 
 
 def _vector_of(vectorizer: Vectorizer) -> Callable[..., Column]:
@@ -157,9 +175,11 @@ def _vector_of(vectorizer: Vectorizer) -> Callable[..., Column]:
     return batch_function("terms array<int>, weights array<double>", lambda: vectors)
 
 
-def _telling_words(examples: Examples, min_log_likelihood: float, max_words: int) -> np.ndarray:
-    def different_words(texts: pa.Array) -> list[pa.Array]:
-        rows, hashes, _ = count_per_row(*_words(texts.to_pylist()))
+def _telling_terms(examples: Examples, min_log_likelihood: float, max_terms: int) -> np.ndarray:
+    def different_candidates(texts: pa.Array) -> list[pa.Array]:
+        _, rows, hashes = _candidates(texts.to_pylist())
+        by_row = np.argsort(rows, kind="stable")
+        rows, hashes, _ = count_per_row(rows[by_row], hashes[by_row])
         return [list_array(np.bincount(rows, minlength=len(texts)), hashes)]
 
     def against(count: Column, share: float) -> Column:
@@ -168,27 +188,28 @@ def _telling_words(examples: Examples, min_log_likelihood: float, max_words: int
     chance = examples.table.agg(F.avg(F.col("label").cast("int"))).first()[0]
     if chance in (None, 0, 1):
         return np.zeros(0, np.int64)
-    words = batch_function("words array<long>", lambda: different_words)("text")["words"]
+    hashes = batch_function("hashes array<long>", lambda: different_candidates)("text")["hashes"]
     chosen = (
         examples.texts()
-        .select("label", "repeats", F.explode(words).alias("word"))
-        .groupBy("word")
+        .select("label", "repeats", F.explode(hashes).alias("hash"))
+        .groupBy("hash")
         .agg(F.expr("rint(sum(1 / repeats)) AS texts"), F.expr("rint(sum(int(label) / repeats)) AS hits"))
         .withColumn("ratio", against(F.col("hits"), chance) + against(F.expr("texts - hits"), 1 - chance))
-        .where((F.col("hits") >= max(0.5, chance) * F.col("texts")) & (F.col("ratio") >= min_log_likelihood))
-        .orderBy(F.desc("ratio"), "word")
-        .limit(max_words)
+        .where(F.col("hits") >= max(LEAST_TOXIC_SHARE, chance) * F.col("texts"))
+        .where(F.col("ratio") >= min_log_likelihood)
+        .orderBy(F.desc("ratio"), "hash")
+        .limit(max_terms)
     )
-    return np.sort(np.array([row.word for row in chosen.collect()], np.int64))
+    return np.sort(np.array([row.hash for row in chosen.collect()], np.int64))
 
 
-def _inverse_frequencies(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    frequencies = np.ones(len(words) + 1)
-    terms = _vector_of(Vectorizer(words, frequencies))(whole_text())["terms"]
+def _inverse_frequencies(documents: DataFrame, hashes: np.ndarray) -> np.ndarray:
+    frequencies = np.ones(len(hashes) + 1)
+    terms = _vector_of(Vectorizer(hashes, frequencies))(whole_text())["terms"]
     for term, count in documents.select(F.explode(terms).alias("term")).groupBy("term").count().collect():
         frequencies[term] += count
-    idf = 1 + np.log(frequencies[OTHER_WORDS] / frequencies)
-    idf[OTHER_WORDS] = OTHER_WORDS_WEIGHT
+    idf = 1 + np.log(frequencies[ANY_WORD] / frequencies)
+    idf[ANY_WORD] = ANY_WORD_WEIGHT
     return idf
 
 
