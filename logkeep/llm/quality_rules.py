@@ -6,18 +6,22 @@ kept if its mean log ratio per n-gram reaches a fixed threshold; nothing is samp
 """
 
 import math
+import re
+import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.llm.columns import let, whole_text, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
-# For n-grams, a run of symbols is a token of its own, since such runs are what sets most junk apart.
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+# For n-grams, a run of ASCII punctuation is a token of its own, since such runs are what sets most junk apart.
+# Java tests a class that lists its characters several times faster than one of ranges or Unicode properties.
+TOKEN = f"[^{re.escape(string.punctuation)}{string.whitespace}]+|[{re.escape(string.punctuation)}]+"
 
 
 def words_of(text: Column) -> Column:
@@ -101,20 +105,34 @@ def _mean_lookup(table: Column, positions: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows by a 64-bit hash, so that equal ones become neighbours, and count the words they cover."""
+    """Sort the windows, so that equal ones become neighbours, and count the words that those cover.
 
-    def window(third: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(words[at], words[at + 1], third).alias("key"), at.alias("at"))
+    Numbers sort much faster than words. So windows are first sorted as a hash with their position in its low
+    bits, and only those whose hash has a twin are sorted again by their words.
+    """
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window.key == F.get(windows, i - 1).key) | (window.key == F.get(windows, i + 1).key)
+    def hashed(third: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), 31).bitwiseOR(at)
 
-        return F.sort_array(F.filter(windows, has_twin).at)
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         own_words = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    windows = F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window))
-    return let(let(windows, repeated), covered)
+    suspects = _twins(F.transform(F.slice(words, 3, F.size(words)), hashed), lambda number: F.shiftright(number, 31))
+    return let(F.sort_array(_twins(F.transform(suspects, spelled_out), lambda window: window.words).at), covered)
+
+
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, which must lead their order, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, i: Column) -> Column:
+            return (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
