@@ -91,7 +91,9 @@ def _emissions(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _forward_backward(emissions: np.ndarray, factors: np.ndarray, steps: _Steps) -> tuple[float, np.ndarray, np.ndarray]:
+def _forward_backward(
+    emissions: np.ndarray, factors: np.ndarray, steps: _Steps
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Return the log partition function, each token's tag probabilities, and the expected count of each transition."""
     peaks = emissions.max(axis=1, keepdims=True)
     likelihoods = np.exp(emissions - peaks)

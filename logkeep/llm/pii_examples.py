@@ -12,10 +12,16 @@ EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long
 
 # How each kind is written. # is a digit, ^ a capital, * a word, ~ a number up to 255 and $ a hexadecimal digit.
 FORMS = {
-    "email": ["*@*.*", "*.*@*.*", "*.##@*#.*.*", "*_*##@*.*", "*+*@*-*.*", "^*.^*@*.*.*", "*~@*.*.*", "^^^.##@^^#.^^^.^^"],
+    "email": [
+        *["*@*.*", "*.*@*.*", "*.##@*#.*.*", "*_*##@*.*"],
+        *["*+*@*-*.*", "^*.^*@*.*.*", "*~@*.*.*", "^^^.##@^^#.^^^.^^"],
+    ],
     "ip": ["~.~.~.~", "~.~.~.~", "~.~.~.~", "$$$$:$$$:$$$$:$$$$:$$:$$$$:$$$$:$$$$", "$$$$:$$$::$$$$:$$"],
     "card": ["#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
-    "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "+## ## #### ####", "+###########"],
+    "phone": [
+        *["+# (###) ###-####", "(###) ###-####", "###-###-####"],
+        *["###.###.####", "+## ## #### ####", "+###########"],
+    ],
     "ssn": ["###-##-####"],
     "iban": ["^^## #### #### #### #### ##", "^^" + "#" * 20, "^^## ^^^^ #### #### #### ##"],
 }

@@ -19,7 +19,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
 class Shapes(NamedTuple):
-    """``tokens`` with their ranges within their own texts, their ``features`` by template, and how many each line has."""
+    """``tokens`` with their ranges in their own texts, their ``features`` by template, and their number per line."""
 
     tokens: Tokens
     features: np.ndarray

@@ -96,5 +96,5 @@ def pattern_spans(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    spans = [(kind, *m.span()) for kind, pattern, holds in kinds for m in re.finditer(pattern, text or "") if holds(m[0])]
+    spans = [(kind, *m.span()) for kind, form, holds in kinds for m in re.finditer(form, text or "") if holds(m[0])]
     return sorted(spans, key=lambda span: span[1])

@@ -22,7 +22,8 @@ def compare(spark, pairs, fraction):
 
 
 def test_with_all_hashes_kept_the_measures_are_exact(spark):
-    pairs = [(prose(1), prose(2)), (prose(1), f"{prose(1)} {prose(2)}"), ("a b", "A  B"), ("a b", "a b c"), ("x " * 9, "x")]
+    pairs = [(prose(1), prose(2)), (prose(1), f"{prose(1)} {prose(2)}")]
+    pairs += [("a b", "A  B"), ("a b", "a b c"), ("x " * 9, "x")]
     sets = [[set(brute_force.shingle_counts(text)) for text in pair] for pair in pairs]
     assert compare(spark, pairs, 1) == [(len(a & b) / len(a | b), len(a & b) / len(a), len(a | b)) for a, b in sets]
 

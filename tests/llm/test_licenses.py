@@ -42,7 +42,8 @@ def test_pruning_by_size_loses_no_match(min_dice):
 
 def test_an_edited_licence_matches_and_a_mere_mention_does_not(matcher):
     edited = standard_templates()[0][1].replace("free of charge", "gratis").replace("THE AUTHORS", "EXAMPLE LTD")
-    found, *others = matcher.scan([edited, "A driving license is needed under the law.", "I like the MIT License a lot."])
+    mentions = ["A driving license is needed under the law.", "I like the MIT License a lot."]
+    found, *others = matcher.scan([edited, *mentions])
     assert list(found) == ["MIT"] and 0.9 < found["MIT"] < 1 and others == [{}, {}]
 
 
@@ -53,4 +54,5 @@ def test_odd_rows_have_no_licence_and_several_at_the_end_of_a_long_text_are_foun
         *[([], None, None)] * len(odd_rows()),
         (["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved", "MIT"], "CC-BY-NC-4.0", 1),
     ]
-    assert scan_licenses(documents(spark, [(0, None)])).first().licenses == scan_licenses(documents(spark, [])).collect()
+    assert scan_licenses(documents(spark, [(0, None)])).first().licenses == []
+    assert scan_licenses(documents(spark, [])).collect() == []

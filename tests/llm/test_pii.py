@@ -15,7 +15,8 @@ from logkeep.llm.pii_examples import EXAMPLES, planted_examples
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
-FRAGMENTS = ["a", "_", "@", ".", ".", "-", " ", "+", "(", ")", "0", "25", "256", "0255", "é", "٣", "4111111111111111", "x.y"]
+FRAGMENTS = ["a", "_", "@", ".", ".", "-", " ", "+", "(", ")", "0", "25", "256", "0255", "é", "٣"]
+FRAGMENTS += ["4111111111111111", "x.y", "1.2.3", "a@b.c", "+1 2345"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def tagger(spark):
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
-@given(text=st.lists(st.sampled_from([*FRAGMENTS, "1.2.3", "a@b.c", "+1 2345"]), max_size=20).map("".join))
+@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_the_fast_patterns_equal_the_plain_ones(text):
     (found,) = pattern_spans(pa.array([text]))
     assert sorted(span[:3] for span in found) == sorted(brute_force.pattern_spans(text))
@@ -68,7 +69,8 @@ def test_the_tagger_adds_what_no_pattern_states(spark, tagger):
         "Her number is 000-12-3456.": "Her number is <SSN>.",
         "An overlap: root@192.0.2.7 here": "An overlap: <EMAIL> here",
     }
-    texts |= {text: text for text in ["Version 2.0 came out on 2024-01-15 at 10:30.", "It cost 1,250.00 in 1999.", None]}
+    harmless = ["Version 2.0 came out on 2024-01-15 at 10:30.", "It cost 1,250.00 in 1999.", None]
+    texts |= dict(zip(harmless, harmless))
     assert [row.text for row in tagger.redact(documents(spark, enumerate(texts))).collect()] == list(texts.values())
 
 

@@ -29,7 +29,8 @@ def labels(spark, pairs):
 def model(spark):
     known = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(400)]
     odd_labels = [(None, 1), (1, None), (2, 0), (9_999, 1)]
-    return fit_toxicity_model(documents(spark, ((n, text_of(n)) for n in range(600))), labels(spark, known + odd_labels))
+    corpus = documents(spark, ((n, text_of(n)) for n in range(600)))
+    return fit_toxicity_model(corpus, labels(spark, known + odd_labels))
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
