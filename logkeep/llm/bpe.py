@@ -7,9 +7,7 @@ only the two neighbours of a merged pair are looked up and indexed again.
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +16,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from logkeep.llm.arrays import find, offsets, owners, run_starts
+from logkeep.llm.arrays import find, owners, run_starts
+from logkeep.llm.byte_words import cut_into_words, ids_by_word, joined_runs
 from logkeep.llm.columns import batch_function, list_array, whole_text, with_fields
 
 # The GPT-2 way to split a text into words.
@@ -34,6 +33,8 @@ class Vocabulary:
         self.ranks = ranks
         self.size = max(ranks.values()) + 1
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self.token_bytes = np.zeros(self.size, np.int32)
+        self.token_bytes[list(ranks.values())] = list(map(len, ranks))
         merges = sorted(
             (ranks[token[:cut]], ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -56,22 +57,20 @@ class Vocabulary:
         return self._merged[find(self._pairs, left.astype(np.int64) * self.size + right)]
 
 
-def encode_texts(
-    documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = 12 << 20
-) -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
     """Add the ``ids`` of each text, without a shuffle. An empty text has none, and there are no special tokens.
 
-    Each match of ``pattern``, which must have no groups, is a word. A task replays the merges once per
-    ``block_bytes`` of text, which bounds its memory and has no effect on the ids.
+    Each match of ``SPLIT_PATTERN`` is encoded by itself. A task replays the merges once per ``block_bytes`` of
+    text, which bounds its memory and has no effect on the ids.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
-        numbered = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in texts]
-        words = [word.encode() for word in numbers]
-        numbers.clear()
-        ids = encode_words(words, vocabulary).take(np.concatenate(numbered))
-        return [pa.ListArray.from_arrays(ids.offsets.take(offsets(list(map(len, numbered)))), ids.values)]
+        words, text_bounds = cut_into_words(texts)
+        words, split = words.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
+        matches = [match.encode() for run in joined_runs(words.dictionary) for match in split(run)]
+        replayed = encode_words(matches, vocabulary).values.to_numpy()
+        ids = ids_by_word(words.dictionary, replayed, vocabulary.token_bytes).take(words.indices)
+        return [pa.ListArray.from_arrays(ids.offsets.take(text_bounds), ids.values)]
 
     return with_fields(documents, batch_function("ids array<int>", lambda: encode, block_bytes)(whole_text()))
 

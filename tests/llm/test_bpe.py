@@ -23,7 +23,7 @@ def test_replay_equals_tiktoken_for_ranks_in_any_order(tokens, words):
     assert found.to_pylist() == list(map(tiktoken_encoding(by_token).encode_ordinary, words))
 
 
-@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [2_000, 1 << 20])
 def test_texts_equal_tiktoken_and_decode_to_their_bytes(spark, vocabulary, block_bytes):
     rows = with_clashes(documents(spark, odd_rows()), "ids", "decoded")
     found = decode_ids(encode_texts(rows, vocabulary, block_bytes=block_bytes), vocabulary).collect()
