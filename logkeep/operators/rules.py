@@ -18,6 +18,8 @@ OUTCOMES = "_outcomes"
 GROUP_SIZE = 32
 
 _NO_MATCH = -1
+# Spark takes minutes to compile thousands of conditions, so later groups go through a function that it interprets.
+_COMPILED_GROUPS = 4
 
 
 class RuleBook:
@@ -58,7 +60,9 @@ class RuleBook:
         groups = [_group_outcomes(self._usable, first) for first in range(0, len(self._usable), GROUP_SIZE)]
         if not groups:
             return log.withColumn(OUTCOMES, F.array().cast("array<int>"))
-        outcomes = F.expr(f"concat({', '.join(groups)})")
+        compiled, others = groups[:_COMPILED_GROUPS], groups[_COMPILED_GROUPS:]
+        interpreted = [f"flatten(transform(array({', '.join(others)}), own -> own))"] if others else []
+        outcomes = F.expr(f"concat({', '.join(compiled + interpreted)})")
         if where is not None:
             outcomes = F.when(where, outcomes).otherwise(F.array())
         rows = self._conditions.join(log).alias("event_log")

@@ -63,7 +63,11 @@ class Folder:
     def _link(self, name: str, new_name: str) -> None:
         old, new = (f"{self.uri.removeprefix('file:')}/{part}" for part in (name, new_name))
         os.makedirs(os.path.dirname(new), exist_ok=True)
-        os.link(old, new)
+        try:
+            os.link(old, new)
+        except OSError:
+            # Either the name is taken, which the rename finds too, or this mount has no hard links.
+            self.rename(name, new_name)
 
     def _child(self, name: str):
         return self._path(f"{self.uri}/{name}")

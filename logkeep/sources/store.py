@@ -22,7 +22,7 @@ def log_days(days: Collection[date]) -> Column:
 
 def segments_before(cutoff: str) -> Column:
     """The partitions of the log that can hold file names below a retention cutoff."""
-    return F.isnull(SEGMENT_DAY) | (F.col(SEGMENT_DAY) <= F.to_date(F.lit(cutoff[:8]), "yyyyMMdd"))
+    return F.isnull(SEGMENT_DAY) | (F.expr(f"replace(string({SEGMENT_DAY}), '-')") <= cutoff[:8])
 
 
 def log_buckets(buckets: Collection[int]) -> Column:

@@ -42,7 +42,7 @@ T = TypeVar("T")
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job has replaced folders that this one was about to replace."""
+    """Another job has changed what this one's write was based on."""
 
 
 class Batch(NamedTuple):
@@ -175,9 +175,14 @@ class Table:
         snapshot = self.snapshot()
         return snapshot.only(self._leaves(snapshot.batches[batch.stream][1])).read()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> DataFrame:
-        """Add ``rows``, creating the table if it is absent, and return them as stored."""
-        return self.replace(rows, [], batch, shuffle)
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True, missing_in: Snapshot | None = None
+    ) -> DataFrame:
+        """Add ``rows``, creating the table if it is absent, and return them as stored.
+
+        Rows that were chosen for being ``missing_in`` a snapshot are refused if any have been added since.
+        """
+        return self.replace(rows, [], batch, shuffle, missing_in=missing_in)
 
     def replace(
         self,
@@ -187,6 +192,7 @@ class Table:
         shuffle: bool = True,
         adds_rows: bool = True,
         check: Callable[[DataFrame], None] | None = None,
+        missing_in: Snapshot | None = None,
     ) -> DataFrame:
         """Put ``rows`` in the place of ``folders``, or of the whole table, and return them as stored.
 
@@ -205,7 +211,7 @@ class Table:
         )
         if check:
             check(written.read())
-        self._commit(written, before.folders if folders is None else folders, adds_rows)
+        self._commit(written, before.folders if folders is None else folders, adds_rows, missing_in)
         return written.read()
 
     def rewrite(
@@ -240,13 +246,17 @@ class Table:
         depth = len(self.layout.partition_by) + self.layout.bucketed
         return [name.removeprefix("data/") for name in self.root.glob(f"data/{write}" + "/*=*" * depth)]
 
-    def _commit(self, written: Snapshot, replaced: Collection[str], adds_rows: bool = True) -> None:
+    def _commit(
+        self, written: Snapshot, replaced: Collection[str], adds_rows: bool = True, missing_in: Snapshot | None = None
+    ) -> None:
         """Publish the next version. If another job gets there first, build on its version instead."""
         replaced = set(replaced)
         while True:
             latest = self.snapshot()
             if not replaced <= latest.folders.keys() or (self.layout.bucketed and written.buckets != latest.buckets):
                 raise ConcurrentWriteError(f"{self.path} was rewritten by another job.")
+            if missing_in and latest.since(missing_in.version).folders:
+                raise ConcurrentWriteError(f"Another job has added to {self.path}.")
             version = latest.version + 1
             added_in = version if adds_rows else max(map(latest.folders.get, replaced), default=0)
             kept = {name: since for name, since in latest.folders.items() if name not in replaced}
@@ -271,7 +281,7 @@ class Table:
 
 
 def redo_on_conflict(step: Callable[[], T]) -> T:
-    """Run a step that reads and then replaces folders, again if another job replaced them in between."""
+    """Run a step that reads a table and then writes to it, again if another job got in between."""
     for _ in range(_ATTEMPTS - 1):
         with suppress(ConcurrentWriteError):
             return step()

@@ -97,9 +97,9 @@ def test_rules_that_fail_on_rows_are_reported(spark, store):
 
 
 def test_each_of_many_texts_is_matched_as_its_own(spark):
-    predicates = [f"id = {number}" for number in range(0, 150, 2)]
-    assert len(predicates) > 2 * GROUP_SIZE
-    assert surviving_ids(spark, map(event, range(150)), predicates) == list(range(1, 150, 2))
+    predicates = [f"id = {number}" for number in range(0, 400, 2)]
+    assert len(predicates) > 6 * GROUP_SIZE
+    assert surviving_ids(spark, map(event, range(400)), predicates) == list(range(1, 400, 2))
 
 
 def test_unknown_columns_can_be_named_and_survive_and_bad_rules_are_listed(spark, store):
@@ -126,7 +126,7 @@ def test_retention_drops_emptied_days_and_rewrites_only_what_it_must(spark, stor
 def test_a_purge_of_one_source_keeps_the_others_rows_in_the_same_folder(spark, store):
     others = [event(2, source=f"other {number}") for number in range(30)]
     store.event_log.append(frame(spark, [event(1), *others]))
-    apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '20240116230000.lgp' AS cutoff")))
+    apply_purge(store, Purge(spark.sql("SELECT 'shop' AS source, '3' AS cutoff")))
     assert column(store.event_log.read(), "id") == [2] * 30
 
 
@@ -153,7 +153,7 @@ def test_a_purge_pushes_its_filters_to_the_scan_and_needs_no_lambda(spark, store
     purge = Purge(orders, rule_book(spark, ["id = 1"]), YESTERDAY)
     count_causes(store.event_log.snapshot(), purge).explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*by_bucket.* <= 2024-01-10", plan)
+    assert re.search(r"PartitionFilters: .*by_bucket.* <= 20240110", plan)
     assert re.search(r"PushedFilters: .*LessThan\(file_name,20240110230000.lgp\)", plan)
     assert "lambda" not in plan
 
