@@ -13,11 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from logkeep.llm.arrays import offsets, ranges
 from logkeep.llm.columns import batch_function, whole_text, with_fields
-from logkeep.llm.tokens import ENCODER_SLICE_BYTES, Encoder, Stretches, read_tokenizer
+from logkeep.llm.tokens import ENCODER_SLICE_BYTES, Encoder, Stretches
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -55,15 +54,15 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    definition, stretches = read_tokenizer(tokenizer_path), Stretches(documents, stretch_bytes)
-    ends_sentence = _sentence_enders(Tokenizer.from_str(definition), end_id)
+    encoder, stretches = Encoder(tokenizer_path), Stretches(documents, stretch_bytes)
+    ends_sentence = _sentence_enders(encoder, end_id)
     id_type = np.min_scalar_type(len(ends_sentence) - 1)
 
     def prepare() -> Callable:
-        encoder, end = Encoder(definition), id_type.type(end_id).tobytes()
+        ids_of, end = encoder.start(), id_type.type(end_id).tobytes()
         return lambda keys, texts: (
             stretches.of(keys),
-            [ids.astype(id_type).tobytes() + end for ids in encoder.encode(texts)],
+            [ids.astype(id_type).tobytes() + end for ids in ids_of(texts)],
         )
 
     def pack(stretch: pa.Table) -> pa.Table:
@@ -121,8 +120,8 @@ def cheapest_cuts(positions: list[int], penalties: list[int], sequence_length: i
     return [positions[cut] for cut in reversed(chosen)]
 
 
-def _sentence_enders(tokenizer: Tokenizer, end_id: int) -> np.ndarray:
-    every_id = range(max(*tokenizer.get_vocab().values(), end_id) + 1)
+def _sentence_enders(encoder: Encoder, end_id: int) -> np.ndarray:
+    tokenizer, every_id = encoder.load(), range(max(encoder.n_ids, end_id + 1))
     return np.array([bool(_SENTENCE_END.search(tokenizer.decode([token]))) for token in every_id])
 
 

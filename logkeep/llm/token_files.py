@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logkeep.llm.arrays import offsets, run_starts
 from logkeep.llm.columns import batch_function, whole_text, with_fields
-from logkeep.llm.tokens import ENCODER_SLICE_BYTES, Encoder, Stretches, read_tokenizer
+from logkeep.llm.tokens import ENCODER_SLICE_BYTES, Encoder, Stretches
 from logkeep.llm.training import bounded_sample
 from logkeep.operators.ordered import SLICE, preceding
 from logkeep.session import materialize
@@ -56,17 +56,16 @@ def write_token_files(
     Every attempt of a task writes under a new name, and the index names only the shards of attempts that
     succeeded. It is written last, so a reader sees all of the corpus or none.
     """
-    spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
+    spark, encoder = documents.sparkSession, Encoder(tokenizer_path)
     texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), whole_text().alias("text"))
-    sample_encoder = Encoder(definition)
-    id_type = np.dtype("<u2" if max(*sample_encoder.tokenizer.get_vocab().values(), end_id) < 1 << 16 else "<u4")
+    id_type = np.dtype("<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4")
 
-    def serialize(encoder: Encoder, texts: pa.Array) -> list[bytes]:
+    def serialize(ids_of: Callable, texts: pa.Array) -> list[bytes]:
         end = np.array(end_id, id_type).tobytes()
-        return [ids.astype(id_type).tobytes() + end for ids in encoder.encode(texts)]
+        return [ids.astype(id_type).tobytes() + end for ids in ids_of(texts)]
 
     sample = bounded_sample(texts.select("text"), sample_documents, sample_bytes).toArrow()["text"]
-    dictionary = _train(serialize(sample_encoder, sample.combine_chunks().sort()), dictionary_bytes, level)
+    dictionary = _train(serialize(encoder.start(), sample.combine_chunks().sort()), dictionary_bytes, level)
     digest = hashlib.sha256(dictionary).digest()
     described = pa.table({"dictionary": [dictionary], "dictionary_sha256": [digest], "id_bytes": [id_type.itemsize]})
     spark.createDataFrame(described, _FORMAT).write.parquet(f"{root}/format")
@@ -75,12 +74,12 @@ def write_token_files(
     shards.fs.create_dir(shards.path())
 
     def prepare() -> Callable:
-        encoder = Encoder(definition)
+        ids_of = encoder.start()
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
 
         def compress(keys: pa.Array, texts: pa.Array) -> tuple[np.ndarray, list[int], list[bytes]]:
-            serialized = serialize(encoder, texts)
+            serialized = serialize(ids_of, texts)
             counts = [len(ids) // id_type.itemsize for ids in serialized]
             return stretches.of(keys), counts, list(map(compressor.compress, serialized))
 

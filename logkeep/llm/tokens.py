@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logkeep.llm.arrays import offsets
-from logkeep.llm.columns import ROW_BYTES, list_array, slices, whole_text
+from logkeep.llm.byte_words import cut_into_words, ids_by_word, joined_runs
+from logkeep.llm.columns import ROW_BYTES, whole_text
 from logkeep.operators.ordered import preceding, with_even_slices
 
 # An encoder starts afresh once it remembers this many bytes of words and their ids.
@@ -22,7 +23,7 @@ ENCODER_SLICE_BYTES = 8 << 20
 # Stretches grow beyond their size in bytes before their bounds outnumber this.
 MAX_STRETCHES = 1 << 22
 
-_ENCODED_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 14
 _LEAST_ID = -(1 << 63)
 
 
@@ -31,61 +32,58 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_tokenizer(path: str) -> str:
-    """Read a tokenizer's definition, which travels with the tasks; executors need no copy of the file."""
-    return Path(path).read_text(encoding="utf-8")
-
-
 class Encoder:
-    """Gives texts the ids that the tokenizer gives them. The names of special tokens count as ordinary text.
+    """Gives texts the ids that a tokenizer file gives them. The names of special tokens count as ordinary text.
 
-    A plain byte-level tokenizer never merges across the space before a word. For such a tokenizer, each
-    different word is encoded once and remembered, which is several times faster on natural text.
+    A plain byte-level tokenizer never merges across words. For such a tokenizer, each different word is
+    encoded once and remembered, which is several times faster on natural text. The file's contents travel
+    with the tasks, so executors need no copy of it.
     """
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._by_words = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+        self._by_words = _is_plain_byte_level(json.loads(self._definition))
+        vocabulary = self.load().get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._token_bytes = np.zeros(self.n_ids, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def start(self) -> Callable[[pa.Array], list[np.ndarray]]:
+        """Return a function from some texts, none of which is null, to the ids of each."""
+        # A task has one core, and Spark runs as many tasks as there are cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = self.load()
+        if self._by_words:
+            return _WordMemory(tokenizer, self._token_bytes).encode
+        return lambda texts: [_ids(tokenizer, [text.as_py()]) for text in texts]
+
+
+class _WordMemory:
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """Return the ids of each of some texts, none of which is null."""
-        if not self._by_words:
-            return [ids for (some,) in slices([texts], _ENCODED_AT_ONCE) for ids in self._ids(some.to_pylist())]
-        if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        words, first_words = _cut_before_words(texts.cast(pa.string()))
+        words, text_bounds = cut_into_words(texts)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         known, self._words = len(self._words), numbered.dictionary
-        new_ids = [self._encode_words(some) for (some,) in slices([self._words[known:]], _ENCODED_AT_ONCE)]
-        self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        ids = self._word_ids.take(numbered.indices[known:])
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:]])
+        new = (self._words.slice(first, _WORDS_AT_ONCE) for first in range(known, len(self._words), _WORDS_AT_ONCE))
+        new_ids = [ids_by_word(some, _ids(self._tokenizer, joined_runs(some)), self._token_bytes) for some in new]
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        ids = self._ids.take(numbered.indices[known:])
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[text_bounds[1:-1]])
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.uint32) for encoding in encodings]
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode runs of words as one text each, and cut the ids apart by the bytes that they stand for."""
-        runs: list[list[str]] = []
-        for word in words.to_pylist():
-            if not (runs and word[0] == " " and word[1:2].strip()):
-                runs.append([])
-            runs[-1].append(word)
-        ids = np.concatenate(self._ids(["".join(run) for run in runs]))
-        bounds, _ = _buffers(words)
-        return list_array(np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds)), ids)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
 
 class Stretches:
@@ -121,7 +119,7 @@ class Stretches:
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
@@ -130,22 +128,6 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each text starts and the last one ends among the UTF-8 bytes of all, and those bytes."""
-    _, bounds, data = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
-    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
-
-
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that a word follows; return the pieces and the number of each text's first."""
-    bounds, data = _buffers(texts)
-    # Control characters, the space, and the bytes with which any other white space begins in UTF-8.
-    may_be_space = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & ~may_be_space[data[1:]]
-    is_cut[bounds[1:] - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds[:-1])
+def _ids(tokenizer: Tokenizer, texts: Sequence[str]) -> np.ndarray:
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from logkeep.llm.packing import cheapest_cuts, pack_documents
 from logkeep.llm.token_files import MAGIC, read_token_files, write_token_files
-from logkeep.llm.tokens import Encoder, Stretches, read_tokenizer
+from logkeep.llm.tokens import Encoder, Stretches
 from tests.llm.brute_force import token_ids, tokenizer, vocabulary_file
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose, with_clashes
 
@@ -26,8 +26,8 @@ def tokenizer_path():
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer_path):
-    return Encoder(read_tokenizer(tokenizer_path))
+def ids_of(tokenizer_path):
+    return Encoder(tokenizer_path).start()
 
 
 def as_ids(row):
@@ -41,16 +41,16 @@ def in_id_order(rows):
 
 @EXAMPLES
 @given(texts=st.lists(TRICKY, min_size=1, max_size=6))
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
-    assert [ids.tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:])] == list(map(token_ids, texts))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(ids_of, texts):
+    assert [ids.tolist() for ids in ids_of(pa.array(["skipped", *texts])[1:])] == list(map(token_ids, texts))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_tokenizer_is_exact_also_when_nothing_is_remembered(name, monkeypatch):
     monkeypatch.setattr("logkeep.llm.tokens.CACHE_BYTES", 0)
-    encoder = Encoder(read_tokenizer(vocabulary_file(name)))
+    ids_of = Encoder(vocabulary_file(name)).start()
     for text in ODD_TEXTS[1:]:
-        assert encoder.encode(pa.array([text]))[0].tolist() == token_ids(text, name)
+        assert ids_of(pa.array([text]))[0].tolist() == token_ids(text, name)
 
 
 def test_an_id_with_a_third_of_all_rows_is_spread_over_stretches(spark):
@@ -94,13 +94,14 @@ def test_every_id_lies_in_one_piece_in_order(spark, tokenizer_path):
         *starts, end = accumulate((piece.length for piece in own), initial=0)
         assert [piece.offset for piece in own] == starts and end <= 512
     assert sum(piece.length for piece in pieces) > 0.93 * 512 * len(sequences)
-    cut_prose = [piece for piece in pieces if (piece.doc_id or 0) >= 50 and piece.start + piece.length < piece.doc_tokens]
-    assert {tokenizer().decode(as_ids(piece)[-1:]) for piece in cut_prose} == {".", "\n"}
+    cut = [piece for piece in pieces if (piece.doc_id or 0) >= 50 and piece.start + piece.length < piece.doc_tokens]
+    assert {tokenizer().decode(as_ids(piece)[-1:]) for piece in cut} == {".", "\n"}
 
 
 def test_packing_does_not_depend_on_partitions_and_an_empty_table_gives_nothing(spark, tokenizer_path):
     rows = documents(spark, ((doc_id, prose(doc_id)) for doc_id in range(60)))
-    packed = [pack_documents(own, tokenizer_path, 1, stretch_bytes=9_000) for own in (rows, rows.repartition(7), rows.limit(0))]
+    tables = rows, rows.repartition(7), rows.limit(0)
+    packed = [pack_documents(table, tokenizer_path, 1, stretch_bytes=9_000) for table in tables]
     assert sorted(packed[0].collect()) == sorted(packed[1].collect()) and packed[2].collect() == []
 
 
@@ -109,7 +110,8 @@ def test_token_files_round_trip(spark, tmp_path, tokenizer_path, rows, end_id):
     given_rows = with_clashes(documents(spark, rows), "frame", "n_tokens", "_slice")
     write_token_files(given_rows, str(tmp_path), tokenizer_path, end_id, shard_bytes=2_000)
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert Counter((row.doc_id, as_ids(row)) for row in stored) == Counter((n, (*token_ids(t), end_id)) for n, t in rows)
+    expected = Counter((doc_id, (*token_ids(text), end_id)) for doc_id, text in rows)
+    assert Counter((row.doc_id, as_ids(row)) for row in stored) == expected
     assert [row.start for row in stored] == list(accumulate((row.n_tokens for row in stored), initial=0))[:-1]
     assert in_id_order(stored)
 
