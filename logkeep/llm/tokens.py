@@ -19,7 +19,7 @@ from logkeep.operators.ordered import preceding, with_even_slices
 # An encoder starts afresh once it remembers this many bytes of words and their ids.
 CACHE_BYTES = 24 << 20
 # The texts that an encoder takes at once. Each slice costs one pass over what it remembers.
-ENCODER_SLICE_BYTES = 8 << 20
+ENCODER_SLICE_BYTES = 4 << 20
 # Stretches grow beyond their size in bytes before their bounds outnumber this.
 MAX_STRETCHES = 1 << 22
 
@@ -73,6 +73,7 @@ class _WordMemory:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
+        pa.default_memory_pool().release_unused()
         words, text_bounds = cut_into_words(texts)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         known, self._words = len(self._words), numbered.dictionary
