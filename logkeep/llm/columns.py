@@ -26,6 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """Lengthen ``name`` until no column of ``rows`` has it."""
+    return spare_name(rows, f"_{name}") if name in map(str.lower, rows.columns) else name
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. It is computed once per row, whatever is done with them later."""
     names = {name.lower() for name in rows.select(struct).schema[0].dataType.names}

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logkeep.llm.columns import let, whole_text, with_fields
+from logkeep.llm.columns import let, spare_name, whole_text, with_fields
 
 # In Spark's patterns, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
@@ -23,10 +23,15 @@ SYMBOL = r"[#*$%&|<>]"
 # Java tests a class that lists its characters several times faster than one of ranges or Unicode properties.
 TOKEN = f"[^{re.escape(string.punctuation)}{string.whitespace}]+|[{re.escape(string.punctuation)}]+"
 
+_POSITION_BITS = 31
+
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character needs no pattern matching.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, smoothing: float = 10) -> list[float]:
@@ -38,8 +43,13 @@ def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 14
     """
 
     def counts(documents: DataFrame) -> Counter:
-        grams = documents.select(F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket"))
-        return Counter(dict(grams.groupBy("bucket").count().collect()))
+        # Without a lambda, all of this runs as generated code.
+        pairs = documents.select(_tokens(whole_text()).alias("tokens")).select(
+            F.inline(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "follower")
+        )
+        own, following = F.hash("token"), F.when(F.isnotnull("follower"), F.hash("follower"))
+        grams = pairs.select(F.explode(F.array(*_ngram_buckets(own, following, buckets))).alias("bucket"))
+        return Counter({bucket: n for bucket, n in grams.groupBy("bucket").count().collect() if bucket is not None})
 
     raw, wanted = counts(corpus), counts(trusted)
     share = wanted.total() / max(raw.total(), 1)
@@ -63,18 +73,18 @@ def apply_quality_rules(
     - ``kept`` is true unless the base failed or the ratio is below ``min_log_ratio``.
     """
     text = whole_text()
-
-    def word_counts(words: Column) -> Column:
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _repeated_words(words),
-        }
-        return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
-
+    # As columns, these arrays are computed once per row, and split and sorted by generated code.
+    words, windows = spare_name(documents, "words"), spare_name(documents, "windows")
+    split = documents.withColumn(words, words_of(text)).withColumn(windows, _hashed_windows(F.col(words)))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": _repeated_words(F.col(words), F.col(windows)),
+    }
+    counted = with_fields(split, F.struct(*[count.cast("long").alias(name) for name, count in counts.items()]))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
     def verdict(ratio: Column) -> Column:
@@ -83,56 +93,60 @@ def apply_quality_rules(
 
     # Spark folds this into one constant array, which is much quicker to plan than an expression per bucket.
     table = F.split(F.lit(" ".join(f"{value:.4f}" for value in log_ratios)), " ").cast("array<double>")
-    ratio = _mean_lookup(table, _ngram_buckets(text, len(log_ratios)))
-    return with_fields(with_fields(documents, let(words_of(text), word_counts)), let(ratio, verdict))
+    return with_fields(counted.drop(words, windows), let(_mean_ratio(text, table, len(log_ratios)), verdict))
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def with_pairs(tokens: Column) -> Column:
-        singles = F.transform(tokens, lambda token: F.pmod(F.hash(token), buckets))
-        followers = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(singles, F.transform(followers, lambda token, i: F.pmod(F.hash(tokens[i], token), buckets)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
-    return let(F.regexp_extract_all(text, F.lit(TOKEN), 0), with_pairs)
 
+def _ngram_buckets(own: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token and of its pair with the next one, from their hashes. A last token has no pair."""
+    return F.pmod(own, buckets), F.pmod(F.shiftright(own, 13).bitwiseXOR(following), buckets)
 
-def _mean_lookup(table: Column, positions: Column) -> Column:
-    def mean(positions: Column) -> Column:
-        total = F.aggregate(positions, F.lit(0.0), lambda total, position: total + table[position])
-        return total / F.greatest(F.size(positions), F.lit(1))
 
-    return let(positions, mean)
+def _mean_ratio(text: Column, table: Column, buckets: int) -> Column:
+    def ratios(own: Column, following: Column) -> Column:
+        single, pair = _ngram_buckets(own, following, buckets)
+        return F.get(table, single) + F.coalesce(F.get(table, pair), F.lit(0.0))
 
+    def mean(hashes: Column) -> Column:
+        by_token = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), ratios)
+        total = F.aggregate(by_token, F.lit(0.0), lambda total, ratio: total + ratio)
+        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones become neighbours, and count the words that those cover.
+    return let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
-    Numbers sort much faster than words. So windows are first sorted as a hash with their position in its low
-    bits, and only those whose hash has a twin are sorted again by their words.
-    """
+
+def _hashed_windows(words: Column) -> Column:
+    """Each three-word window as one number, a hash above its position, in order. Numbers sort faster than words."""
 
     def hashed(third: Column, at: Column) -> Column:
-        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), 31).bitwiseOR(at)
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], third), _POSITION_BITS).bitwiseOR(at)
+
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), hashed))
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Sort the windows whose hash has a twin by their words, and count the words that the equal ones cover."""
 
     def spelled_out(number: Column) -> Column:
-        at = number.bitwiseAND((1 << 31) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", F.slice(words, at + 1, 3)).alias("words"), at.alias("at"))
+        at = number.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         own_words = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(3)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    suspects = _twins(F.transform(F.slice(words, 3, F.size(words)), hashed), lambda number: F.shiftright(number, 31))
-    return let(F.sort_array(_twins(F.transform(suspects, spelled_out), lambda window: window.words).at), covered)
-
+    suspects = F.transform(_twins(windows, lambda number: F.shiftright(number, _POSITION_BITS)), spelled_out)
+    repeated = let(F.sort_array(suspects), lambda suspects: _twins(suspects, lambda window: window.words))
+    return let(F.sort_array(repeated.at), covered)
 
-def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values that share their ``key``, which must lead their order, with another."""
 
-    def among(ordered: Column) -> Column:
-        def has_twin(value: Column, i: Column) -> Column:
-            return (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with a neighbour."""
 
-        return F.filter(ordered, has_twin)
+    def has_twin(value: Column, i: Column) -> Column:
+        return (key(value) == key(F.get(ordered, i - 1))) | (key(value) == key(F.get(ordered, i + 1)))
 
-    return let(F.sort_array(values), among)
+    return F.filter(ordered, has_twin)

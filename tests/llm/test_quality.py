@@ -67,7 +67,8 @@ def test_a_sample_keeps_its_bounds_and_ignores_copies_and_order(spark):
     texts = documents(spark, [(0, f"{number:010d}") for number in [*range(50), *[7] * 500]] + [(0, "x" * 999)])
     assert bounded_sample(texts, 20, 1_000).count() == 20
     sample = sorted(bounded_sample(texts, 20, 105).collect())
-    assert len(set(sample)) == len(sample) == 10 and sample == sorted(bounded_sample(texts.repartition(5), 20, 105).collect())
+    assert len(set(sample)) == len(sample) == 10
+    assert sample == sorted(bounded_sample(texts.repartition(5), 20, 105).collect())
 
 
 def test_counts_equal_plain_counting(spark):
@@ -87,8 +88,10 @@ def test_the_ratio_equals_that_of_plain_multinomials(spark):
     texts = ["a b, a b", "a a!!", "b c", "", "c"]
     tokens = [re.findall(r"\w+|[^\w\s]+", text) for text in texts]
     grams = [[*zip(own), *zip(own, own[1:])] for own in tokens]
-    known = sorted(set().union(*grams))
-    bucket = dict(zip(known, spark.range(1).select(*[F.pmod(F.hash(*map(F.lit, gram)), 7) for gram in known]).first()))
+    known = sorted(set().union(*tokens))
+    hashes = dict(zip(known, spark.range(1).select(*[F.hash(F.lit(token)) for token in known]).first()))
+    bucket = {(a,): hashes[a] % 7 for a in known}
+    bucket |= {(a, b): (hashes[a] >> 13 ^ hashes[b]) % 7 for a in known for b in known}
     raw, trusted = (Counter(bucket[gram] for own in some for gram in own) for some in (grams, grams[:2]))
 
     def ratio(gram):
