@@ -40,7 +40,7 @@ def sketch_of(text: Column, fraction: float = FRACTION, shingle_words: int = SHI
 
 
 def with_sketches(documents: DataFrame, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add each document's ``sketch``, without a shuffle."""
+    """Add the ``sketch`` of each row's whole text, in place of any such column. Equal texts have equal sketches."""
     return with_fields(documents, F.struct(sketch_of(whole_text(), fraction, shingle_words).alias("sketch")))
 
 

@@ -104,7 +104,8 @@ def scan_licenses(
 
     ``templates`` are (licence, wording) pairs, by default the standard ones. Case, punctuation and layout do not
     matter. Where matches overlap only the closest counts, and equal coefficients go to the first name. A text
-    without a licence, such as an empty one, gets an empty list and two nulls.
+    without a licence, such as a null or empty one, gets an empty list and two nulls. Every row is scanned whole
+    and by itself, and input columns of the three names are replaced.
     """
     matcher = LicenseMatcher(standard_templates() if templates is None else templates, min_dice)
 

@@ -70,7 +70,8 @@ class Likeness:
 def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Return for every row its ``doc_id``, its ``class_id`` (the least id in its class) and the ``class_size``.
 
-    All texts without words are one class. A class whose ids are all null has a null id.
+    Texts of any length are compared whole. Null texts and those without words are one class, and so are repeated
+    rows. A class whose ids are all null has a null id. Other columns are ignored, and no rows give no rows.
     """
     rows, classes = _rows_and_classes(documents, likeness)
     return classes.join(rows).select(
@@ -81,7 +82,10 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one row of each class, unchanged: that with the least ``doc_id``. Unique documents are not shuffled."""
+    """Keep one row of each class with all its columns, whatever their names. Unique documents are not shuffled.
+
+    That row has the least ``doc_id``. Null ids come last, and the digest of the text decides between equal ones.
+    """
     _, classes = _rows_and_classes(documents, likeness)
     rows = documents.select(_node(), F.struct("*").alias("row"))
     firsts = top_per_group(classes.join(rows, "inner"), ["component"], [F.asc_nulls_last("row.doc_id"), "node"], 1)

@@ -50,6 +50,9 @@ def pack_documents(
     from ``start`` of its document's ``doc_tokens``, as little-endian 32-bit ``ids``, and lies at ``offset`` in
     the sequence ``sequence_id``. Sequences ascend, with gaps, in ``doc_id`` order; null ids come first.
 
+    A null text is empty, and a text of any length is cut into as many pieces as it needs. Rows that share an id
+    are each packed, in the order of their bytes. Other columns are ignored, and no rows give no pieces.
+
     Each stretch of ``stretch_bytes`` of text is packed optimally by itself, and so leaves one sequence unfilled.
     """
     if sequence_length < 1:

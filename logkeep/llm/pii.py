@@ -71,7 +71,7 @@ class PiiTagger:
     crf: Crf
 
     def find(self, documents: DataFrame) -> DataFrame:
-        """Add each text's ``spans``, without a shuffle. An empty text has none.
+        """Add the ``spans`` of each row's whole text, in place of any such column. A null or empty text has none.
 
         They are ordered by start, and then by kind with those of ``PATTERNS`` first. Every match of a pattern
         is there, even if it overlaps another kind's. A tagged span is added unless a match covers it.

@@ -29,8 +29,9 @@ class QualityModel:
     def score(self, documents: DataFrame, min_grade: float) -> DataFrame:
         """Add the ``expected_grade`` and the ``tail_probability`` of a grade of ``min_grade`` or more.
 
-        A text without words has no features and is graded by the thresholds alone. A model that saw no
-        ratings has no reason to reject anything: its expected grade is null and its probability 1.
+        Every row is graded by its whole text alone. A null text, or one without words, has no features and is
+        graded by the thresholds. A model that saw no ratings has no reason to reject anything: its expected
+        grade is null and its probability 1. Input columns of the two names are replaced.
         """
 
         def grade(texts: pa.Array) -> tuple[Sequence, np.ndarray]:

@@ -71,6 +71,9 @@ def apply_quality_rules(
     - ``base_failed`` marks texts with too few words or too many repeated ones, and so every empty text.
     - ``log_ratio`` is the mean of ``log_ratios`` over the text's n-grams, or 0 if it has none.
     - ``kept`` is true unless the base failed or the ratio is below ``min_log_ratio``.
+
+    Every row is judged by its whole text alone, with null as empty. A value exactly on a limit passes. Input
+    columns of these names are replaced.
     """
     text = whole_text()
     # As columns, these arrays are computed once per row, and split and sorted by generated code.

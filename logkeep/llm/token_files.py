@@ -50,8 +50,11 @@ def write_token_files(
     """Encode every document, append ``end_id``, and write the ids under ``root``, which must be new.
 
     The dictionary is trained on at most ``sample_documents`` texts of at most ``sample_bytes`` in all; if
-    they are too few to train on, it is empty. A shard holds about ``shard_bytes`` of text. An empty document
-    is its end id alone, null ids come first, and rows that share an id each get a frame.
+    they are too few to train on, it is empty. A shard holds about ``shard_bytes`` of text.
+
+    A null or empty text is its end id alone, and a text of any length is one frame. Null ids come first, and rows
+    that share an id each get a frame, in the order of its bytes. Other columns are ignored, and no rows give an
+    empty index.
 
     Every attempt of a task writes under a new name, and the index names only the shards of attempts that
     succeeded. It is written last, so a reader sees all of the corpus or none.

@@ -115,7 +115,9 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add each text's ``score``, its probability of being toxic, and its nearest examples as ``evidence``.
 
-        An empty text scores like any text without chosen terms. Without toxic examples, every score is 0.
+        Every row is scored by its whole text alone. A null or empty text scores like any text without chosen
+        terms, and without toxic examples every score is 0. Examples with one vector share their places among
+        the nearest; other ties go by the index's fixed order. Input columns of the two names are replaced.
         """
 
         def judge(texts: pa.Array) -> tuple[np.ndarray, Sequence]:
