@@ -4,8 +4,11 @@ The tagger is a linear-chain conditional random field over word shapes. It learn
 table, and so finds forms that no pattern states, such as local phone numbers and mistyped card numbers.
 """
 
+from bisect import bisect
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -93,10 +96,8 @@ class PiiTagger:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each of some texts."""
         found = pattern_spans(texts)
-        matched = [np.array([span[1:3] for span in spans]).reshape(-1, 2).T for spans in found]
-        for row, span in self._tagged(texts.to_pylist()):
-            if not np.any((matched[row][0] <= span.start) & (span.end <= matched[row][1])):
-                found[row].append(span)
+        for row, tagged in groupby(self._tagged(texts.to_pylist()), itemgetter(0)):
+            found[row] += _uncovered([span for _, span in tagged], found[row])
         kinds = [*PATTERNS, *self.kinds]
         return [sorted(spans, key=lambda span: (span.start, kinds.index(span.kind), span.end)) for spans in found]
 
@@ -142,6 +143,13 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
     return found
 
 
+def _uncovered(spans: Sequence[Span], matches: Sequence[Span]) -> list[Span]:
+    """The spans that lie within no match."""
+    matches = sorted(matches, key=attrgetter("start"))
+    reach = list(accumulate((match.end for match in matches), max, initial=0))
+    return [span for span in spans if reach[bisect(matches, span.start, key=attrgetter("start"))] < span.end]
+
+
 def _tags(shapes: Shapes, spans_by_row: Sequence[Sequence[tuple[int, int, str]]], kinds: list[str]) -> np.ndarray:
     """Tag the tokens that each span touches. A span starts anew on each line, and an earlier one wins an overlap."""
     tokens, tags = shapes.tokens, np.full(len(shapes.tokens.rows), _OUTSIDE)
