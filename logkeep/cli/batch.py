@@ -17,7 +17,7 @@ from logkeep.plans import alerts, archive, history, ingest, maintenance, purge,
 from logkeep.queries.catalog import all_queries
 from logkeep.sources.backup import with_contents
 from logkeep.sources.exports import from_exporter_table
-from logkeep.sources.parquet import event_log_scan
+from logkeep.sources.parquet import estimated_bytes, event_log_scan
 from logkeep.sources.store import in_months
 
 
@@ -39,7 +39,9 @@ def query(job: Context) -> DataFrame:
 @command("store", "input")
 def import_log(job: Context) -> None:
     """Append a Parquet event log to the stored log."""
-    job.store.event_log.append(event_log_scan(job.spark, job.args.input))
+    log = event_log_scan(job.spark, job.args.input)
+    job.store.event_log.create(estimated_bytes(log))
+    job.store.event_log.append(log)
 
 
 @command("store", "input", "source")

@@ -15,7 +15,7 @@ from logkeep.plans.maintenance import Policy
 from logkeep.session import scratch_folder, side_by_side
 from logkeep.sources.backup import Backup
 from logkeep.sources.folders import WorkingCopy
-from logkeep.sources.parquet import event_log_scan, read_table
+from logkeep.sources.parquet import estimated_bytes, event_log_scan, read_table
 from logkeep.sources.store import Store
 
 # The run time that queries assume unless they are given one. No job reads the wall clock.
@@ -90,6 +90,8 @@ class Dataset:
     def new_store(self, *copied_tables: str) -> Store:
         """Make a store that holds a copy of the named tables."""
         store = Store(self.spark, scratch_folder(self.spark, "store"))
+        if "event_log" in copied_tables:
+            store.event_log.create(estimated_bytes(self.event_log))
         side_by_side(self.spark, *[partial(getattr(store, name).append, getattr(self, name)) for name in copied_tables])
         return store
 

@@ -38,6 +38,11 @@ def event_log_stream(spark: SparkSession, folder: str, bytes_per_batch: int | No
     return read_stream(spark, folder, schema, bytes_per_batch)
 
 
+def estimated_bytes(scan: DataFrame) -> int:
+    """Spark's estimate, from the sizes of the files, of how much a scan returns."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def blank_nulls(log: DataFrame) -> DataFrame:
     """Exporters write a missing text as null or as ``''``; every operator on the log expects ``''``.
 

@@ -28,7 +28,7 @@ from logkeep.session import timestamps_with_statistics
 from logkeep.sources.hadoop import Folder
 
 # Session settings and their defaults.
-SOURCE_BUCKETS = ("spark.logkeep.sourceBuckets", "4")
+SOURCE_BUCKETS = ("spark.logkeep.sourceBuckets", None)
 KEEP_REPLACED_SECONDS = ("spark.logkeep.keepReplacedSeconds", "21600")
 
 WRITE, BUCKET = "by_write", "by_bucket"
@@ -37,6 +37,8 @@ COMMITS = "commits/*.json"
 # The rows of one partition are dealt out to this many writers; adaptive execution adds more by size.
 _WRITE_SALTS = 8
 _ATTEMPTS = 5
+# Unless it is set, the number of buckets is one per this many bytes that a new table expects, within limits.
+_BUCKET_BYTES, _FEWEST_BUCKETS, _MOST_BUCKETS = 256 << 20, 4, 1024
 
 T = TypeVar("T")
 
@@ -144,7 +146,7 @@ class Table:
         """The table as it stands now."""
         name, known = self.root.last(COMMITS), self._latest
         if name is None:
-            return Snapshot(self, 0, self.layout.schema, int(self.spark.conf.get(*SOURCE_BUCKETS)))
+            return Snapshot(self, 0, self.layout.schema, self._buckets_for(0))
         if known is None or name != _commit_file(known.version):
             commit = json.loads(self.root.read_text(name))
             known = self._latest = Snapshot(self, **commit | {"schema": StructType.fromJson(commit["schema"])})
@@ -153,10 +155,11 @@ class Table:
     def exists(self) -> bool:
         return self.snapshot().version > 0
 
-    def create(self) -> None:
-        """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self._commit(self.snapshot().only([]), [])
+    def create(self, expected_bytes: int = 0) -> None:
+        """Create the table, empty and with buckets to suit its expected size, unless it exists."""
+        if not (absent := self.snapshot()).version:
+            with suppress(ConcurrentWriteError):
+                self._commit(dataclasses.replace(absent, buckets=self._buckets_for(expected_bytes)), [])
 
     def read(self, where: Column | str | None = None) -> DataFrame:
         """Read the rows that meet ``where``, which may name partition columns."""
@@ -233,6 +236,10 @@ class Table:
         keys = partitions | {"_salt": F.expr(f"spark_partition_id() % {_WRITE_SALTS}")}
         return _with_reserved(rows, keys).hint("rebalance", *keys).drop(*keys)
 
+    def _buckets_for(self, expected_bytes: int) -> int:
+        by_size = min(max(expected_bytes // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
+        return int(self.spark.conf.get(*SOURCE_BUCKETS) or by_size)
+
     def _write(self, rows: DataFrame, name: str, partitions: dict[str, Column]) -> None:
         rows = _with_reserved(rows, partitions)
         if order := [*partitions, *self.layout.sort_by]:
@@ -253,7 +260,8 @@ class Table:
         replaced = set(replaced)
         while True:
             latest = self.snapshot()
-            if not replaced <= latest.folders.keys() or (self.layout.bucketed and written.buckets != latest.buckets):
+            buckets = latest.buckets if latest.version else written.buckets
+            if not replaced <= latest.folders.keys() or (self.layout.bucketed and written.buckets != buckets):
                 raise ConcurrentWriteError(f"{self.path} was rewritten by another job.")
             if missing_in and latest.since(missing_in.version).folders:
                 raise ConcurrentWriteError(f"Another job has added to {self.path}.")
@@ -263,7 +271,7 @@ class Table:
             commit = {
                 "version": version,
                 "schema": widened(latest.schema, written.schema).jsonValue(),
-                "buckets": latest.buckets,
+                "buckets": buckets,
                 "folders": kept | dict.fromkeys(written.folders, added_in),
                 "batches": latest.batches | written.batches,
             }

@@ -109,6 +109,12 @@ def test_the_first_commit_fixes_the_number_of_buckets(spark, open_log):
     assert set(column(open_log().snapshot().scan, "by_bucket")) == {0, 1}
 
 
+def test_a_large_table_gets_more_buckets_and_keeps_them(open_log):
+    open_log().create(expected_bytes=10 << 30)
+    open_log().create(expected_bytes=1)
+    assert open_log().snapshot().buckets == 40
+
+
 def test_new_columns_are_kept(spark, open_log):
     open_log().append(frame(spark, [event(1)]))
     open_log().append(frame(spark, [event(2)]).withColumn("port", F.lit(80)))
