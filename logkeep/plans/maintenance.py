@@ -155,8 +155,7 @@ def _load_then_purge(
 
     def attempt() -> DataFrame:
         current = store.event_log.snapshot() if added else log
-        added.append(load(current))
-        return purge_snapshot(store, current, purge)
+        return purge_snapshot(store, current, purge, lambda: added.append(load(current)))
 
     purged = redo_on_conflict(attempt)
     return reduce(DataFrame.union, added), purged
