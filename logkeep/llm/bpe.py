@@ -57,7 +57,7 @@ class Vocabulary:
         return self._merged[find(self._pairs, left.astype(np.int64) * self.size + right)]
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = 7 << 20) -> DataFrame:
     """Add the ``ids`` of each text, without a shuffle. An empty text has none, and there are no special tokens.
 
     Each match of ``SPLIT_PATTERN`` is encoded by itself. A task replays the merges once per ``block_bytes`` of
@@ -65,6 +65,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:
+        pa.default_memory_pool().release_unused()
         words, text_bounds = cut_into_words(texts)
         words, split = words.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
         matches = [match.encode() for run in joined_runs(words.dictionary) for match in split(run)]
