@@ -227,4 +227,6 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) ->
         errors = counts * (sigmoid(logits) - targets)
         return counts @ (np.logaddexp(0, logits) - targets * logits), np.array([errors @ votes, errors.sum()])
 
-    return tuple(minimize(objective, np.zeros(2), steps=100))
+    slope, intercept = minimize(objective, np.zeros(2), steps=100)
+    # Where texts tell nothing, leaving an example out tips the vote against its label. Only the base rate is real.
+    return (slope, intercept) if slope >= 0 else _platt_scaling(np.zeros_like(votes), labels, counts)
