@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 19
 # What a row weighs besides its text, so that a run of empty texts is bounded too.
 ROW_BYTES = 256
+# A batch on its way to Python is held several times outside the heap, and by default may take 64 MB each time.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(6 << 20))
 
 
 def whole_text() -> Column:
@@ -45,7 +47,11 @@ def batch_function(
 
     Each task calls ``prepare`` once. What that returns is given a slice of every argument, as Arrow
     arrays, and returns one sequence of values per field.
+
+    Unless the session has its own value for it, this sets ``ARROW_BATCH_BYTES`` there.
     """
+    settings = SparkSession.active().conf
+    settings.set(ARROW_BATCH_BYTES[0], settings.get(*ARROW_BATCH_BYTES))
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 
