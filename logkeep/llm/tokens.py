@@ -19,7 +19,7 @@ from logkeep.operators.ordered import preceding, with_even_slices
 # An encoder starts afresh once it remembers this many bytes of words and their ids.
 CACHE_BYTES = 24 << 20
 # The texts that an encoder takes at once. Each slice costs one pass over what it remembers.
-ENCODER_SLICE_BYTES = 4 << 20
+ENCODER_SLICE_BYTES = 7 << 20
 # Stretches grow beyond their size in bytes before their bounds outnumber this.
 MAX_STRETCHES = 1 << 22
 
