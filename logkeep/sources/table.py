@@ -206,7 +206,8 @@ class Table:
         if batch and self.has(batch):
             return self.written_in(batch)
         before, name = self.snapshot(), f"{WRITE}={int(time.time())}-{uuid.uuid4().hex[:12]}"
-        self._write(self.grouped(rows) if shuffle else rows, name, before.partitions)
+        placed, partitions = _with_reserved(rows, before.partitions), list(before.partitions)
+        self._write(_dealt_out(placed, partitions) if shuffle else placed, name, partitions)
         written = dataclasses.replace(
             before.only(self._leaves(name)),
             schema=widened(before.schema, rows.schema),
@@ -231,21 +232,18 @@ class Table:
 
     def grouped(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small partition gets few files and a large one is split over many tasks."""
-        if not (partitions := self.snapshot().partitions):
-            return rows.hint("rebalance")
-        keys = partitions | {"_salt": F.expr(f"spark_partition_id() % {_WRITE_SALTS}")}
-        return _with_reserved(rows, keys).hint("rebalance", *keys).drop(*keys)
+        partitions = self.snapshot().partitions
+        return _dealt_out(_with_reserved(rows, partitions), list(partitions)).drop(*partitions)
 
     def _buckets_for(self, expected_bytes: int) -> int:
         by_size = min(max(expected_bytes // _BUCKET_BYTES, _FEWEST_BUCKETS), _MOST_BUCKETS)
         return int(self.spark.conf.get(*SOURCE_BUCKETS) or by_size)
 
-    def _write(self, rows: DataFrame, name: str, partitions: dict[str, Column]) -> None:
-        rows = _with_reserved(rows, partitions)
+    def _write(self, rows: DataFrame, name: str, partitions: list[str]) -> None:
         if order := [*partitions, *self.layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         with timestamps_with_statistics(rows.sparkSession):
-            rows.write.parquet(f"{self.path}/data/{name}", partitionBy=list(partitions), compression="zstd")
+            rows.write.parquet(f"{self.path}/data/{name}", partitionBy=partitions, compression="zstd")
         if partitions and not self.root.last(f"data/{name}/*=*"):
             self.root.delete(f"data/{name}")
 
@@ -302,6 +300,13 @@ def _with_reserved(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return rows.withColumns(columns)
 
 
+def _dealt_out(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    if not partitions:
+        return rows.hint("rebalance")
+    salted = _with_reserved(rows, {"_salt": F.expr(f"spark_partition_id() % {_WRITE_SALTS}")})
+    return salted.hint("rebalance", *partitions, "_salt").drop("_salt")
+
+
 def _writes(folders: Iterable[str]) -> set[str]:
     return {f"data/{folder.partition('/')[0]}" for folder in folders}
 
