@@ -1,8 +1,8 @@
 """The whole upkeep, always in this order: archive, load the history, apply retention, apply the rules.
 
-Each stage commits before the next begins, and a stage that fails ends the run. So no log row is deleted
-before the history has been loaded from it. Both stages work on one snapshot of the log, so rows that
-another job appends meanwhile are left for the next cycle.
+The stages read side by side, but each writes only once the one before it has committed, and a stage that
+fails ends the run. So no log row is deleted before the history has been loaded from it. All stages work on
+one snapshot of the log, so rows that another job appends meanwhile are left for the next cycle.
 """
 
 from collections.abc import Callable
@@ -19,18 +19,21 @@ from logkeep.operators.days import SOURCE_DAY, days_in, with_day
 from logkeep.operators.lookup import Lookup
 from logkeep.operators.retention import Purge, ingest_border, retention_cutoffs
 from logkeep.operators.rules import RuleBook
-from logkeep.operators.segments import ingest_lag, rollover_segments
+from logkeep.operators.segments import closed_segments, ingest_lag, rollover_segments
 from logkeep.operators.settings import Settings
 from logkeep.operators.stalls import pauses, stalled_sources
-from logkeep.plans.archive import Site, archive_closed, archive_segments
+from logkeep.plans.archive import Site, archive_segments
 from logkeep.plans.history import backfill, load_days
 from logkeep.plans.purge import DELETED, apply_purge, purge_snapshot
-from logkeep.session import materialize, materialize_and_measure
+from logkeep.session import alongside, materialize, materialize_and_measure, side_by_side
 from logkeep.sources.store import Store, log_days
 from logkeep.sources.table import Snapshot, redo_on_conflict
 
 _ROWS_LEFT = f"log_rows - {' - '.join(DELETED)} AS rows_left"
 
+# Waits for a running archival, and raises its error if it fails.
+Archival = Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -50,7 +53,7 @@ def plan_cycles(triggers: DataFrame, settings: Settings) -> DataFrame:
     return materialize(cycles.withColumn("load_day", day).drop("offset_s"))
 
 
-def run_in_order(store: Store, cycles: DataFrame, rules: RuleBook) -> None:
+def run_in_order(store: Store, cycles: DataFrame, rules: RuleBook, archival: Archival) -> None:
     """Do the table work of any number of planned cycles, with the same result as doing them one by one.
 
     A source's cycles that share their run day and load day amount to one load and one purge. The first such
@@ -65,8 +68,8 @@ def run_in_order(store: Store, cycles: DataFrame, rules: RuleBook) -> None:
     for day, turn in sorted((date.fromisoformat(wave["rule_day"]), wave["turn"]) for wave in waves):
         wave = numbered.where((F.col("rule_day") == day) & (F.col("turn") == turn))
         if "ingested_until" in wave.columns:
-            wave = _skip_to_first_change(store, wave, rules, day)
-        _run_wave(store, store.event_log.snapshot(), wave, rules, day)
+            wave = _skip_to_first_change(store, wave, rules, day, archival)
+        _run_wave(store, store.event_log.snapshot(), wave, rules, day, archival)
 
 
 def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
@@ -77,20 +80,13 @@ def maintenance_cycle(site: Site, policy: Policy, as_of: datetime) -> DataFrame:
     noted as finished, so the next run tries again.
     """
     store, log = site.store, site.store.event_log.snapshot()
-    border = F.coalesce("pending", "border")
-    known = materialize(
-        ingest_border(log.read(), F.count("*").alias("log_rows"))
-        .join(store.borders.read(), "source", "full")
-        .withColumns({"border": border, "pending": F.when(~border.eqNullSafe(F.col("finished")), border)})
-    )
-    store.borders.replace(known.select("source", "finished", "pending"), shuffle=False)
-
+    known, catalog = side_by_side(store.spark, lambda: _note_pending_cycles(store, log), site.catalog)
     due = known.dropna(subset="pending").select("source", "border")
-    bundles = archive_closed(site, due)
-    cycles = plan_cycles(due.withColumn("run_time", instant(as_of)), policy.settings)
-    added, purged = _run_wave(store, log, cycles, policy.rules, yesterday(as_of))
+    with alongside(store.spark, lambda: archive_segments(site, closed_segments(catalog, due), catalog)) as archival:
+        cycles = plan_cycles(due.withColumn("run_time", instant(as_of)), policy.settings)
+        added, purged = _run_wave(store, log, cycles, policy.rules, yesterday(as_of), archival)
 
-    tallies = bundles.selectExpr(
+    tallies = archival().selectExpr(
         "source",
         "int(status = 'archived' AND outcome <> 'kept') AS archived",
         "int(status = 'blocked') AS blocked",
@@ -111,15 +107,18 @@ def stall_rollover(site: Site, policy: Policy, probes: DataFrame, as_of: datetim
     An exporter that is stuck on an old segment moves on once only the newest is left. Retention still
     counts from the log's border, so that the time of the stall is not lost from the depth.
     """
-    stalled = stalled_sources(pauses(probes, policy.settings)).select("source")
-    log = site.store.event_log.snapshot()
-    borders = ingest_border(log.read()).join(stalled, "source")
-    catalog = site.catalog()
-    behind = materialize(ingest_lag(catalog, borders).where("is_behind"))
-    bundles = archive_segments(site, rollover_segments(catalog, behind), catalog)
+    store, log = site.store, site.store.event_log.snapshot()
+    stalled, borders, catalog = side_by_side(
+        store.spark,
+        lambda: materialize(stalled_sources(pauses(probes, policy.settings)).select("source")),
+        lambda: materialize(ingest_border(log.read())),
+        site.catalog,
+    )
+    behind = materialize(ingest_lag(catalog, borders.join(stalled, "source")).where("is_behind"))
     triggers = behind.select("source", "border", instant(as_of).alias("run_time"))
-    _run_wave(site.store, log, plan_cycles(triggers, policy.settings), policy.rules, yesterday(as_of))
-    return bundles
+    with alongside(store.spark, lambda: archive_segments(site, rollover_segments(catalog, behind), catalog)) as bundles:
+        _run_wave(store, log, plan_cycles(triggers, policy.settings), policy.rules, yesterday(as_of), bundles)
+    return bundles()
 
 
 def catch_up(store: Store, policy: Policy, as_of: datetime) -> DataFrame:
@@ -136,15 +135,27 @@ def catch_up(store: Store, policy: Policy, as_of: datetime) -> DataFrame:
     return report.selectExpr(*SOURCE_DAY, "history_added", *DELETED, _ROWS_LEFT)
 
 
+def _note_pending_cycles(store: Store, log: Snapshot) -> DataFrame:
+    """Record the borders that have moved as ``pending``; return every source's borders and its ``log_rows``."""
+    border = F.coalesce("pending", "border")
+    known = materialize(
+        ingest_border(log.read(), F.count("*").alias("log_rows"))
+        .join(store.borders.read(), "source", "full")
+        .withColumns({"border": border, "pending": F.when(~border.eqNullSafe(F.col("finished")), border)})
+    )
+    store.borders.replace(known.select("source", "finished", "pending"), shuffle=False)
+    return known
+
+
 def _run_wave(
-    store: Store, log: Snapshot, cycles: DataFrame, rules: RuleBook, rule_day: date
+    store: Store, log: Snapshot, cycles: DataFrame, rules: RuleBook, rule_day: date, archival: Archival
 ) -> tuple[DataFrame, DataFrame]:
     """Do cycles that have one load day per source; return the history rows added and the numbers deleted."""
     active = cycles.dropna(subset="cutoff")
     first = [F.min(name).alias(name) for name in ("load_day", "ingested_until") if name in cycles.columns]
     days = active.groupBy("source").agg(*first).withColumnRenamed("load_day", "event_day")
     purge = _purge_of(active, rules, rule_day)
-    return _load_then_purge(store, log, lambda log: load_days(log, store.change_history, days), purge)
+    return _load_then_purge(store, log, lambda log: load_days(log, store.change_history, days, archival), purge)
 
 
 def _load_then_purge(
@@ -166,7 +177,9 @@ def _purge_of(cycles: DataFrame, rules: RuleBook, rule_day: date) -> Purge:
     return Purge(cycles.groupBy("source").agg(*last), rules, [rule_day])
 
 
-def _skip_to_first_change(store: Store, wave: DataFrame, rules: RuleBook, rule_day: date) -> DataFrame:
+def _skip_to_first_change(
+    store: Store, wave: DataFrame, rules: RuleBook, rule_day: date, archival: Archival
+) -> DataFrame:
     """Do the cycles that ran before their day's first change came in, and so only purge; return the others."""
     days = days_in(wave, "load_day")
     changes = store.event_log.read(log_days(days) & on_days(days) & is_change())
@@ -174,6 +187,7 @@ def _skip_to_first_change(store: Store, wave: DataFrame, rules: RuleBook, rule_d
     is_early = F.expr("(ingested_until < first_change) IS TRUE")
     wave, any_early = materialize_and_measure(wave.join(arrivals, ["source", "load_day"], "left"), F.bool_or(is_early))
     if any_early:
+        archival()
         apply_purge(store, _purge_of(wave.where(is_early), rules, rule_day))
     return wave.where(~is_early)
 

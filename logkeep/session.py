@@ -67,6 +67,15 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Callable[[], Any]]:
+    """Run ``step`` beside a block, which gets a function that waits for its result or raises its error."""
+    with timestamps_with_statistics(spark), ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(step))
+        yield future.result
+    future.result()
+
+
 def in_utc(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` as if the session's time zone were UTC, without changing that zone for anyone else.
 
