@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkeep.operators.lookup import Lookup
-from logkeep.session import materialize
+from logkeep.session import scratch_folder
+from logkeep.sources.hadoop import Folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,12 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor whatever its shape, so even a long chain takes only a logarithmic number
     of steps. A node whose only edge leads to itself gets no row.
     """
-    edges = materialize(_simplified(edges))
-    steps = []
+    scratch, steps = Folder(edges.sparkSession, scratch_folder(edges.sparkSession, "edges")), []
+    edges = _stored(_simplified(edges), f"{scratch.uri}/steps/0")
     while not (leaders := Lookup(_leaders(edges, seed=len(steps)), ["node"])).is_empty:
         steps.append(leaders.table)
         half = leaders.join(edges.toDF("node", "b"), "inner").selectExpr("leader AS a", "b AS node")
-        edges = materialize(_simplified(leaders.join(half, "inner").selectExpr("a", "leader AS b")))
+        contracted = leaders.join(half, "inner").selectExpr("a", "leader AS b")
+        edges = _stored(_simplified(contracted), f"{scratch.uri}/steps/{len(steps)}")
+    scratch.delete("steps")
 
     # Follow the merges backwards, from the smallest graph to the original one.
     components = leaders.table.selectExpr("node", "leader AS component")
@@ -29,6 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _stored(edges: DataFrame, path: str) -> DataFrame:
+    """Write edges out and read them back, so that Spark takes their size from the files.
+
+    A checkpoint would keep the estimate of the joins before it, which is the product of their inputs' estimates.
+    That number's digits would triple with every step, until it alone fills the memory.
+    """
+    edges.write.parquet(path)
+    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -13,6 +13,7 @@ from logkeep.operators.components import connected_components
 from logkeep.operators.lookup import BROADCAST_BYTES, ROWS_PER_SALT, Lookup
 from logkeep.operators.ordered import SLICE, preceding, runs, same, with_even_slices
 from logkeep.schemas import LONG, schema
+from logkeep.sources.parquet import estimated_bytes
 from tests.support import frame, grouped, records, session_settings, values
 
 ROWS = schema(key=LONG, step=LONG, value=LONG)
@@ -79,3 +80,9 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     found = connected_components(frame(spark, [{"a": a, "b": b} for a, b in edges * 2], schema(a=LONG, b=LONG)))
     components = {frozenset(row["node"] for row in rows) for rows in grouped(records(found), "component").values()}
     assert components == {frozenset(chain), frozenset(star), frozenset(ring)}
+
+
+def test_the_size_estimate_of_components_stays_a_short_number(spark):
+    found = connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(str(estimated_bytes(found))) < 100
+    assert list(values(found, "component").values()) == [101]
