@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SPLIT_BYTES, _FILE_OPEN_BYTES = 8 << 20, 64 << 10
+
 
 def get_spark(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings that suit these jobs."""
@@ -86,12 +88,21 @@ def in_utc(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame
         return step(rows)
     copy = spark._jsparkSession.cloneSession()
     copy.conf().set(zone, "UTC")
+    return _moved(step(_moved(rows, copy)), spark._jsparkSession)
+
 
-    def moved(frame: DataFrame, session: Any) -> DataFrame:
-        plan = frame._jdf.queryExecution().analyzed()
-        return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
+def in_small_splits(spark: SparkSession, read: Callable[[Any], DataFrame], stream: bool = False) -> DataFrame:
+    """Call ``read`` with a reader whose tasks get a few MB of files each, without changing any other scan.
 
-    return moved(step(moved(rows, copy)), spark._jsparkSession)
+    Log rows take some twenty times more room in memory than in Parquet. Spark's usual splits would give one task
+    millions of them, and all of a table's largest files. A scan keeps the limits of the session that opened it.
+    """
+    copy, reader = spark._jsparkSession.cloneSession(), spark.readStream if stream else spark.read
+    usual = copy.sessionState().conf()
+    copy.conf().set("spark.sql.files.maxPartitionBytes", str(min(usual.filesMaxPartitionBytes(), _SPLIT_BYTES)))
+    copy.conf().set("spark.sql.files.openCostInBytes", str(min(usual.filesOpenCostInBytes(), _FILE_OPEN_BYTES)))
+    reader._jreader = copy.readStream() if stream else copy.read()
+    return _moved(read(reader), spark._jsparkSession)
 
 
 @contextmanager
@@ -105,6 +116,11 @@ def timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _moved(frame: DataFrame, session: Any) -> DataFrame:
+    spark, plan = frame.sparkSession, frame._jdf.queryExecution().analyzed()
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, plan), spark)
+
+
 def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")

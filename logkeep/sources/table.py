@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logkeep.schemas import widened
-from logkeep.session import timestamps_with_statistics
+from logkeep.session import in_small_splits, timestamps_with_statistics
 from logkeep.sources.hadoop import Folder
 
 # Session settings and their defaults.
@@ -89,8 +89,10 @@ class Snapshot:
         if not self.folders:
             return no_rows.limit(0)
         data = f"{self.table.path}/data"
-        reader = self.table.spark.read.schema(no_rows.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in sorted(self.folders)))
+        paths = [f"{data}/{folder}" for folder in sorted(self.folders)]
+        return in_small_splits(
+            self.table.spark, lambda reader: reader.schema(no_rows.schema).option("basePath", data).parquet(*paths)
+        )
 
     @cached_property
     def partitions(self) -> dict[str, Column]:

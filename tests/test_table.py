@@ -143,3 +143,14 @@ def test_the_history_is_divided_by_month_and_ordered_by_time(spark, datasets, tm
         times = pq.ParquetFile(path).read()["event_time"].to_pylist()
         assert times == sorted(times)
         assert {f"by_month={time:%Y%m}" for time in times} == {path.parent.name}
+
+
+def test_the_largest_files_are_not_all_read_by_one_task(spark, open_log):
+    days = [(day, 40_000 if day > 27 else 1) for day in range(1, 31)]
+    rows = [event(size, f"{day:02} 10:00", file_name=f"202401{day:02}000000.lgp") for day, size in days]
+    log = frame(spark, rows).withColumn("id", F.explode(F.sequence(F.lit(1), "id")))
+    open_log().append(log.withColumn("remark", F.md5(F.col("id").cast("string"))))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    per_task = values(open_log().read().select(F.spark_partition_id()))
+    assert per_task.total() == 120_027 and max(per_task.values()) < 120_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
