@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from logkeep.schemas import EVENT_LOG, widened
+from logkeep.session import in_small_splits
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -16,15 +17,14 @@ def read_stream(
     spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files that appear anywhere under ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {})
+    return in_small_splits(spark, lambda reader: reader.schema(schema).options(**options).parquet(folder), stream=True)
 
 
 def event_log_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read an event log: the declared columns and any others, since rules may name them and rewrites keep them."""
-    return blank_nulls(read_table(spark, path, _log_schema(spark.read, path)))
+    schema = _log_schema(spark.read, path)
+    return blank_nulls(in_small_splits(spark, lambda reader: reader.schema(schema).parquet(path)))
 
 
 def event_log_stream(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
