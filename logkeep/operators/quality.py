@@ -8,6 +8,7 @@ from logkeep.functions.names import name_time
 from logkeep.functions.times import seconds_between, utc_day
 from logkeep.operators.days import SOURCE_DAY, with_day
 from logkeep.operators.ordered import SLICE, SLICE_ROWS, runs
+from logkeep.operators.sizing import tasks_for
 
 # Columns that say how a row arrived, not what happened. Copies of an event may differ in them.
 ARRIVAL_COLUMNS = ("ingested_at", "line_id")
@@ -31,24 +32,24 @@ def event_log_quality(log: DataFrame) -> DataFrame:
         "blank_events": F.col("event") == "",
         "untitled_changes": (F.col("event") == CHANGE) & (F.col("data_presentation") == ""),
     }
-    sums = [F.sum(name).alias(name) for name in ("row_count", *defects)]
-    # The hash only has to tell apart the few events of one id, and keeps their text out of the shuffle.
-    content = F.xxhash64(*log.drop(*ARRIVAL_COLUMNS, "copies").columns)
-    events = (
+    rows = (
         log.withColumn("named_at", name_time())
-        .groupBy("source", "id", content)
+        .groupBy("source")
         .agg(F.count("*").alias("row_count"), *[F.count_if(test).alias(name) for name, test in defects.items()])
     )
-    ids = events.groupBy("source", "id").agg(F.count("*").alias("events"), *sums)
-    return (
-        ids.groupBy("source")
-        .agg(
-            F.sum(F.col("row_count") - F.col("events")).alias("repeated_rows"),
-            F.count_if(F.col("events") > 1).alias("reused_ids"),
-            *sums,
-        )
-        .select("source", "row_count", "repeated_rows", "reused_ids", *defects)
+    # The hash only has to tell apart the few events of one id, and keeps their text out of the shuffle.
+    content = F.xxhash64(*log.drop(*ARRIVAL_COLUMNS, "copies").columns)
+    # Copies vanish before the events are dealt out by id, so a much repeated row burdens no single task.
+    events = log.select("source", "id", content).distinct().repartition(tasks_for(log), "source", "id")
+    ids = (
+        events.groupBy("source", "id")
+        .count()
+        .groupBy("source")
+        .agg(F.sum("count").alias("events"), F.count_if(F.col("count") > 1).alias("reused_ids"))
     )
+    counts = rows.unionByName(ids, allowMissingColumns=True)
+    totals = counts.groupBy("source").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
+    return totals.selectExpr("source", "row_count", "row_count - events AS repeated_rows", "reused_ids", *defects)
 
 
 def event_id_gaps(log: DataFrame) -> DataFrame:
