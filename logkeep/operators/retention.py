@@ -114,6 +114,9 @@ def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_
 
 
 def _any_order(applies: Callable[[Column], Column]) -> Column:
-    """Whether an order that does not spare a row for its late arrival ``applies`` to it."""
+    """Whether an order that does not spare a row for its late arrival ``applies`` to it.
+
+    ``exists`` also keeps Spark from fusing all rules into one method, which would be too long for the JVM to compile.
+    """
     arrival = F.col("ingested_at")
     return F.exists("_orders", lambda order: applies(order) & ~(arrival > order["ingested_until"]).eqNullSafe(True))

@@ -1,14 +1,19 @@
 """Properties of the query plans that matter only on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
 from logkeep.operators.history import change_events
 from logkeep.operators.ordered import top_per_group
+from logkeep.operators.retention import rules_only
+from logkeep.operators.rules import RuleBook
 from logkeep.queries import audit, history, ingest, monitoring, purge
 from logkeep.queries.dataset import Dataset
+from logkeep.schemas import EVENT_LOG, PURGE_RULES
 from logkeep.session import _local_folder, scratch_folder
+from tests.support import event, frame, session_settings, write_tables
 
 
 @pytest.fixture
@@ -67,3 +72,13 @@ def test_scratch_space_is_in_the_shared_folder_and_a_cluster_must_name_one(spark
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         _local_folder("yarn")
+
+
+def test_a_purge_generates_no_method_too_long_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    write_tables(tmp_path, event_log=[event(1)])
+    rules = [{"rule_id": n, "source": "shop", "predicate": f"remark = 'noise {n}' AND id > {n}"} for n in range(30)]
+    by_rules = rules_only(RuleBook(frame(spark, rules, PURGE_RULES), EVENT_LOG), [date(2024, 1, 15)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        by_rules.survivors(Dataset(spark, str(tmp_path)).event_log).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
