@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ CAUSE = "_cause"
 COMPARED_DEPTHS = (1, 7, 14, 20, 30)
 
 _ORDERS = schema(source=STRING, cutoff=STRING, ingested_until=TIMESTAMP, rule_day=DATE)
+_FUSED_ORDERS = 2
 
 
 def ingest_border(log: DataFrame, *totals: Column) -> DataFrame:
@@ -55,6 +58,7 @@ class Purge:
         self.rule_days = rule_days
         own = F.collect_set(F.struct("cutoff", "ingested_until", "rule_day"))
         self._orders = Lookup(orders.to(_ORDERS).groupBy("source").agg(own.alias("_orders")))
+        self._most_orders = self._orders.table.agg(F.max(F.size("_orders"))).first()[0] or 1
 
     def latest_cutoffs(self, bucket: Column) -> dict[int, str | None]:
         """Return the greatest cutoff for each ``bucket`` of sources that has an order."""
@@ -64,17 +68,33 @@ class Purge:
         """Add the rules' ``OUTCOMES`` and the ``CAUSE``: ``retention``, else ``rule``, or null for a row that stays."""
         rows = self._orders.join(log)
         if self.rules:
-            is_due = _any_order(lambda order: order["rule_day"].isNull() | (order["rule_day"] == utc_day()))
+            is_due = self._any_order(
+                lambda order: order["rule_day"].isNull() | (order["rule_day"] == utc_day()), self.rules.fit_one_method
+            )
             rows = self.rules.judge(rows, where=on_days(self.rule_days) & ~is_midnight() & is_due)
         else:
             rows = rows.withColumn(OUTCOMES, F.lit(None).cast("array<int>"))
-        is_expired = _any_order(lambda order: F.col("file_name") < order["cutoff"])
+        is_expired = self._any_order(lambda order: F.col("file_name") < order["cutoff"])
         return rows.withColumn(CAUSE, F.when(is_expired, "retention").when(is_noise(), "rule")).drop("_orders")
 
     def survivors(self, log: DataFrame) -> DataFrame:
         """The rows that stay, unchanged."""
         return self.mark(log).where(f"{CAUSE} IS NULL").drop(CAUSE, OUTCOMES)
 
+    def _any_order(self, applies: Callable[[Column], Column], fused: bool = True) -> Column:
+        """Whether an order that does not spare a row for its late arrival ``applies`` to it.
+
+        Spark fuses a step into one method, unless it has a lambda; then its code is split into several.
+        """
+
+        def holds(order: Column) -> Column:
+            is_spared = (F.col("ingested_at") > order["ingested_until"]).eqNullSafe(True)
+            return order.isNotNull() & applies(order) & ~is_spared
+
+        if not fused or self._most_orders > _FUSED_ORDERS:
+            return F.exists("_orders", holds)
+        return reduce(or_, (holds(F.get("_orders", place)) for place in range(self._most_orders)))
+
 
 def rules_only(rules: RuleBook, days: Sequence[date]) -> Purge:
     """The purge that applies every source's rules on ``days``, and no retention."""
@@ -111,12 +131,3 @@ def retention_depth_comparison(log: DataFrame, depths: Sequence[int] = COMPARED_
             F.sum(F.when(expired, F.col("bytes")).otherwise(0)).alias("freed_bytes"),
         )
     )
-
-
-def _any_order(applies: Callable[[Column], Column]) -> Column:
-    """Whether an order that does not spare a row for its late arrival ``applies`` to it.
-
-    ``exists`` also keeps Spark from fusing all rules into one method, which would be too long for the JVM to compile.
-    """
-    arrival = F.col("ingested_at")
-    return F.exists("_orders", lambda order: applies(order) & ~(arrival > order["ingested_until"]).eqNullSafe(True))
