purge_rule_candidates: keep rule matching small enough to compile

Symptom: With a dozen different rule texts, matching them took nearly all of the query's CPU.
Evidence: The scan that matches rules took 33 of 36.4 CPU seconds on 2,752,424 rows. Spark fused its 13 conditions into one method of 8,290 bytes, and the JVM only interprets methods of over 8,000.
Fix: For larger rule books, RuleBook.match first asks with `exists` whether a row's source has rules. As in a purge, Spark then splits the conditions over several methods, however many there are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 296 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3776 -> 801 s, shuffle 1.51 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 778 -> 287 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -80,7 +80,9 @@ class RuleBook:
         in_order = f"sort_array(array_append({OUTCOMES}, {_NO_MATCH}), false)"
         without_failures = f"slice({in_order}, 1, int(array_position({in_order}, {_NO_MATCH})) - 1)"
         matches = F.expr(f"IF(array_min({OUTCOMES}) < 0, {without_failures}, {OUTCOMES})")
-        return self.judge(log).withColumn("matches", matches).drop(OUTCOMES)
+        # Spark fuses a step into one method, unless it has a lambda; then its code is split into several.
+        has_rules = None if self.fit_one_method else F.exists("_groups", lambda group: group.isNotNull())
+        return self.judge(log, where=has_rules).withColumn("matches", matches).drop(OUTCOMES)
 
     def failing(self, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Turn numbers of ``rows`` by ``source`` and ``failed`` conditions into each rule's ``failed_rows``."""
