purge_rule_candidates: shuffle only the kinds that can be candidates

Symptom: The shuffle grew 22-fold, from 1.04 to 23.1 MB, for ten times the log rows.
Evidence: The scan wrote 561,196 partial counts, one per task, source, event and metadata, also for changes, logins and matched rows, of which only the total per source is needed.
Fix: Those rows now share one group per source, and each group carries one count instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 296 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3776 -> 801 s, shuffle 1.51 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 778 -> 287 s, shuffle 0.25 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -48,13 +48,11 @@ def purge_rule_impact(log: DataFrame, rules: RuleBook, as_of: datetime) -> DataF
 def purge_rule_candidates(log: DataFrame, rules: RuleBook, count: int = 5) -> DataFrame:
     """Each source's ``count`` most frequent kinds of events that no rule matches and the history does not need."""
     unmatched = ~is_audit_event() & (F.size("matches") == 0)
-    kinds = materialize(
-        rules.match(log)
-        .groupBy("source", "event", "metadata")
-        .agg(F.count_if(unmatched).alias("row_count"), F.count("*").alias("all_rows"))
-    )
-    top = top_per_group(kinds.where("row_count > 0"), ["source"], [F.desc("row_count"), "event", "metadata"], count)
-    totals = kinds.groupBy("source").agg(F.sum("all_rows").alias("source_rows"))
+    # The other rows count only towards their source's total, so they share one group, which has no event.
+    kind = [F.when(unmatched, F.col(name)).alias(name) for name in ("event", "metadata")]
+    kinds = materialize(rules.match(log).groupBy("source", *kind).agg(F.count("*").alias("row_count")))
+    top = top_per_group(kinds.dropna(subset="event"), ["source"], [F.desc("row_count"), "event", "metadata"], count)
+    totals = kinds.groupBy("source").agg(F.sum("row_count").alias("source_rows"))
     return top.join(totals, "source").selectExpr(
         "source", "place", "event", "metadata", "row_count", "row_count / source_rows AS share"
     )

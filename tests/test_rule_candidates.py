@@ -27,6 +27,20 @@ def test_matching_generates_no_method_too_long_for_the_jvm_to_compile(spark, tmp
     assert 0 < max(map(int, sizes)) < 8000
 
 
+def test_rows_that_are_no_candidates_share_one_group(spark, monkeypatch):
+    log = [event(n, event=name, metadata=f"table {n}") for n in range(12) for name in (CHANGE, "noise")]
+    log.append(event(0, event="read"))
+    materialize, groups = rule_analysis.materialize, []
+
+    def count_and_materialize(rows):
+        groups.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(rule_analysis, "materialize", count_and_materialize)
+    found = rule_analysis.purge_rule_candidates(frame(spark, log), rule_book(spark, ["event = 'noise'"]))
+    assert values(found) == {("shop", 1, "read", "", 1, 0.04): 1} and groups == [2]
+
+
 @pytest.mark.parametrize("idle_rules", [0, 30])
 def test_nulls_copies_failing_rules_and_an_empty_log(spark, idle_rules):
     rules = rule_book(spark, ["remark = 'noise'", "1 / id = 1"], idle_rules)
